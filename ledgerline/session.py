@@ -8,13 +8,15 @@ from pyspark.sql import SparkSession
 
 # SQL settings every job needs. JSON documents may repeat a member name; the
 # last value wins, as in common JSON readers. Times are reported in UTC.
-# The jobs join on entity keys, never on partition columns, so dynamic
-# partition pruning cannot prune anything; its analysis of the wide
-# validation plan would cost minutes of planning per join.
+# The jobs join on entity keys, never on partition columns, and the small
+# side of a merge join is already a checked broadcast, so dynamic partition
+# pruning and injected runtime filters cannot help; their analysis of the
+# wide validation plan would cost minutes of planning per join.
 REQUIRED_SQL_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.optimizer.dynamicPartitionPruning.enabled": "false",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
 }
 
 

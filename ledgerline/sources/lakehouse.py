@@ -32,6 +32,7 @@ VERSION = "_version"
 
 
 def _fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path object (metadata calls only)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.entities import ENTITIES, Entity
 from ledgerline.operators import validation as V
 from ledgerline.plans.pipeline import ingest_batch, now_clock
-from ledgerline.sources.lakehouse import Lakehouse
+from ledgerline.sources.lakehouse import Lakehouse, _fs
 from ledgerline.sources.tables import MESSAGES_SCHEMA
 
 MESSAGE_COLUMNS = ["value", "topic", "partition", "offset", "broker_ts"]
@@ -41,6 +41,12 @@ def file_message_stream(
     reader = spark.readStream.schema(MESSAGES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    fs, p = _fs(spark, path)
+    if fs.isFile(p):
+        # A file source watches a folder; a single-file table is its folder
+        # restricted to that file name.
+        reader = reader.option("pathGlobFilter", p.getName())
+        path = p.getParent().toString()
     return reader.parquet(path).select(*MESSAGE_COLUMNS)
 
 
