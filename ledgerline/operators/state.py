@@ -93,8 +93,12 @@ def state_from_changelog(
 
 
 def _fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most one row more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    A plain count: every task counts its own rows and only the partial counts
+    move, unlike a limit, which would funnel rows into a single task.
+    """
+    return df.count() <= max_rows
 
 
 def merge_changes(
