@@ -154,6 +154,9 @@ def merge_changes(
             F.col("_last_synced_at").alias("_prev_sync"),
         )
 
+    # The changes feed a size check and two joins; checkpointing them (to the
+    # cluster's checkpoint folder) computes them once and cuts their lineage.
+    src = src.checkpoint(eager=True)
     touched = src.select(key).where(F.col(key).isNotNull()).distinct()
     if _fits(touched, broadcast_keys):
         keys = F.broadcast(touched)
