@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +61,11 @@ def ingest_batch(
     for name in targets:
         bootstrap_state(lake, entities[name], clock)
 
-    classified = V.classify(messages, clock, entities).persist(StorageLevel.MEMORY_AND_DISK)
+    # The classified batch feeds the counters, the quarantine, both changelogs
+    # and both merges. Checkpointing it to the shared checkpoint folder computes
+    # the cascade once and keeps the result if an executor is lost; unlike the
+    # columnar cache it does not pre-allocate buffers for every wide column.
+    classified = V.classify(messages, clock, entities).checkpoint(eager=True)
     try:
         counts = classified.agg(
             F.count(F.lit(1)).alias("processed"),
