@@ -108,7 +108,7 @@ def fit(examples: DataFrame, prior: float) -> ToxicityModel:
     toxic = np.array(table["toxic"].to_pylist(), bool)
     if not toxic.any() or prior <= 0:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -30.0)
-    sets = [np.frombuffer(t, np.uint64) for t in table["terms"].to_pylist()]
+    sets = [np.frombuffer(t.as_buffer(), np.uint64) for t in table["terms"]]
     terms = _marking_terms(sets, toxic, prior)
     x = np.zeros((len(sets), len(terms)), np.float32)
     for i, own in enumerate(sets):
@@ -150,7 +150,8 @@ def _non_negative_pu(toxic: np.ndarray, unlabelled: np.ndarray, prior: float) ->
     weights, bias = np.full(toxic.shape[1], 0.5), -2.0
     mean, square = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
     for step in range(1, 301):
-        p, u = toxic @ weights + bias, unlabelled @ weights + bias
+        single = weights.astype(np.float32)
+        p, u = toxic @ single + bias, unlabelled @ single + bias
         sp, su = 1 / (1 + np.exp(-p)), 1 / (1 + np.exp(-u))
         steep_p, steep_u = sp * (1 - sp) / len(p), su * (1 - su) / max(len(u), 1)
         clean = su.sum() / max(len(u), 1) - prior * sp.mean()
@@ -158,13 +159,17 @@ def _non_negative_pu(toxic: np.ndarray, unlabelled: np.ndarray, prior: float) ->
             on_toxic, on_rest = -2 * prior * steep_p, steep_u
         else:
             on_toxic, on_rest = prior * steep_p, -steep_u
-        slope = np.append(on_toxic @ toxic + on_rest @ unlabelled + 1e-5 * weights, on_toxic.sum() + on_rest.sum())
+        slope = np.append(_sum(on_toxic, toxic) + _sum(on_rest, unlabelled) + 1e-5 * weights, on_toxic.sum() + on_rest.sum())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         move = 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
         weights, bias = weights - move[:-1], bias - move[-1]
     return weights, float(bias)
 
 
+def _sum(factors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return (factors.astype(np.float32) @ rows).astype(np.float64)
+
+
 def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from the labels of documents that are not held out.
 
