@@ -27,7 +27,7 @@ from ledgerline.llm.near_duplicates import mixed
 
 LENGTH = 200
 # Gram lengths of the first and second cut; longer grams make shorter runs.
-GRAMS = (50, 184)
+GRAMS = (32, 184)
 SHALLOW = 16
 
 ROW = ["doc", "version"]
@@ -177,11 +177,13 @@ def _settled(found: DataFrame, job: str) -> tuple[DataFrame, DataFrame]:
     shared = saved(found.join(grams, "gram"), f"{job}-shared")
     place = F.struct(*ROW, "piece", "start")
     alike = shared.where("differ").groupBy("gram", "whole").agg(F.count("*").alias("copies"), F.min(place).alias("one"))
-    mixed_runs = saved(shared.where("differ").join(alike, ["gram", "whole"]), f"{job}-differing")
-    repeated = shared.where("NOT differ").select(*ROW, "piece", "start", "n")
-    repeated = repeated.union(mixed_runs.where("copies > 1").select(*ROW, "piece", "start", "n"))
-    left = mixed_runs.where((F.col("copies") == 1) | F.col("inner") | (F.col("one") == place))
-    return repeated, left.select(*ROW, "piece", "start", "n")
+    stays_open = (F.col("copies") == 1) | F.col("inner") | (F.col("one") == place)
+    differing = shared.where("differ").join(alike, ["gram", "whole"]).select(
+        *ROW, "piece", "start", "n", (F.col("copies") > 1).alias("repeated"), stays_open.alias("open")
+    )
+    differing = saved(differing, f"{job}-differing")
+    alone = shared.where("NOT differ").select(*ROW, "piece", "start", "n")
+    return alone.union(differing.where("repeated").drop("repeated", "open")), differing.where("open").drop("repeated", "open")
 
 
 def _bytes_of(open_runs: DataFrame, pieces: DataFrame) -> DataFrame:
