@@ -7,11 +7,11 @@ first. Two texts share a register with the probability Jaccard similarity of
 their weighted shingles. Arrivals later than a text's latest register cannot
 change anything, so a shingle's arrivals stop there.
 
-Texts that agree on a whole band of registers are candidates. Within a band's
-group, texts are compared with a few leaders, not with each other; whatever a
-leader links becomes one class, and new leaders are chosen until no two texts of
-different classes are left that were not compared. A group of thousands of copies
-is settled by its first leader, and no link between different texts is lost.
+Texts that agree on a whole band of registers are candidates. What is linked
+becomes one class, and a band's group then holds one text per class, another one
+at each turn. Groups of up to SMALL_GROUP classes are compared completely, larger
+ones with one leader per turn, so the comparisons grow with the number of texts
+and never with the square of a group. Turns go on until several on end link nothing new.
 """
 
 from __future__ import annotations
@@ -31,6 +31,9 @@ SIMILARITY = 0.8
 BANDS = 24
 ROWS = 4
 REGISTERS = BANDS * ROWS
+SMALL_GROUP = 16
+# Other texts of each class are tried until so many turns on end have linked nothing.
+IDLE_TURNS = 3
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0x100000001B3)
@@ -92,7 +95,7 @@ def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts:
 
 
 def _described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Band hashes and the sorted distinct shingles (32 bits each) of every text."""
+    """Band hashes of every text; none for a text without words."""
     for batch in batches:
         texts = batch["text"].tolist()
         for start, end in text_chunks(texts):
@@ -110,10 +113,21 @@ def _described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "doc_id": batch["doc_id"].iloc[start:end].astype("Int64"),
                 "node": batch["node"].iloc[start:end],
                 "bands": [b if len(s) else b[:0] for b, (s, _) in zip(bands.view(np.int64), sets)],
-                "shingles": [np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s, _ in sets],
             })
 
 
+def _shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The sorted distinct shingles of every text, 32 bits each."""
+    for batch in batches:
+        texts = batch["text"].tolist()
+        for start, end in text_chunks(texts):
+            owner, hashes = shingles(texts[start:end])
+            cuts = np.searchsorted(owner, np.arange(end - start + 1))
+            short = (hashes >> np.uint64(32)).astype(np.uint32)
+            sets = [np.unique(short[a:b]).tobytes() for a, b in zip(cuts, cuts[1:])]
+            yield pd.DataFrame({"node": batch["node"].iloc[start:end], "weight": batch["weight"].iloc[start:end], "shingles": sets})
+
+
 @F.pandas_udf(T.BooleanType())
 def similar(a: pd.Series, b: pd.Series) -> pd.Series:
     """Whether two shingle sets have a Jaccard similarity of at least 0.8."""
@@ -162,49 +176,57 @@ def classes(documents: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = documents.select("doc_id", text.alias("text"), F.xxhash64(text).alias("node"))
     described = saved(
-        rows.mapInPandas(_described, "doc_id long, node long, bands array<long>, shingles binary"), "described-texts"
+        rows.mapInPandas(_described, "doc_id long, node long, bands array<long>"), "described-texts"
     )
-    links = _links(described)
+    links = _links(described, rows)
     nodes = described.select("doc_id", "node").join(links.withColumnRenamed("root", "class_node"), "node", "left")
     nodes = nodes.withColumn("class_node", F.coalesce("class_node", "node"))
     least = nodes.groupBy("class_node").agg(F.min("doc_id").alias("class_id"))
     return nodes.join(least, "class_node")
 
 
-def _links(described: DataFrame) -> DataFrame:
+def _links(described: DataFrame, texts: DataFrame) -> DataFrame:
     spark = described.sparkSession
     grouped = described.groupBy("node").agg(F.any_value("bands").alias("bands"))
     members = grouped.select("node", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    open_ = saved(members.join(shared, "band"), "band-groups")
+    groups = saved(members.join(shared, "band"), "band-groups")
     # Texts that meet many others are the most likely centres of a group of copies.
-    centre = open_.groupBy("node").agg(F.sum("size").alias("weight"))
-    sets = described.select("node", "shingles").join(centre, "node")
-    sets = saved(sets.groupBy("node").agg(F.any_value("shingles").alias("shingles"), F.max("weight").alias("weight")), "shingle-sets")
-    open_ = open_.select("band", "node").join(sets.select("node", "weight"), "node")
-    links = spark.createDataFrame([], "node long, root long")
-    turn = 0
-    while True:
-        placed = open_.join(links, "node", "left").withColumn("class", F.coalesce("root", "node")).drop("root")
-        split = placed.groupBy("band").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a < b").select("band")
-        open_ = saved(placed.join(split, "band", "left_semi"), "open-groups")
-        if open_.isEmpty():
-            return links
-        # One leader per group, then two, four, ... so that few turns settle any group.
-        leaders = open_.groupBy("band", F.pmod(F.xxhash64("class", F.lit(turn)), F.lit(1 << turn)).alias("part")).agg(
-            F.max_by(F.struct("node", "class"), F.struct("weight", "node")).alias("leader")
-        ).select("band", F.col("leader.node").alias("leader"), F.col("leader.class").alias("leader_class"))
-        leaders = saved(leaders, "group-leaders")
-        pairs = open_.join(leaders, "band").where("class <> leader_class").select("node", "leader").distinct()
+    centre = groups.groupBy("node").agg(F.sum("size").alias("weight"))
+    sets = texts.join(centre, "node").groupBy("node").agg(F.any_value("text").alias("text"), F.max("weight").alias("weight"))
+    sets = saved(sets.mapInPandas(_shingle_sets, "node long, weight long, shingles binary"), "shingle-sets")
+    groups = saved(groups.select("band", "node").join(sets.select("node", "weight"), "node"), "weighted-groups")
+    links = tried = spark.createDataFrame([], "node long, root long")
+    turn = idle = 0
+    while idle < IDLE_TURNS:
+        pairs = saved(_pairs(groups, links, turn).join(tried, ["node", "root"], "left_anti"), "compared-texts")
         one = sets.select("node", F.col("shingles").alias("own"))
-        other = sets.select(F.col("node").alias("leader"), F.col("shingles").alias("led"))
-        found = pairs.join(one, "node").join(other, "leader").where(similar("own", "led"))
-        found = saved(found.select("node", F.col("leader").alias("root")), "similar-texts")
-        if not found.isEmpty():
-            links = connected(links.union(found))
-        done = leaders.select("band", F.col("leader").alias("node"))
-        open_ = open_.join(done, ["band", "node"], "left_anti").drop("class")
+        other = sets.select(F.col("node").alias("root"), F.col("shingles").alias("led"))
+        found = saved(pairs.join(one, "node").join(other, "root").where(similar("own", "led")).select("node", "root"), "similar-texts")
+        tried = tried.union(pairs)
         turn += 1
+        if found.isEmpty():
+            idle += 1
+        else:
+            idle = 0
+            links = connected(links.union(found))
+    return links
+
+
+def _pairs(groups: DataFrame, links: DataFrame, turn: int) -> DataFrame:
+    """``(node, root)`` to compare: texts of different classes that share a band."""
+    placed = groups.join(links, "node", "left").withColumn("class", F.coalesce("root", "node"))
+    choice = F.col("weight") if turn == 0 else F.xxhash64("node", F.lit(turn))
+    one = placed.groupBy("band", "class").agg(F.max_by("node", F.struct(choice, "node")).alias("node"), F.max("weight").alias("weight"))
+    sizes = one.groupBy("band").agg(
+        F.count("*").alias("size"), F.max_by("node", F.struct("weight" if turn == 0 else F.xxhash64("node", F.lit(turn)), "node")).alias("leader")
+    )
+    open_ = saved(one.join(sizes.where("size > 1"), "band").select("band", "node", "size", "leader"), "open-groups")
+    small = open_.where(F.col("size") <= SMALL_GROUP).groupBy("band").agg(F.collect_set("node").alias("nodes"))
+    small = small.select("nodes", F.explode("nodes").alias("node")).select("node", F.explode("nodes").alias("root"))
+    large = open_.where(F.col("size") > SMALL_GROUP).select("node", F.col("leader").alias("root"))
+    pair = [F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")]
+    return small.union(large).where("node <> root").select(*pair).distinct()
 
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
