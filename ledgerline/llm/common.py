@@ -12,7 +12,7 @@ from ledgerline.session import work_root
 
 # Bytes of text that the numpy steps hold as arrays at a time. One longer text
 # is taken alone.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 
 def corpus_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:

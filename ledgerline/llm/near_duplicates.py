@@ -33,7 +33,7 @@ ROWS = 4
 REGISTERS = BANDS * ROWS
 SMALL_GROUP = 16
 # Other texts of each class are tried until so many turns on end have linked nothing.
-IDLE_TURNS = 3
+IDLE_TURNS = 2
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0x100000001B3)

@@ -27,8 +27,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 # Segments of up to MAX_SEGMENT characters are searched together, so many at a
 # time, and remembered per Python process, so many at most.
 MAX_SEGMENT = 48
-TOGETHER = 20_000
-MAX_REMEMBERED = 1_000_000
+TOGETHER = 10_000
+MAX_REMEMBERED = 250_000
 
 
 @dataclass
