@@ -7,6 +7,7 @@ once into a VARIANT column and inspected from there.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -19,6 +20,8 @@ OBJECT, ARRAY, STRING, BOOLEAN, NULL, INTEGER, FLOAT = (
 
 _INTEGER_SCHEMAS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _FLOAT_SCHEMAS = ("FLOAT", "DOUBLE")
+_NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_SEAL = uuid.uuid4().hex
 
 
 def member_path(name: str) -> str:
@@ -32,14 +35,15 @@ def strict_parse(text: Column) -> tuple[Column, Column]:
 
     Returns ``(decoded, document)``. ``try_parse_json`` is strict about
     quotes, comments, NaN and leading zeros but stops at the end of the first
-    value, so trailing text would slip through. Parsing ``[text,0]`` instead
-    and requiring exactly two elements rejects anything after the document.
+    value, so trailing text would slip through. Parsing ``[text,"<seal>"]``
+    instead and requiring exactly these two elements rejects anything after the
+    document. The seal is random, so no text can close the list itself.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
     decoded = (
         text.isNotNull()
         & wrapped.isNotNull()
-        & F.try_variant_get(wrapped, "$[1]", "variant").isNotNull()
+        & F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == _SEAL, F.lit(False))
         & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
     )
     document = F.when(decoded, F.try_variant_get(wrapped, "$[0]", "variant"))
@@ -77,15 +81,6 @@ def kind(value: Column) -> Column:
     )
 
 
-def is_present(value: Column) -> Column:
-    """True when the member exists, even with a JSON null value."""
-    return value.isNotNull()
-
-
-def is_json_null(value: Column) -> Column:
-    return value.isNotNull() & F.is_variant_null(value)
-
-
 def as_string(value: Column, k: Column | None = None) -> Column:
     """The JSON string's text; NULL for any other kind."""
     k = kind(value) if k is None else k
@@ -102,11 +97,6 @@ def as_text(value: Column, k: Column | None = None) -> Column:
     )
 
 
-def to_json_text(value: Column) -> Column:
-    """A VARIANT written back as JSON text; NULL for a missing value."""
-    return F.when(value.isNotNull(), F.to_json(value))
-
-
 def trim_ws(text: Column) -> Column:
     """Strip leading and trailing white space (not only blanks)."""
     return F.regexp_replace(text, r"^\s+|\s+$", "")
@@ -114,7 +104,7 @@ def trim_ws(text: Column) -> Column:
 
 def _integral_double(d: Column) -> Column:
     """A double that holds an integer within 64 bits, as bigint; NULL otherwise."""
-    fits = (~F.isnan(d)) & (d == F.floor(d)) & (F.abs(d) < F.lit(9.2e18))
+    fits = (~F.isnan(d)) & (d == F.floor(d)) & (d >= F.lit(-(2.0**63))) & (d < F.lit(2.0**63))
     return F.when(fits, d.try_cast("bigint"))
 
 
@@ -131,7 +121,7 @@ def integer_like(value: Column, allow_boolean: bool = True, k: Column | None = N
         text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint")
     ).otherwise(
         F.when(
-            text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
+            text.rlike(_NUMBER_TEXT),
             _integral_double(text.try_cast("double")),
         )
     )
@@ -153,7 +143,7 @@ def number_like(value: Column, k: Column | None = None) -> Column:
     text = trim_ws(F.try_variant_get(value, "$", "string"))
     d = (
         F.when(k.isin(INTEGER, FLOAT), F.try_variant_get(value, "$", "double"))
-        .when(k == STRING, text.try_cast("double"))
+        .when((k == STRING) & text.rlike(_NUMBER_TEXT), text.try_cast("double"))
     )
     return F.when(~F.isnan(d), d)
 
@@ -187,10 +177,6 @@ def with_members(df, source: str, names: dict[str, str]):
     return df.withColumns({kind_column(col): kind(F.col(col)) for col in names.values()})
 
 
-def with_kind(df, col: str):
-    return df.withColumn(kind_column(col), kind(F.col(col)))
-
-
 def ref(col: str) -> tuple[Column, Column]:
     """A materialised member column and its kind column."""
     return F.col(col), F.col(kind_column(col))

@@ -6,8 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Amounts from here on have no cents as doubles and may not fit a decimal.
+LARGE = 1e15
+
+
+def large_amount(amount: Column) -> Column:
+    """The price itself if it is too large to be counted in cents; else NULL."""
+    return F.when(F.abs(amount) >= LARGE, amount.cast("double"))
+
+
 def to_cents(amount: Column) -> Column:
-    """A price rounded half up to the cent, as a whole number of cents."""
+    """A price rounded half up to the cent, as a whole number of cents; 0 from ``LARGE`` on."""
+    amount = F.when(F.abs(amount) >= LARGE, F.lit(0.0)).otherwise(amount)
     return F.round(amount.cast("decimal(38,6)") * 100, 0).cast("decimal(38,0)")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.money import cents_to_amount, mean_cents_half_up, to_cents
+from ledgerline.functions.money import cents_to_amount, large_amount, mean_cents_half_up, to_cents
 
 DEFAULT_LOW_STOCK_THRESHOLD = 500
 # Net free stock below this is heavily allocated, whatever the threshold.
@@ -63,11 +63,14 @@ def revenue_summary(active_orders: DataFrame) -> DataFrame:
         F.sum("quantity").cast("bigint").alias("total_units_ordered"),
         F.sum(cents).alias("_cents"),
         F.count("total_price").alias("_n"),
+        F.sum(large_amount(F.col("total_price"))).alias("_large"),
     )
+    # Beside a price without cents, cents no longer matter.
+    total = cents_to_amount(F.col("_cents")) + F.col("_large")
     return grouped.select(
         "customer_id", "status", "total_orders", "total_units_ordered",
-        cents_to_amount(F.col("_cents")).alias("total_revenue_eur"),
-        mean_cents_half_up(F.col("_cents"), F.col("_n")).alias("avg_order_value_eur"),
+        F.coalesce(total, cents_to_amount(F.col("_cents"))).alias("total_revenue_eur"),
+        F.coalesce(total / F.col("_n"), mean_cents_half_up(F.col("_cents"), F.col("_n"))).alias("avg_order_value_eur"),
     ).orderBy(
         F.desc_nulls_last("total_revenue_eur"),
         F.asc_nulls_last("customer_id"),

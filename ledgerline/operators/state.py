@@ -19,10 +19,6 @@ from ledgerline.operators.changelog import standardize_changes
 
 META_COLUMNS = ["_cdc_op", "ts_ms", "_lsn", "_is_deleted"]
 
-# Merges touching at most this many distinct keys filter the stored state
-# with a broadcast of the touched keys instead of shuffling all of it.
-DEFAULT_BROADCAST_KEYS = 1_000_000
-
 
 def state_columns(entity: Entity) -> list[str]:
     return [*entity.member_names, *META_COLUMNS]
@@ -92,21 +88,11 @@ def state_from_changelog(
     return _with_sync(pick_latest(std, entity.key, order, state_columns(entity)), entity, synced_at)
 
 
-def _fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    A plain count: every task counts its own rows and only the partial counts
-    move, unlike a limit, which would funnel rows into a single task.
-    """
-    return df.count() <= max_rows
-
-
 def merge_changes(
     target: DataFrame | None,
     changes: DataFrame,
     entity: Entity,
     synced_at: Column | None = None,
-    broadcast_keys: int = DEFAULT_BROADCAST_KEYS,
 ) -> DataFrame:
     """Merge typed change rows into a state table; returns the new state.
 
@@ -116,10 +102,9 @@ def merge_changes(
     keys not stored yet. A stale change changes nothing; a newer change
     revives a tombstone. The merge validates no business rule.
 
-    When the changes touch few keys (checked, at most ``broadcast_keys``),
-    untouched stored rows pass through a broadcast anti-join and only the
-    touched rows are shuffled; otherwise stored rows and changes are
-    aggregated together.
+    Stored rows and changes are aggregated together, whatever their number:
+    each task first reduces its rows to one per key. Rows without a key are
+    dropped.
     """
     synced_at = synced_at if synced_at is not None else F.current_timestamp()
     key = entity.key
@@ -154,16 +139,6 @@ def merge_changes(
             F.col("_last_synced_at").alias("_prev_sync"),
         )
 
-    # The changes feed a size check and two joins; checkpointing them (to the
-    # cluster's checkpoint folder) computes them once and cuts their lineage.
-    src = src.checkpoint(eager=True)
-    touched = src.select(key).where(F.col(key).isNotNull()).distinct()
-    if _fits(touched, broadcast_keys):
-        keys = F.broadcast(touched)
-        untouched = target.join(keys, key, "left_anti").select(*cols, "_last_synced_at")
-        hit = as_rows(target.join(keys, key, "left_semi"))
-        merged = finish(pick_latest(hit.unionByName(src), key, order, carry))
-        return untouched.unionByName(merged)
     return finish(pick_latest(as_rows(target).unionByName(src), key, order, carry))
 
 
@@ -174,7 +149,6 @@ def merge_stats(
     target: DataFrame | None,
     changes: DataFrame,
     entity: Entity,
-    broadcast_keys: int = DEFAULT_BROADCAST_KEYS,
 ) -> DataFrame:
     """What one merge of ``changes`` into ``target`` does, as one row.
 
@@ -201,9 +175,6 @@ def merge_stats(
             key,
             F.struct(*[c.alias(f"p{i}") for i, c in enumerate(position(F.col("_lsn"), F.col("ts_ms")))]).alias("t"),
         )
-        keys = per_key.where(F.col(key).isNotNull()).select(key)
-        if _fits(keys, broadcast_keys):
-            stored = stored.join(F.broadcast(keys), key, "left_semi")
         joined = per_key.join(stored, key, "left")
     else:
         joined = per_key.withColumn("t", F.lit(None).cast("struct<p0:bigint,p1:bigint>"))

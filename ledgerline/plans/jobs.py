@@ -24,7 +24,7 @@ from ledgerline.operators import validation as V
 from ledgerline.plans.pipeline import ingest_batch
 from ledgerline.session import configure_session, work_root
 from ledgerline.sources import tables as TB
-from ledgerline.sources.lakehouse import Lakehouse, clock_literal, read_state_files
+from ledgerline.sources.lakehouse import Lakehouse, clock_literal, empty_frame, path_exists, read_state_files
 
 # The run clock of these jobs: ingestion time, quarantine time and the
 # processing time used where a change event carries no ts_ms. A fixed value
@@ -49,6 +49,9 @@ def classified(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def changelog(spark: SparkSession, tables_dir: str, entity: Entity) -> DataFrame:
+    """The stored changelog of an entity; one that does not exist has no rows."""
+    if not path_exists(spark, TB.table_path(tables_dir, TB.CHANGELOG_TABLES[entity.name])):
+        return empty_frame(spark, CL.CHANGELOG_SCHEMA)
     return TB.changelog_table(spark, tables_dir, entity.name)
 
 
@@ -365,7 +368,7 @@ def silver_scan(spark: SparkSession, tables_dir: str, include_deleted: bool = Fa
     """The stored orders state after ingestion: active rows, or all with tombstones."""
     lake = _lake(spark, tables_dir, "silver_scan")
     lake.write_state(ORDERS.name, merged_state(spark, tables_dir, ORDERS), 0)
-    return read_state_files(spark, lake.root + "/silver", ORDERS, include_deleted)
+    return read_state_files(spark, lake.root, ORDERS, include_deleted)
 
 
 def stale_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -412,11 +415,12 @@ def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def layer_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register current state and changelog of both entities as SQL views; report them."""
+    stored = {entity: path_exists(spark, TB.table_path(tables_dir, name)) for entity, name in TB.CHANGELOG_TABLES.items()}
     views = {
         "silver_orders": S.active(merged_state(spark, tables_dir, ORDERS)),
         "silver_inventory": S.active(merged_state(spark, tables_dir, INVENTORY)),
-        "bronze_orders": changelog(spark, tables_dir, ORDERS),
-        "bronze_inventory": changelog(spark, tables_dir, INVENTORY),
+        "bronze_orders": changelog(spark, tables_dir, ORDERS) if stored[ORDERS.name] else None,
+        "bronze_inventory": changelog(spark, tables_dir, INVENTORY) if stored[INVENTORY.name] else None,
     }
     return register_layer_views(spark, views)
 

@@ -28,7 +28,7 @@ AFTER_CHANGELOG = "after_changelog"
 
 def now_clock() -> Column:
     """The current time as a fixed literal, so every row of a batch shares one value."""
-    return F.lit(datetime.now(timezone.utc).replace(tzinfo=None)).cast("timestamp")
+    return F.lit(datetime.now(timezone.utc)).cast("timestamp")
 
 
 def bootstrap_state(lake: Lakehouse, entity: Entity, clock: Column) -> None:
