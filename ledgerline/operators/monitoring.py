@@ -136,6 +136,13 @@ def replication_lag(samples: DataFrame) -> DataFrame:
     )
 
 
+def lag_time_series(samples: DataFrame) -> DataFrame:
+    """Greatest lag in bytes per slot and UTC hour; NULL while no position was confirmed."""
+    lag = hex_pair_to_long(F.col("current_wal_lsn")) - hex_pair_to_long(F.col("confirmed_flush_lsn"))
+    hour = F.date_trunc("hour", "sampled_at").alias("hour")
+    return samples.groupBy("slot_name", hour).agg(F.max(lag).alias("max_lag_bytes"))
+
+
 def replication_progress(samples: DataFrame) -> DataFrame:
     """Flag each sample whose confirmed position moved since the slot's previous sample."""
     rows = samples.distinct().select(

@@ -531,6 +531,11 @@ def replication_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MON.replication_lag(TB.read_table(spark, tables_dir, "slot_samples"))
 
 
+def lag_time_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Greatest replication lag per slot and hour, to chart replication health."""
+    return MON.lag_time_series(TB.read_table(spark, tables_dir, "slot_samples"))
+
+
 def replication_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Slot samples whose confirmed position moved."""
     return MON.replication_progress(TB.read_table(spark, tables_dir, "slot_samples"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.entities import ORDERS
 from ledgerline.functions.json import number_like, strict_parse
+from ledgerline.operators.monitoring import lag_time_series
 from ledgerline.operators.reports import revenue_summary
 from ledgerline.operators.state import merge_changes
 from ledgerline.plans import jobs
@@ -45,3 +46,10 @@ def test_merge_drops_rows_without_a_key(spark):
     blank = stored.union(spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in stored.schema]))
     changes = stored.drop("_last_synced_at")
     assert merge_changes(blank, changes, ORDERS).count() == 0
+
+
+def test_greatest_lag_per_hour(spark):
+    rows = [("s", "2026-03-04 01:10:00", "0/30", "0/10"), ("s", "2026-03-04 01:50:00", "0/40", "0/30"), ("s", "2026-03-04 02:00:00", "0/50", None)]
+    samples = spark.createDataFrame(rows, "slot_name string, at string, current_wal_lsn string, confirmed_flush_lsn string")
+    found = lag_time_series(samples.withColumn("sampled_at", F.to_timestamp("at"))).orderBy("hour").collect()
+    assert [r["max_lag_bytes"] for r in found] == [32, None]
