@@ -21,7 +21,7 @@ from ledgerline.operators import replay as RP
 from ledgerline.operators import reports as R
 from ledgerline.operators import state as S
 from ledgerline.operators import validation as V
-from ledgerline.plans.pipeline import ingest_batch
+from ledgerline.plans.pipeline import ingest_batch, ingest_classified
 from ledgerline.session import configure_session, work_root
 from ledgerline.sources import tables as TB
 from ledgerline.sources.lakehouse import Lakehouse, clock_literal, empty_frame, path_exists, read_state_files
@@ -75,12 +75,12 @@ def _lake(spark: SparkSession, tables_dir: str, job: str) -> Lakehouse:
 
 
 def _upsert_and_store(spark: SparkSession, tables_dir: str, entity: Entity, job: str) -> DataFrame:
-    """Write the changelog state as version 0, merge the topic records as version 1, read back."""
+    """Store the changelog's state, merge the topic records into it, read back."""
     lake = _lake(spark, tables_dir, job)
-    lake.write_state(entity.name, initial_state(spark, tables_dir, entity), 0)
+    lake.write_state(entity.name, initial_state(spark, tables_dir, entity))
     c = classified(spark, tables_dir)
     target = lake.state(entity.name)
-    lake.write_state(entity.name, S.merge_changes(target, CL.change_rows(c, entity), entity, clock()), 1)
+    lake.write_state(entity.name, S.merge_changes(target, CL.change_rows(c, entity), entity, clock()))
     return lake.state(entity.name)
 
 
@@ -183,20 +183,15 @@ def standardize_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bronze_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append accepted changes to each entity's changelog; return the appended rows."""
     lake = _lake(spark, tables_dir, "bronze_append")
-    c = classified(spark, tables_dir)
-    rows = CL.bronze_rows(c, clock())
-    for name in ENTITIES:
-        part = rows.where(F.col("entity") == name).drop("entity")
-        if not part.isEmpty():
+    out = empty_frame(spark, CL.CHANGELOG_SCHEMA).select(F.lit("").alias("entity"), *CL.CHANGELOG_COLUMNS)
+    with lake.saved(CL.bronze_rows(classified(spark, tables_dir), clock())) as rows:
+        for name in ENTITIES:
+            part = rows.where(F.col("entity") == name).drop("entity")
+            if part.isEmpty():
+                continue
             lake.append_changelog(name, part, 0)
-    appended = [
-        lake.appended_changelog(name).select(F.lit(name).alias("entity"), *CL.CHANGELOG_COLUMNS)
-        for name in ENTITIES
-        if lake.appended_changelog(name) is not None
-    ]
-    out = appended[0]
-    for a in appended[1:]:
-        out = out.unionByName(a)
+            stored = lake.appended_changelog(name)
+            out = out.unionByName(stored.select(F.lit(name).alias("entity"), *CL.CHANGELOG_COLUMNS))
     return out
 
 
@@ -228,14 +223,14 @@ def latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 def initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders state from the changelog alone, written as a first load, tombstones kept."""
     lake = _lake(spark, tables_dir, "initial_load")
-    lake.write_state(ORDERS.name, initial_state(spark, tables_dir, ORDERS), 0)
+    lake.write_state(ORDERS.name, initial_state(spark, tables_dir, ORDERS))
     return lake.state(ORDERS.name)
 
 
 def inventory_initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inventory state from the changelog alone, written as a first load, tombstones kept."""
     lake = _lake(spark, tables_dir, "inventory_initial_load")
-    lake.write_state(INVENTORY.name, initial_state(spark, tables_dir, INVENTORY), 0)
+    lake.write_state(INVENTORY.name, initial_state(spark, tables_dir, INVENTORY))
     return lake.state(INVENTORY.name)
 
 
@@ -291,8 +286,7 @@ def state_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = _lake(spark, tables_dir, "state_rebuild")
     ingest_batch(lake, TB.spread(TB.messages(spark, tables_dir), spark), 0, clock(), only_entities=(ORDERS.name,))
     rebuilt = S.state_from_changelog(lake.changelog(ORDERS.name), ORDERS, clock())
-    version = max(lake.state_versions(ORDERS.name)) + 1
-    lake.write_state(ORDERS.name, rebuilt, version)
+    lake.write_state(ORDERS.name, rebuilt)
     return lake.state(ORDERS.name)
 
 
@@ -367,7 +361,7 @@ def inventory_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_scan(spark: SparkSession, tables_dir: str, include_deleted: bool = False) -> DataFrame:
     """The stored orders state after ingestion: active rows, or all with tombstones."""
     lake = _lake(spark, tables_dir, "silver_scan")
-    lake.write_state(ORDERS.name, merged_state(spark, tables_dir, ORDERS), 0)
+    lake.write_state(ORDERS.name, merged_state(spark, tables_dir, ORDERS))
     return read_state_files(spark, lake.root, ORDERS, include_deleted)
 
 
@@ -553,5 +547,6 @@ def batch_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bounded replay of all topic records into changelogs, quarantine and state;
     returns every record's outcome."""
     lake = _lake(spark, tables_dir, "batch_ingest")
-    ingest_batch(lake, TB.spread(TB.messages(spark, tables_dir), spark), 0, clock())
-    return message_outcomes(spark, tables_dir)
+    c = classified(spark, tables_dir).checkpoint()
+    ingest_classified(lake, c, 0, clock())
+    return V.outcomes(c)

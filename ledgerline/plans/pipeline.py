@@ -2,8 +2,8 @@
 
 The same function runs a bounded replay and every streaming micro-batch.
 Writes happen in this order: quarantine, changelogs, then state. A failure
-anywhere fails the batch; because every write is keyed by the batch id, a
-rerun replaces the batch's own output, and because the merge is "greatest
+anywhere fails the batch. A rerun keeps the first attempt's clock and replaces
+the batch's own changelog and quarantine output; because the merge is "greatest
 position wins", re-applying changes that already reached state is harmless.
 """
 
@@ -32,75 +32,77 @@ def now_clock() -> Column:
 
 
 def bootstrap_state(lake: Lakehouse, entity: Entity, clock: Column) -> None:
-    """Write state version 0 from the existing changelog when no state exists yet."""
-    if lake.state_versions(entity.name):
+    """Write the first state from the existing changelog when no state exists yet."""
+    if lake.has_state(entity.name):
         return
     base = lake.base_changelogs.get(entity.name)
     if base is None:
         return
-    lake.write_state(entity.name, state_from_changelog(base, entity, clock), 0)
+    lake.write_state(entity.name, state_from_changelog(base, entity, clock))
 
 
 def ingest_batch(
     lake: Lakehouse,
     messages: DataFrame,
-    batch_id: int,
+    batch: int | str,
     clock: Column | None = None,
     entities: dict[str, Entity] = ENTITIES,
-    hook: Callable[[str, int], None] | None = None,
+    hook: Callable[[str, int | str], None] | None = None,
     only_entities: tuple[str, ...] | None = None,
 ) -> dict[str, int]:
     """Ingest one batch of raw messages into ``lake``; returns its counters.
 
-    ``batch_id`` numbers the batch (0, 1, ...); state written by it is
-    version ``batch_id + 1``. ``only_entities`` limits which entities'
+    ``batch`` names the batch within the lake; the same name means another
+    attempt at the same messages. ``only_entities`` limits which entities'
     changelog and state are written (rejects are always quarantined).
     """
-    clock = clock if clock is not None else now_clock()
+    clock = lake.batch_clock(batch, clock if clock is not None else now_clock())
+    # The classified batch feeds the counters, the quarantine, both changelogs
+    # and both merges, so it is computed once; the saved rows outlive a lost executor.
+    with lake.saved(V.classify(messages, clock, entities)) as classified:
+        return ingest_classified(lake, classified, batch, clock, entities, hook, only_entities)
+
+
+def ingest_classified(
+    lake: Lakehouse,
+    classified: DataFrame,
+    batch: int | str,
+    clock: Column,
+    entities: dict[str, Entity] = ENTITIES,
+    hook: Callable[[str, int | str], None] | None = None,
+    only_entities: tuple[str, ...] | None = None,
+) -> dict[str, int]:
+    """Like ``ingest_batch``, for messages already validated and stored with ``clock``."""
     targets = [n for n in entities if only_entities is None or n in only_entities]
     for name in targets:
         bootstrap_state(lake, entities[name], clock)
+    counts = classified.agg(
+        F.count(F.lit(1)).alias("processed"),
+        F.count_if(F.col("status") == V.ACCEPTED).alias("accepted"),
+        *[
+            F.count_if((F.col("status") == V.ACCEPTED) & (F.col("out_entity") == n)).alias(n)
+            for n in entities
+        ],
+    ).first()
+    quarantined = counts["processed"] - counts["accepted"]
+    if quarantined:
+        lake.write_quarantine(quarantine_records(classified, clock), batch)
+
+    targets = [n for n in targets if counts[n]]
+    bronze = bronze_rows(classified, clock)
+    for name in targets:
+        lake.append_changelog(name, bronze.where(F.col("entity") == name).drop("entity"), batch)
+    if hook is not None and counts["processed"]:
+        hook(AFTER_CHANGELOG, batch)
 
-    # The classified batch feeds the counters, the quarantine, both changelogs
-    # and both merges. Checkpointing it to the shared checkpoint folder computes
-    # the cascade once and keeps the result if an executor is lost; unlike the
-    # columnar cache it does not pre-allocate buffers for every wide column.
-    classified = V.classify(messages, clock, entities).checkpoint(eager=True)
-    try:
-        counts = classified.agg(
-            F.count(F.lit(1)).alias("processed"),
-            F.count_if(F.col("status") == V.ACCEPTED).alias("accepted"),
-            *[
-                F.count_if((F.col("status") == V.ACCEPTED) & (F.col("out_entity") == n)).alias(n)
-                for n in entities
-            ],
-        ).first()
-        if counts["processed"] == 0:
-            return {"processed_events": 0, "bronze_appended": 0, "silver_upserts": 0, "quarantined_errors": 0}
-        quarantined = counts["processed"] - counts["accepted"]
-        if quarantined:
-            lake.write_quarantine(quarantine_records(classified, clock), batch_id)
-
-        bronze = bronze_rows(classified, clock)
-        for name in targets:
-            if counts[name]:
-                lake.append_changelog(name, bronze.where(F.col("entity") == name).drop("entity"), batch_id)
-        if hook is not None:
-            hook(AFTER_CHANGELOG, batch_id)
-
-        for name in targets:
-            if not counts[name]:
-                continue
-            ent = entities[name]
-            target = lake.state(name, before_version=batch_id + 1)
-            merged = merge_changes(target, change_rows(classified, ent), ent, clock)
-            lake.write_state(name, merged, batch_id + 1)
-        appended = sum(counts[n] for n in targets)
-        return {
-            "processed_events": counts["processed"],
-            "bronze_appended": appended,
-            "silver_upserts": appended,
-            "quarantined_errors": quarantined,
-        }
-    finally:
-        classified.unpersist()
+    for name in targets:
+        changes = change_rows(classified, entities[name])
+        stored = lake.state(name, parts=lake.touched_parts(name, changes))
+        lake.write_state(name, merge_changes(stored, changes, entities[name], clock), parts_only=True)
+    appended = sum(counts[n] for n in targets)
+    return {
+        "processed_events": counts["processed"],
+        "bronze_appended": appended,
+        "silver_upserts": appended,
+        "quarantined_errors": quarantined,
+    }

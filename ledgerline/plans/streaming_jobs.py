@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from ledgerline.entities import ENTITIES, INVENTORY, ORDERS
 from ledgerline.operators import reports as R
-from ledgerline.operators.state import active
 from ledgerline.plans import jobs
 from ledgerline.plans.pipeline import AFTER_CHANGELOG
 from ledgerline.session import configure_session, work_root
 from ledgerline.sources import tables as TB
-from ledgerline.sources.lakehouse import Lakehouse
+from ledgerline.sources.lakehouse import Lakehouse, path_exists
 from ledgerline.streaming.ingest import (
     MESSAGE_COLUMNS,
     file_message_stream,
@@ -35,7 +34,7 @@ class InjectedFailure(RuntimeError):
 
 def _lake(spark: SparkSession, tables_dir: str, job: str) -> Lakehouse:
     configure_session(spark)
-    base = {name: TB.changelog_table(spark, tables_dir, name) for name in ENTITIES}
+    base = {name: jobs.changelog(spark, tables_dir, ent) for name, ent in ENTITIES.items()}
     return Lakehouse(spark, work_root(spark, job), base)
 
 
@@ -78,9 +77,9 @@ def stream_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingestion that fails once between changelog and state writes, then restarts from
     its checkpoint; the final orders state."""
     lake = _lake(spark, tables_dir, "stream_recovery")
-    failed: list[int] = []
+    failed: list[int | str] = []
 
-    def fail_once(point: str, batch_id: int) -> None:
+    def fail_once(point: str, batch_id: int | str) -> None:
         if point == AFTER_CHANGELOG and not failed:
             failed.append(batch_id)
             raise InjectedFailure(f"interrupted batch {batch_id} after its changelog write")
@@ -106,14 +105,11 @@ def _refreshing(spark: SparkSession, tables_dir: str, job: str, entity: str, rep
     out = f"{lake.root}/report"
 
     def refresh(batch_id: int) -> None:
-        state = lake.state(entity)
-        if state is not None:
-            report(active(state)).write.mode("overwrite").parquet(out)
+        report(lake.state(entity, include_deleted=False)).write.mode("overwrite").parquet(out)
 
     _run(spark, tables_dir, lake, only_entities=(entity,), after_batch=refresh)
-    state = lake.state(entity)
-    if state is None:
-        return report(active(spark.createDataFrame([], ENTITIES[entity].state_schema())))
+    if not path_exists(spark, out):  # the stream had no batch
+        return report(lake.state(entity, include_deleted=False))
     return spark.read.parquet(out)
 
 

@@ -2,22 +2,30 @@
 
 Layout under one root folder::
 
-    bronze/<entity>/_partition_date=<day>/_batch=<id>/part-*.parquet
-    quarantine/quarantine_date=<day>/_batch=<id>/part-*.json
-    silver/<entity>/_version=<id>/part-*.parquet
-
-Every write belongs to a batch id. Writes use Spark's dynamic partition
-overwrite, so a batch that is run again replaces exactly its own output and
-never doubles rows; other batches are untouched. State is written as a new
-version per batch and readers take the newest complete version, so a
-reader never sees a half-written state and a failed batch never damages the
-previous one. On a table format with ``MERGE`` (Delta, Iceberg) the state
-write becomes a merge; plain Parquet is used here because it needs no
-extra libraries.
+    bronze/<entity>/_batch=<batch>/_partition_date=<day>/part-*.parquet
+    quarantine/_batch=<batch>/quarantine_date=<day>/part-*.json
+    silver/<entity>/snapshot=<n>/_part=<p>/part-*.parquet    all parts of a state
+    silver/<entity>/changes=<n>/_part=<p>/part-*.parquet     only the parts a batch touched
+    clocks/_batch=<batch>/part-*.parquet
+
+A batch that is run again replaces its whole changelog and quarantine output,
+on whatever day it runs, and never doubles rows; other batches are untouched.
+
+State is split into parts by a hash of the entity key. A batch reads and
+rewrites only the parts its keys fall into. Readers start from the newest
+snapshot and take each part's newest version; a version counts once Spark has
+marked its write as complete, so no reader sees a half-written batch. One
+writer at a time may change a root. On a table format with ``MERGE`` (Delta,
+Iceberg) the state write becomes a merge; plain Parquet is used here because
+it needs no extra libraries.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +36,13 @@ from ledgerline.operators.state import active
 from ledgerline.sources.tables import QUARANTINE_SCHEMA
 
 BATCH = "_batch"
-VERSION = "_version"
+PART = "_part"
+SNAPSHOT = "snapshot"
+CHANGES = "changes"
+# Parts of a stored state. Must stay the same for the life of a root.
+STATE_PARTS = 32
+# Versions of a part that one writer keeps: the current one and the one readers may still hold.
+KEPT_VERSIONS = 2
 
 
 def _fs(spark: SparkSession, path: str):
@@ -43,20 +57,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
-    """Integer values of ``column=<n>`` sub-folders that hold a completed write."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{column}="):
-            try:
-                out.append(int(name.split("=", 1)[1]))
-            except ValueError:
-                continue
-    return sorted(out)
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that fit a file system pattern, in one listing call."""
+    fs, p = _fs(spark, pattern)
+    return sorted(status.getPath().toString() for status in fs.globStatus(p) or [])
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -82,6 +86,8 @@ class Lakehouse:
         self.root = root.rstrip("/")
         self.base_changelogs = dict(base_changelogs or {})
         self.entities = entities
+        # Folders this object wrote, per state part, oldest first.
+        self._written: dict[tuple[str, int], list[str]] = {}
 
     # -- paths ------------------------------------------------------------------
 
@@ -95,21 +101,37 @@ class Lakehouse:
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine"
 
+    # -- batches --------------------------------------------------------------------
+
+    def batch_clock(self, batch: int | str, clock: Column) -> Column:
+        """The time of a batch's first attempt, which every later attempt reuses."""
+        path = f"{self.root}/clocks/{BATCH}={batch}"
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            first = self.spark.range(1).select(F.unix_micros(clock.cast("timestamp")).alias("micros"))
+            first.write.mode("overwrite").parquet(path)
+        return F.timestamp_micros(F.lit(self.spark.read.parquet(path).first()["micros"]))
+
+    @contextmanager
+    def saved(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """``rows`` computed once and kept in shared storage while the block runs."""
+        path = f"{self.root}/work/{uuid.uuid4().hex}"
+        try:
+            rows.write.parquet(path)
+            yield self.spark.read.schema(rows.schema).parquet(path)
+        finally:
+            fs, p = _fs(self.spark, path)
+            fs.delete(p, True)
+
     # -- changelog (Bronze) -------------------------------------------------------
 
-    def append_changelog(self, entity: str, rows: DataFrame, batch_id: int) -> None:
+    def append_changelog(self, entity: str, rows: DataFrame, batch: int | str) -> None:
         """Append changelog rows for one batch, partitioned by ingestion date.
 
         Duplicates are kept. Running the same batch again replaces its own
         rows only. Extra columns widen the stored schema.
         """
-        (
-            rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_partition_date", BATCH)
-            .parquet(self.changelog_path(entity))
-        )
+        path = f"{self.changelog_path(entity)}/{BATCH}={batch}"
+        rows.write.mode("overwrite").partitionBy("_partition_date").parquet(path)
 
     def appended_changelog(self, entity: str) -> DataFrame | None:
         path = self.changelog_path(entity)
@@ -144,20 +166,14 @@ class Lakehouse:
 
     # -- quarantine ------------------------------------------------------------------
 
-    def write_quarantine(self, rows: DataFrame, batch_id: int) -> None:
+    def write_quarantine(self, rows: DataFrame, batch: int | str) -> None:
         """Store rejected messages as JSON lines grouped by UTC day; nulls written explicitly."""
         (
-            rows.withColumns(
-                {
-                    "quarantine_date": F.to_date("quarantined_at"),
-                    BATCH: F.lit(batch_id).cast("bigint"),
-                }
-            )
+            rows.withColumn("quarantine_date", F.to_date("quarantined_at"))
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
             .option("ignoreNullFields", "false")
-            .partitionBy("quarantine_date", BATCH)
-            .json(self.quarantine_path)
+            .partitionBy("quarantine_date")
+            .json(f"{self.quarantine_path}/{BATCH}={batch}")
         )
 
     def quarantine(self) -> DataFrame:
@@ -172,32 +188,63 @@ class Lakehouse:
 
     # -- state (Silver) ----------------------------------------------------------------
 
-    def state_versions(self, entity: str) -> list[int]:
-        return list_partition_values(self.spark, self.state_path(entity), VERSION)
-
-    def write_state(self, entity: str, state: DataFrame, version: int) -> None:
-        """Write a complete state as a new version (replacing a failed attempt of it)."""
+    def _state_folders(self, entity: str) -> tuple[int, dict[int, str]]:
+        """The newest complete version (-1 if none) and the current folder of every part."""
+        base = self.state_path(entity)
+        complete = {}
+        for mark in matching_paths(self.spark, f"{base}/*=*/_SUCCESS"):
+            name = mark.split("/")[-2]
+            complete[name] = int(name.split("=")[1])
+        start = max((v for name, v in complete.items() if name.startswith(SNAPSHOT)), default=-1)
+        newest: dict[int, tuple[int, str]] = {}
+        for folder in matching_paths(self.spark, f"{base}/*=*/{PART}=*"):
+            version = complete.get(folder.split("/")[-2], -1)
+            part = int(folder.rsplit("=", 1)[1])
+            if version >= max(start, 0) and version > newest.get(part, (-1, ""))[0]:
+                newest[part] = (version, folder)
+        return max(complete.values(), default=-1), {part: folder for part, (_, folder) in newest.items()}
+
+    def has_state(self, entity: str) -> bool:
+        return self._state_folders(entity)[0] >= 0
+
+    def _part_of(self, entity: str) -> Column:
+        return F.pmod(F.hash(F.col(self.entities[entity].key).cast("string")), F.lit(STATE_PARTS))
+
+    def touched_parts(self, entity: str, changes: DataFrame) -> list[int]:
+        """The state parts that hold the keys of ``changes`` (at most STATE_PARTS numbers)."""
+        keyed = changes.where(F.col(self.entities[entity].key).isNotNull())
+        return [r[0] for r in keyed.select(self._part_of(entity)).distinct().collect()]
+
+    def write_state(self, entity: str, state: DataFrame, parts_only: bool = False) -> None:
+        """Write ``state`` as a new version.
+
+        It replaces the whole stored state, or with ``parts_only`` just the
+        parts it has rows in, which it must then hold completely. Versions
+        that this object wrote earlier and no reader needs are removed.
+        """
         schema = self.entities[entity].state_schema()
+        version = self._state_folders(entity)[0] + 1
+        path = f"{self.state_path(entity)}/{CHANGES if parts_only else SNAPSHOT}={version}"
         (
             state.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-            .withColumn(VERSION, F.lit(version).cast("bigint"))
+            .withColumn(PART, self._part_of(entity))
+            .hint("rebalance", PART)
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(VERSION)
-            .parquet(self.state_path(entity))
+            .partitionBy(PART)
+            .parquet(path)
         )
-
-    def state(
-        self, entity: str, include_deleted: bool = True, before_version: int | None = None
-    ) -> DataFrame | None:
-        """The newest state version (older than ``before_version`` when given); None if none."""
-        versions = self.state_versions(entity)
-        if before_version is not None:
-            versions = [v for v in versions if v < before_version]
-        if not versions:
-            return None
+        for folder in matching_paths(self.spark, f"{path}/{PART}=*"):
+            mine = self._written.setdefault((entity, int(folder.rsplit("=", 1)[1])), [])
+            mine.append(folder)
+            while len(mine) > KEPT_VERSIONS:
+                fs, p = _fs(self.spark, mine.pop(0))
+                fs.delete(p, True)
+
+    def state(self, entity: str, include_deleted: bool = True, parts: list[int] | None = None) -> DataFrame:
+        """The current state, or only some ``parts`` of it; no rows where none is stored."""
         schema = self.entities[entity].state_schema()
-        df = self.spark.read.schema(schema).parquet(f"{self.state_path(entity)}/{VERSION}={versions[-1]}")
+        folders = [f for p, f in self._state_folders(entity)[1].items() if parts is None or p in parts]
+        df = self.spark.read.schema(schema).parquet(*folders) if folders else empty_frame(self.spark, schema)
         return df if include_deleted else active(df)
 
 
@@ -213,7 +260,7 @@ def read_state_files(
     schema = entity.state_schema()
     lake = Lakehouse(spark, location)
     df = None
-    if lake.state_versions(entity.name):
+    if lake.has_state(entity.name):
         df = lake.state(entity.name)
     elif path_exists(spark, f"{location.rstrip('/')}/{entity.name}.parquet"):
         df = spark.read.schema(schema).parquet(f"{location.rstrip('/')}/{entity.name}.parquet")

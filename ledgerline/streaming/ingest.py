@@ -4,8 +4,9 @@ The stream reads raw messages from the earliest record and hands every
 micro-batch to the same ``ingest_batch`` a bounded replay uses, through
 ``foreachBatch``. Spark commits a micro-batch to the checkpoint only after
 the function returns, that is after the quarantine, changelog and state
-writes are durable; a batch that fails is run again under the same batch id
-on restart and replaces its own output.
+writes are durable; a batch that fails is run again under the same name on
+restart and replaces its own output. A batch's name holds the id of its
+checkpoint, so several streams, one after another, can feed the same lake.
 
 Lateness is unbounded, so no watermark is used: a late change is appended to
 the changelog and merged by position, where it wins only if it is newer.
@@ -23,24 +24,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.entities import ENTITIES, Entity
 from ledgerline.operators import validation as V
-from ledgerline.plans.pipeline import ingest_batch, now_clock
+from ledgerline.plans.pipeline import ingest_batch
 from ledgerline.sources.lakehouse import Lakehouse, _fs
 from ledgerline.sources.tables import MESSAGES_SCHEMA
 
+# Files per micro-batch, so that a long backlog is not read as one batch.
+FILES_PER_BATCH = 1000
+
 MESSAGE_COLUMNS = ["value", "topic", "partition", "offset", "broker_ts"]
 
 
 def file_message_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Raw messages from Parquet files landing under ``path``, earliest first.
 
     The record schema is declared. Delivers value, topic, partition, offset
     and broker time; nothing is decoded, filtered or deduplicated here.
     """
-    reader = spark.readStream.schema(MESSAGES_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(MESSAGES_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
     fs, p = _fs(spark, path)
     if fs.isFile(p):
         # A file source watches a folder; a single-file table is its folder
@@ -82,7 +84,7 @@ def start_ingestion(
     checkpoint: str,
     trigger: dict | None = None,
     entities: dict[str, Entity] = ENTITIES,
-    hook: Callable[[str, int], None] | None = None,
+    hook: Callable[[str, int | str], None] | None = None,
     only_entities: tuple[str, ...] | None = None,
     after_batch: Callable[[int], None] | None = None,
     clock: Column | None = None,
@@ -97,10 +99,9 @@ def start_ingestion(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(
-            lake, batch, batch_id, clock if clock is not None else now_clock(),
-            entities, hook, only_entities,
-        )
+        # Spark gives every new checkpoint an id and keeps it across restarts.
+        source = lake.spark.read.json(f"{checkpoint}/metadata").first()["id"]
+        ingest_batch(lake, batch, f"{source}-{batch_id}", clock, entities, hook, only_entities)
         if after_batch is not None:
             after_batch(batch_id)
 

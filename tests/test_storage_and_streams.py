@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,10 @@ from ledgerline.entities import ORDERS
 from ledgerline.operators import changelog as CL
 from ledgerline.operators.state import active
 from ledgerline.plans import jobs, streaming_jobs
-from ledgerline.sources.lakehouse import Lakehouse, read_state_files
+from ledgerline.plans.pipeline import ingest_batch
+from ledgerline.sources.lakehouse import Lakehouse, clock_literal, matching_paths, read_state_files
+from ledgerline.sources.tables import MESSAGES_SCHEMA
+from ledgerline.streaming.ingest import file_message_stream, start_ingestion
 
 
 def _root(spark):
@@ -27,7 +32,8 @@ def test_missing_tables_read_empty(spark):
     lake = Lakehouse(spark, _root(spark))
     assert lake.changelog("orders").count() == 0
     assert lake.changelog("orders").columns == CL.CHANGELOG_COLUMNS
-    assert lake.state("orders") is None
+    assert lake.state("orders").count() == 0
+    assert lake.state("orders").schema == ORDERS.state_schema()
     assert lake.quarantine().count() == 0
     assert read_state_files(spark, lake.root, ORDERS).count() == 0
 
@@ -91,3 +97,68 @@ def test_batch_ingest_outcomes_cover_input(spark, small_dir):
     total = spark.read.parquet(f"{small_dir}/change_messages.parquet").count()
     counts = {r["status"]: r["count"] for r in out.groupBy("status").count().collect()}
     assert sum(counts.values()) == total
+
+
+def _order_message(key: str, lsn: int, offset: int) -> tuple:
+    """A made-up order change for the tests."""
+    after = {"order_id": key, "customer_id": "c1", "product_id": "p1", "quantity": 1, "total_price": 9.5,
+             "status": "PENDING", "created_at": "2026-01-01T00:00:00Z", "updated_at": "2026-01-01T00:00:00Z"}
+    source = {"version": "1", "connector": "postgresql", "name": "shop", "ts_ms": 1, "db": "shop",
+              "schema": "public", "table": "orders", "txId": 1, "lsn": lsn}
+    body = {"before": None, "after": after, "source": source, "op": "c", "ts_ms": 1_767_225_600_000}
+    return "shop.public.orders", 0, offset, key, json.dumps(body), datetime(2026, 1, 1)
+
+
+def _messages(spark, *rows):
+    return spark.createDataFrame(list(rows), MESSAGES_SCHEMA)
+
+
+def _keys(df):
+    return sorted(r["order_id"] for r in df.select("order_id").collect())
+
+
+def test_retry_after_midnight_replaces_the_first_attempt(spark):
+    lake = Lakehouse(spark, _root(spark))
+    batch = _messages(spark, _order_message("A", 10, 0), ("shop.public.orders", 0, 1, None, "not json", None))
+    for clock in ("2026-03-01 23:59:59", "2026-03-02 00:00:01"):
+        counts = ingest_batch(lake, batch, 0, clock_literal(clock))
+    assert (counts["bronze_appended"], counts["quarantined_errors"]) == (1, 1)
+    stored = lake.changelog("orders").select(F.col("ingested_at").cast("string")).collect()
+    assert len(stored) == 1 and stored[0][0].startswith("2026-03-01")
+    assert lake.quarantine().count() == 1
+    assert _keys(lake.state("orders")) == ["A"]
+
+
+def test_second_stream_on_a_lake_adds_to_it(spark):
+    lake = Lakehouse(spark, _root(spark))
+    for n, keys in enumerate((["A", "B"], ["C"])):
+        folder = f"{lake.root}/in{n}"
+        _messages(spark, *[_order_message(k, 10 + i, i) for i, k in enumerate(keys)]).write.parquet(folder)
+        start_ingestion(lake, file_message_stream(spark, folder), f"{lake.root}/checkpoint{n}").awaitTermination()
+    assert lake.changelog("orders").count() == 3
+    assert _keys(lake.state("orders")) == ["A", "B", "C"]
+
+
+def test_a_batch_rewrites_only_the_parts_it_touches(spark):
+    lake = Lakehouse(spark, _root(spark))
+    keys = [f"k{i:02d}" for i in range(40)]
+    ingest_batch(lake, _messages(spark, *[_order_message(k, 10, i) for i, k in enumerate(keys)]), 0)
+    before = set(lake._state_folders("orders")[1].values())
+    for batch in range(1, 5):
+        ingest_batch(lake, _messages(spark, _order_message("k07", 10 + batch, 100 + batch)), batch)
+    after = set(lake._state_folders("orders")[1].values())
+    assert len(before - after) == len(after - before) == 1
+    assert _keys(lake.state("orders")) == keys
+    assert lake.state("orders").where("order_id = 'k07'").first()["_lsn"] == 14
+    # Superseded versions and working copies are gone.
+    assert len(matching_paths(spark, f"{lake.state_path('orders')}/*/_part=*")) == len(before) + 1
+    assert matching_paths(spark, f"{lake.root}/work/*") == []
+
+
+def test_snapshot_replaces_every_part(spark):
+    lake = Lakehouse(spark, _root(spark))
+    ingest_batch(lake, _messages(spark, *[_order_message(k, 10, i) for i, k in enumerate("ABCD")]), 0)
+    lake.write_state("orders", lake.state("orders").where("order_id = 'B'"))
+    assert _keys(lake.state("orders")) == ["B"]
+    lake.write_state("orders", lake.state("orders").where("false"))
+    assert lake.has_state("orders") and lake.state("orders").count() == 0
