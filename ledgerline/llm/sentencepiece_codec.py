@@ -25,10 +25,10 @@ from ledgerline.llm.common import corpus_table
 SPACE = "▁"  # how model files write a space
 MODEL_FILE = "piece_bpe_32k.model"
 # Segments of up to MAX_SEGMENT characters are searched together, so many at a
-# time, and remembered per Python process, so many at most.
+# time, and remembered for the length of a task, so many at most.
 MAX_SEGMENT = 48
 TOGETHER = 10_000
-MAX_REMEMBERED = 250_000
+MAX_REMEMBERED = 100_000
 
 
 @dataclass
@@ -245,17 +245,6 @@ class StreamingEncoder:
         return b"".join(map(self.vocabulary.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "surrogatepass")[1:]
 
 
-_encoders: dict[str, StreamingEncoder] = {}
-
-
-def _encoder(vocabulary: Vocabulary) -> StreamingEncoder:
-    """The encoder of this Python process, which later tasks use again."""
-    if vocabulary.digest not in _encoders:
-        _encoders.clear()
-        _encoders[vocabulary.digest] = StreamingEncoder(vocabulary)
-    return _encoders[vocabulary.digest]
-
-
 def encode(documents: DataFrame, vocabulary: Vocabulary, *keep: str) -> DataFrame:
     """The columns ``keep`` with ``ids``, ``n_ids`` and whether decoding gave the text back.
 
@@ -266,7 +255,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, *keep: str) -> DataFram
     names = list(keep)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
+        encoder = StreamingEncoder(shared.value)
         for batch in batches:
             # A few texts at a time, so that the ids of a large batch are never held together.
             for start in range(0, batch.num_rows, 256):
