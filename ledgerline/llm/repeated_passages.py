@@ -27,7 +27,7 @@ from ledgerline.llm.near_duplicates import mixed
 
 LENGTH = 200
 # Gram lengths of the first and second cut; longer grams make shorter runs.
-GRAMS = (32, 184)
+GRAMS = (50, 184)
 SHALLOW = 16
 
 ROW = ["doc", "version"]
