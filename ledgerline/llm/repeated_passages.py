@@ -233,8 +233,24 @@ def _repeated_suffixes(pieces: DataFrame) -> DataFrame:
     return places.select("at.*", F.lit(1).cast("long").alias("n"))
 
 
+def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest spans that cover the same bytes, in order; spans that touch become one."""
+    order = np.argsort(starts, kind="stable")
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    first = np.flatnonzero(np.r_[True, starts[1:] > ends[:-1]])
+    return starts[first], ends[np.r_[first[1:], len(starts)] - 1]
+
+
 def repeated_spans(documents: DataFrame) -> DataFrame:
-    """``(doc, version, spans)``: the byte spans to remove, in order, for each document that has any."""
+    """``(doc, version, spans)``: the byte spans to remove from each document that has any.
+
+    ``spans`` has the lists ``start`` and ``end``, in order and without overlaps.
+    """
+
+    @F.pandas_udf("start array<long>, end array<long>")
+    def fewest(starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([merged(*spans) for spans in zip(starts, ends)], columns=["start", "end"])
+
     pieces = _with_key(documents).select(*ROW, F.lit(0).cast("long").alias("piece"), F.encode("_text", "UTF-8").alias("bytes"))
     settled = []
     for number, gram in enumerate(GRAMS):
@@ -244,7 +260,9 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     settled.append(_repeated_suffixes(pieces).select(*ROW, "start", "n"))
     found = settled[0].union(settled[1]).union(settled[2])
     span = F.struct("start", (F.col("start") + F.col("n") + (LENGTH - 1)).alias("end"))
-    return saved(found.groupBy(*ROW).agg(F.array_sort(F.collect_set(span)).alias("spans")), "repeated-spans")
+    # Merging leaves a few spans of thousands, so little is stored and sent to the texts.
+    every = found.groupBy(*ROW).agg(F.collect_set(span).alias("every"))
+    return saved(every.select(*ROW, fewest("every.start", "every.end").alias("spans")), "repeated-spans")
 
 
 def _with_key(documents: DataFrame) -> DataFrame:
