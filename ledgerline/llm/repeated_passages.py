@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,12 +145,14 @@ def sorted_suffixes(data: bytes, starts: np.ndarray) -> Iterator[list[int]]:
         order = np.lexsort((key, groups))
         starts, key, groups = starts[order], key[order], groups[order]
         groups = np.cumsum(np.r_[0, (key[1:] != key[:-1]) | (groups[1:] != groups[:-1])])
-    for tied in np.split(starts, np.flatnonzero(np.diff(groups)) + 1):
-        if len(tied) == 1:
-            yield [int(tied[0])]
+    ties = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(starts)]
+    ordered = starts.tolist()
+    for low, high in pairwise(ties):
+        if high - low == 1:
+            yield ordered[low:high]
         else:
             trie = BlindTrie(data)
-            for start in tied.tolist():
+            for start in ordered[low:high]:
                 trie.insert(start)
             yield from trie.leaves()
 
@@ -200,30 +204,32 @@ def _bytes_of(open_runs: DataFrame, pieces: DataFrame) -> DataFrame:
 def _repeated_suffixes(pieces: DataFrame) -> DataFrame:
     """Sort the suffixes that are still open and return those with an equal one anywhere."""
 
-    def ordered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = batch["bytes"].tolist()
+            doc, version, piece = (batch.column(i).to_numpy() for i in range(3))
+            parts = batch.column(3).to_pylist()
             for low, high in text_chunks(parts):
                 size = np.array([len(b) for b in parts[low:high]])
                 first = np.cumsum(size) - size
                 count = np.maximum(size - LENGTH + 1, 0)
                 starts = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)
                 data = b"".join(parts[low:high])
-                rows = []
+                digests, ends, places = [], [0], []
                 for equal in sorted_suffixes(data, starts):
-                    digest = hashlib.blake2b(data[equal[0] : equal[0] + LENGTH], digest_size=16).digest()
-                    rows.append((digest, equal))
-                at = [np.searchsorted(first, equal, side="right") - 1 for _, equal in rows]
-                yield pd.DataFrame({
-                    "digest": [digest for digest, _ in rows],
-                    "n": [len(equal) for _, equal in rows],
-                    "doc": [batch["doc"].to_numpy()[low + a] for a in at],
-                    "version": [batch["version"].to_numpy()[low + a] for a in at],
-                    "start": [batch["piece"].to_numpy()[low + a] + equal - first[a] for a, (_, equal) in zip(at, rows)],
-                })
+                    digests.append(hashlib.blake2b(data[equal[0] : equal[0] + LENGTH], digest_size=16).digest())
+                    places += equal
+                    ends.append(len(places))
+                place = np.array(places, np.int64)
+                part = np.searchsorted(first, place, side="right") - 1
+                own = low + part
+                columns = [doc[own], version[own], piece[own] + place - first[part]]
+                lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(c)) for c in columns]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(digests, pa.binary()), pa.array(np.diff(ends)), *lists], ["digest", "n", *ROW, "start"]
+                )
 
     groups = saved(
-        pieces.select(*ROW, "piece", "bytes").mapInPandas(
+        pieces.select(*ROW, "piece", "bytes").mapInArrow(
             ordered, "digest binary, n long, doc array<long>, version array<long>, start array<long>"
         ),
         "sorted-suffixes",

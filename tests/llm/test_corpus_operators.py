@@ -11,6 +11,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -179,6 +180,11 @@ def test_language_on_held_out_texts(spark, tmp_path):
     assert found[902]["lang_pred"] == "aa" and sorted(found[902]["languages"]) == ["aa", "bb"]
 
 
+def test_merged_spans_cover_the_same_bytes():
+    starts, ends = repeated_passages.merged(np.array([9, 0, 2, 5, 20]), np.array([12, 4, 3, 9, 21]))
+    assert (starts.tolist(), ends.tolist()) == ([0, 5, 20], [4, 12, 21])
+
+
 def test_repeated_passages_equal_brute_force(spark, tmp_path):
     rng = random.Random(8)
     noise = lambda n: "".join(rng.choice("abcde fgh") for _ in range(n))
