@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.entities import ENTITIES
+from ledgerline.functions import json as J
 from ledgerline.operators import validation as V
 
 QUARANTINE_COLUMNS = [
@@ -106,3 +107,36 @@ def revalidate(quarantine: DataFrame, clock: Column) -> DataFrame:
         F.col("error_type").alias("new_error_type"),
         (~F.col("error_type").eqNullSafe(F.col("old_error_type"))).alias("changed"),
     )
+
+
+def payload_shapes(quarantine: DataFrame) -> DataFrame:
+    """Stored rejects by the member names of their change event, per topic and producer.
+
+    A producer that changed its format shows up as a new shape. ``members``
+    holds the event's member names and, one level down, ``member.inner``; it is
+    null where the payload is no strict JSON document or its event no object.
+    """
+    _, document = J.strict_parse(F.col("raw_payload"))
+    rows = quarantine.select("topic", "error_type", "quarantined_at", document.alias("_doc"))
+    rows = rows.withColumn("_payload", J.member(F.col("_doc"), "payload"))
+    rows = rows.withColumn("_body", F.when(F.col("_payload").isNotNull(), F.col("_payload")).otherwise(F.col("_doc")))
+    body = J.as_object(F.col("_body"))
+    none = F.array().cast("array<string>")
+
+    def inner_names(entry: Column) -> Column:
+        names = F.coalesce(J.object_keys(entry["value"]), none)
+        return F.transform(names, lambda name: F.concat(entry["key"], F.lit("."), name))
+
+    inner = F.flatten(F.transform(F.map_entries(body), inner_names))
+    members = F.array_sort(F.array_distinct(F.concat(F.map_keys(body), inner)))
+    producer = J.as_string(J.member(J.member(F.col("_body"), "source"), "name"))
+    return (
+        rows.select("topic", producer.alias("producer"), members.alias("members"), "error_type", "quarantined_at")
+        .groupBy("topic", "producer", "members")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("records"),
+            F.array_sort(F.collect_set("error_type")).alias("error_types"),
+            F.min("quarantined_at").alias("first_at"),
+            F.max("quarantined_at").alias("last_at"),
+        )
+    )

@@ -19,6 +19,9 @@ HIGH_ALLOCATION_NET = 100
 CRITICAL_REORDER = "CRITICAL_REORDER"
 WARNING_HIGH_ALLOCATION = "WARNING_HIGH_ALLOCATION"
 
+# Orders in these states are still to ship.
+OPEN_STATUSES = ("PENDING", "PROCESSING", "CONFIRMED")
+
 # Names of change operations, by op code.
 OPERATION_NAMES = {"c": "INSERT", "u": "UPDATE", "d": "DELETE", "r": "SNAPSHOT_READ"}
 
@@ -131,3 +134,27 @@ def executive_summary(
         .unionByName(report_rows_as_json(revenue_summary(active_orders), "revenue_summary"))
         .unionByName(report_rows_as_json(change_audit(orders_changelog), "cdc_audit"))
     )
+
+
+def open_order_coverage(active_orders: DataFrame, active_inventory: DataFrame) -> DataFrame:
+    """Units on open orders against available stock, per ordered product.
+
+    ``available_stock`` is null for a product without a stock row. Reserved
+    stock is not deducted, since it may be held for these same orders. Orders
+    are summed per product before they meet the stock, so a product with
+    most of all orders sends one row per task.
+    """
+    zero = F.lit(0).cast("bigint")
+    demand = (
+        active_orders.where(F.col("status").isin(*OPEN_STATUSES) & F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("open_orders"),
+            F.sum(F.coalesce(F.col("quantity"), zero)).cast("bigint").alias("open_units"),
+        )
+    )
+    stock = active_inventory.select(F.col("sku").alias("product_id"), F.col("available_stock").cast("bigint"))
+    short = F.greatest(F.col("open_units") - F.coalesce(F.col("available_stock"), zero), zero)
+    return demand.join(stock, "product_id", "left").select(
+        "product_id", "open_orders", "open_units", "available_stock", short.alias("short_units")
+    )

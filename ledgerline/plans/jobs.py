@@ -388,6 +388,12 @@ def revenue_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.revenue_summary(S.active(merged_state(spark, tables_dir, ORDERS)))
 
 
+def open_order_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where stock cannot cover the units that open orders still need, per product."""
+    orders, stock = (S.active(merged_state(spark, tables_dir, entity)) for entity in (ORDERS, INVENTORY))
+    return R.open_order_coverage(orders, stock)
+
+
 def change_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The orders changelog by operation."""
     return R.change_audit(changelog(spark, tables_dir, ORDERS))
@@ -460,6 +466,12 @@ def quarantine_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.quarantine_by_day(TB.read_table(spark, tables_dir, "quarantine_log"))
 
 
+def quarantine_payload_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rejects by topic, producer and the member names they carry."""
+    configure_session(spark)
+    return Q.payload_shapes(TB.read_table(spark, tables_dir, "quarantine_log"))
+
+
 def quarantine_revalidate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rejects run through the current checks again."""
     configure_session(spark)

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerline.operators import monitoring as MON
+from ledgerline.operators import quarantine as Q
 from ledgerline.operators import reports as R
 from ledgerline.operators.ranking import exact_percentiles
 
@@ -100,3 +101,34 @@ def test_busiest_keys_top_ten(spark):
     rows = [("orders", f"k{i}") for i in range(15) for _ in range(i + 1)]
     got = MON.busiest_keys(spark.createDataFrame(rows, "entity string, key string")).collect()
     assert [r["key"] for r in sorted(got, key=lambda r: r["rank"])] == [f"k{i}" for i in range(14, 4, -1)]
+
+
+def test_payload_shapes(spark):
+    # Malformed payloads, made up for the test.
+    payloads = [
+        '{"payload": {"op": "c", "source": {"name": "shop", "lsn": 1}}, "schema": {}}',
+        '{"source": {"lsn": 2, "name": "shop"}, "\\u006fp": null}',
+        '{"source": {"name": 7}, "source.name": 1}',
+        "{}", '{"payload": null}', "[1]", "{broken", None,
+    ]
+    rows = [("t", p, "E2" if i % 2 else "E1", T0 + dt.timedelta(hours=i)) for i, p in enumerate(payloads)]
+    frame = spark.createDataFrame(rows, "topic string, raw_payload string, error_type string, quarantined_at timestamp")
+    found = {(r["producer"], None if r["members"] is None else tuple(r["members"])): r for r in Q.payload_shapes(frame).collect()}
+    assert {k: r["records"] for k, r in found.items()} == {
+        ("shop", ("op", "source", "source.lsn", "source.name")): 2,
+        (None, ("source", "source.name")): 1,
+        (None, ()): 1,
+        (None, None): 4,
+    }
+    first = found["shop", ("op", "source", "source.lsn", "source.name")]
+    assert first["error_types"] == ["E1", "E2"] and first["last_at"] - first["first_at"] == dt.timedelta(hours=1)
+
+
+def test_open_order_coverage(spark):
+    orders = [("a", "PENDING", 5), ("a", "CONFIRMED", None), ("a", "SHIPPED", 90), ("b", "PROCESSING", 4), ("A", "PENDING", 1), (None, "PENDING", 3)]
+    stock = [("a", 3), ("b", 10), ("c", 1)]
+    rows = R.open_order_coverage(
+        spark.createDataFrame(orders, "product_id string, status string, quantity bigint"),
+        spark.createDataFrame(stock, "sku string, available_stock bigint"),
+    ).collect()
+    assert sorted(map(tuple, rows)) == [("A", 1, 1, None, 1), ("a", 2, 5, 3, 2), ("b", 1, 4, 10, 0)]
