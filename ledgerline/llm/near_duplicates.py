@@ -10,8 +10,10 @@ change anything, so a shingle's arrivals stop there.
 Texts that agree on a whole band of registers are candidates. What is linked
 becomes one class, and a band's group then holds one text per class, another one
 at each turn. Groups of up to SMALL_GROUP classes are compared completely, larger
-ones with one leader per turn, so the comparisons grow with the number of texts
-and never with the square of a group. Turns go on until several on end link nothing new.
+ones with one leader per turn, until several turns on end link nothing new. By then
+most copies have met. All candidates that are still in different classes follow:
+parity sketches of their shingle sets rule out the pairs that cannot be similar,
+and every other pair is compared. So no candidate is left out, however large its group.
 """
 
 from __future__ import annotations
@@ -34,6 +36,12 @@ REGISTERS = BANDS * ROWS
 SMALL_GROUP = 16
 # Other texts of each class are tried until so many turns on end have linked nothing.
 IDLE_TURNS = 2
+# 64-bit words of a sketch. More of them rule out more pairs and never a similar one.
+SKETCH_WORDS = 16
+# Texts of one group that a task sets against as many others at a time.
+BLOCK_TEXTS = 256
+
+SHINGLE_SETS = "node long, weight long, shingles binary, size int, sketch array<long>"
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0x100000001B3)
@@ -117,15 +125,31 @@ def _described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The sorted distinct shingles of every text, 32 bits each."""
+    """The sorted distinct shingles of every text, 32 bits each, with their number and sketch."""
     for batch in batches:
         texts = batch["text"].tolist()
         for start, end in text_chunks(texts):
             owner, hashes = shingles(texts[start:end])
             cuts = np.searchsorted(owner, np.arange(end - start + 1))
             short = (hashes >> np.uint64(32)).astype(np.uint32)
-            sets = [np.unique(short[a:b]).tobytes() for a, b in zip(cuts, cuts[1:])]
-            yield pd.DataFrame({"node": batch["node"].iloc[start:end], "weight": batch["weight"].iloc[start:end], "shingles": sets})
+            sets = [np.unique(short[a:b]) for a, b in zip(cuts, cuts[1:])]
+            yield pd.DataFrame({
+                "node": batch["node"].iloc[start:end],
+                "weight": batch["weight"].iloc[start:end],
+                "shingles": [s.tobytes() for s in sets],
+                "size": [len(s) for s in sets],
+                "sketch": [sketch(s) for s in sets],
+            })
+
+
+def sketch(shingle_set: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each bit.
+
+    A shingle that only one of two sets holds changes one bit, so the sketches
+    differ in at most as many bits as the sets differ in shingles.
+    """
+    bits = SKETCH_WORDS * 64
+    return np.packbits((np.bincount(shingle_set % np.uint32(bits), minlength=bits) & 1).astype(np.uint8)).view(np.int64)
 
 
 @F.pandas_udf(T.BooleanType())
@@ -194,15 +218,13 @@ def _links(described: DataFrame, texts: DataFrame) -> DataFrame:
     # Texts that meet many others are the most likely centres of a group of copies.
     centre = groups.groupBy("node").agg(F.sum("size").alias("weight"))
     sets = texts.join(centre, "node").groupBy("node").agg(F.any_value("text").alias("text"), F.max("weight").alias("weight"))
-    sets = saved(sets.mapInPandas(_shingle_sets, "node long, weight long, shingles binary"), "shingle-sets")
+    sets = saved(sets.mapInPandas(_shingle_sets, SHINGLE_SETS), "shingle-sets")
     groups = saved(groups.select("band", "node").join(sets.select("node", "weight"), "node"), "weighted-groups")
     links = tried = spark.createDataFrame([], "node long, root long")
     turn = idle = 0
     while idle < IDLE_TURNS:
         pairs = saved(_pairs(groups, links, turn).join(tried, ["node", "root"], "left_anti"), "compared-texts")
-        one = sets.select("node", F.col("shingles").alias("own"))
-        other = sets.select(F.col("node").alias("root"), F.col("shingles").alias("led"))
-        found = saved(pairs.join(one, "node").join(other, "root").where(similar("own", "led")).select("node", "root"), "similar-texts")
+        found = _similar_pairs(pairs, sets)
         tried = tried.union(pairs)
         turn += 1
         if found.isEmpty():
@@ -210,7 +232,74 @@ def _links(described: DataFrame, texts: DataFrame) -> DataFrame:
         else:
             idle = 0
             links = connected(links.union(found))
-    return links
+    # One pair for each text and foreign class, the most alike, mostly settles the others.
+    rest = saved(_possible_pairs(groups, sets, links).join(tried, ["node", "root"], "left_anti"), "possible-pairs")
+    either = rest.select("node", "root", "apart", F.explode(F.array(
+        F.struct(F.col("node").alias("text"), F.col("root_class").alias("class")),
+        F.struct(F.col("root").alias("text"), F.col("node_class").alias("class")),
+    )).alias("side"))
+    best = either.groupBy("side").agg(F.min(F.struct("apart", "node", "root")).alias("pair"))
+    best = saved(best.select("pair.node", "pair.root").distinct(), "closest-pairs")
+    links = _extended(links, _similar_pairs(best, sets))
+    rest = _in_different_classes(rest.select("node", "root").join(best, ["node", "root"], "left_anti"), links)
+    return _extended(links, _similar_pairs(rest, sets))
+
+
+def _extended(links: DataFrame, found: DataFrame) -> DataFrame:
+    return links if found.isEmpty() else connected(links.union(found))
+
+
+def _similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``(node, root)`` whose shingle sets are similar."""
+    one = sets.select("node", F.col("shingles").alias("own"))
+    other = sets.select(F.col("node").alias("root"), F.col("shingles").alias("led"))
+    return saved(pairs.join(one, "node").join(other, "root").where(similar("own", "led")).select("node", "root"), "similar-texts")
+
+
+def _in_different_classes(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    one = links.select("node", F.col("root").alias("_one"))
+    other = links.select(F.col("node").alias("root"), F.col("root").alias("_other"))
+    placed = pairs.join(one, "node", "left").join(other, "root", "left")
+    return placed.where(F.coalesce("_one", "node") != F.coalesce("_other", "root")).select("node", "root")
+
+
+def _possible_pairs(groups: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+    """``(node, root, node_class, root_class, apart)``: candidates of different classes that may be similar.
+
+    In each band, the texts outside its largest class are set against all texts.
+    A group is cut into blocks, and every pair of blocks is a task's work of its own.
+    Sets of a and b shingles with similarity s differ in (a + b)(1 - s) / (1 + s)
+    shingles; sketches that differ in more bits rule a pair out.
+    """
+    placed = groups.join(links, "node", "left").select("band", "node", F.coalesce("root", "node").alias("class"))
+    in_class = placed.groupBy("band", "class").agg(F.count("*").alias("n"))
+    mixed_bands = in_class.groupBy("band").agg(
+        F.count("*").alias("classes"), F.sum("n").alias("texts"), F.max(F.struct("n", "class"))["class"].alias("main")
+    )
+    blocks = F.ceil(F.col("texts") / BLOCK_TEXTS).cast("int")
+    mixed_bands = mixed_bands.where("classes > 1").select("band", "main", blocks.alias("blocks"))
+    placed = placed.join(mixed_bands, "band").join(sets.select("node", "size", "sketch"), "node")
+    placed = saved(placed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")), "open-texts")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    a = placed.where("class <> main").select("band", F.col("block").alias("row"), every.alias("column"), F.struct("node", "class", "size", "sketch").alias("a"))
+    b = placed.select("band", every.alias("row"), F.col("block").alias("column"), "main", F.struct("node", "class", "size", "sketch").alias("b"))
+    apart = sum((F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    # The small addition keeps rounding from ruling out a pair at the very limit.
+    most = (F.col("a.size") + F.col("b.size")) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
+    once = (F.col("b.class") == F.col("main")) | (F.col("a.node") < F.col("b.node"))
+    joined = a.withColumnsRenamed({"band": "_band", "row": "_row", "column": "_column"}).join(
+        b,
+        (F.col("_band") == F.col("band")) & (F.col("_row") == F.col("row")) & (F.col("_column") == F.col("column"))
+        & (F.col("a.class") != F.col("b.class")) & once & (apart <= most),
+    )
+    low, high = F.least("a.node", "b.node"), F.greatest("a.node", "b.node")
+    swapped = F.col("a.node") < F.col("b.node")
+    return joined.select(
+        high.alias("node"), low.alias("root"),
+        F.when(swapped, F.col("b.class")).otherwise(F.col("a.class")).alias("node_class"),
+        F.when(swapped, F.col("a.class")).otherwise(F.col("b.class")).alias("root_class"),
+        apart.alias("apart"),
+    ).distinct()
 
 
 def _pairs(groups: DataFrame, links: DataFrame, turn: int) -> DataFrame:

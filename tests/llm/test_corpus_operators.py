@@ -155,6 +155,17 @@ def test_near_duplicate_classes(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 3, 4]
 
 
+def test_similar_texts_that_meet_only_in_a_large_group_are_linked(spark):
+    rng = random.Random(15)
+    common, rows = words(rng, 150), []
+    for pair in range(30):
+        own = words(rng, 45)
+        rows += [(2 * pair + i, f"{common} {own} {words(rng, 5)}") for i in range(2)]
+    texts = spark.createDataFrame(rows, "node long, text string")
+    links = near_duplicates._links(texts.select(F.col("node").alias("doc_id"), "node", F.array(F.lit(1)).cast("array<long>").alias("bands")), texts)
+    assert sorted(map(tuple, links.collect())) == [(2 * pair + 1, 2 * pair) for pair in range(30)]
+
+
 def test_toxicity_on_held_out_texts(spark, tmp_path):
     rng = random.Random(6)
     bad = ["nastyword", "vileword", "meanword"]
