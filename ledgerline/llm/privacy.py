@@ -26,7 +26,7 @@ TERM = "term"
 # A term discloses an identifier if it leaves at most so many bits of uncertainty about it ...
 MAX_BITS_LEFT = 1.0
 # ... and was seen near it in at least so many independent contexts.
-MIN_CONTEXTS = 3.0
+MIN_CONTEXTS = 3
 NEAR_WORDS = 5
 NEAR_CHARS = 200
 
@@ -113,9 +113,8 @@ def _contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def revealing_terms(documents: DataFrame) -> DataFrame:
     """``(term)``: the words of the corpus that disclose an identifier.
 
-    All documents are counted. Of n sightings near an identifier, n1, n2, ... in
-    each context, sum(n)^2 / sum(n^2) counts as the number of independent
-    contexts, so a passage that was copied a thousand times counts about once.
+    All documents are counted. Each distinct context counts once, however often
+    its passage was copied, so copies neither make evidence nor take any away.
     """
     pairs = (
         documents.select("text")
@@ -123,7 +122,7 @@ def revealing_terms(documents: DataFrame) -> DataFrame:
         .groupBy("entity", "term", "context")
         .agg(F.count("*").alias("n"))
         .groupBy("entity", "term")
-        .agg(F.sum("n").alias("near"), (F.pow(F.sum("n"), 2) / F.sum(F.pow("n", 2))).alias("contexts"))
+        .agg(F.sum("n").alias("near"), F.count("*").alias("contexts"))
         .where(F.col("contexts") >= MIN_CONTEXTS)
     )
     pairs = saved(pairs, "identifier-terms")

@@ -231,3 +231,12 @@ def test_revealing_terms(spark):
     assert [r["term"] for r in privacy.revealing_terms(frame).collect()] == ["bluefalcon"]
     texts = {r["doc_id"]: r["text"] for r in privacy.without_personal_data(frame).collect()}
     assert "bluefalcon" not in texts[3] and "[email]" in texts[3] and texts[50] == dict(rows)[50] and texts[99] is None
+
+
+def test_copies_of_a_passage_hide_no_revealing_term(spark):
+    """The names and addresses are made up for the test."""
+    rng = random.Random(16)
+    other = lambda n: " ".join("".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(n))
+    rows = [(i, f"{other(9)} bluefalcon x@mail.example {other(9)}") for i in range(9)]
+    rows += [(100 + i, rows[0][1]) for i in range(300)]
+    assert "bluefalcon" in {r["term"] for r in privacy.revealing_terms(spark.createDataFrame(rows, DOCUMENTS)).collect()}
