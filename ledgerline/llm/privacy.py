@@ -2,8 +2,8 @@
 
 Mail addresses, IP addresses, card and phone numbers are found by pattern. A
 nickname or a project name can give away the same person without matching any
-pattern. Corpus co-occurrence shows which terms do: if a term nearly always
-stands near one identifier, in several independent contexts, seeing the term
+pattern. Corpus co-occurrence shows which terms do: if most documents with a term
+also hold one identifier, in several independent contexts, seeing the term
 leaves hardly any uncertainty about the identifier. Such terms are treated as
 personal data too.
 """
@@ -25,7 +25,7 @@ TERM = "term"
 
 # A term discloses an identifier if it leaves at most so many bits of uncertainty about it ...
 MAX_BITS_LEFT = 1.0
-# ... and was seen near it in at least so many independent contexts.
+# ... and shares documents with it in at least so many independent contexts.
 MIN_CONTEXTS = 3
 NEAR_WORDS = 5
 NEAR_CHARS = 200
@@ -36,7 +36,7 @@ DIGIT = re.compile(r"[0-9]")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-WORD = re.compile(r"[^\W\d_]{4,40}")
+WORD = re.compile(r"[^\W\d_]+")
 
 Span = tuple[str, int, int]
 
@@ -93,44 +93,66 @@ def _near(text: str, start: int, end: int) -> list[str]:
     return before + WORD.findall(text[end : end + NEAR_CHARS].lower())[:NEAR_WORDS]
 
 
-def _contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each term near an identifier, with a hash of the company it keeps there.
+def _sightings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each identifier with the words of its document and the company it keeps there.
 
-    The hash is the least hash of the other terms, so slightly changed copies of
-    one passage mostly count as the same context.
+    The company is the two least hashes of the words near it, of those with four
+    letters or more if there are any, so slightly changed copies of one passage
+    mostly count as the same context. ``inside`` lists the words that stand only
+    within identifiers, which is no context. ``documents`` is 1 at an identifier's first
+    place in a document and 0 at others.
     """
     for batch in batches:
         rows = []
         for text in batch["text"]:
-            for kind, start, end in identifiers(text or ""):
-                terms = {t: zlib.crc32(t.encode()) for t in _near(text, start, end)}
-                for term in terms:
-                    company = min((h for t, h in terms.items() if t != term), default=0)
-                    rows.append((f"{kind}:{text[start:end].lower()}", term, company))
-        yield pd.DataFrame(rows, columns=["entity", "term", "context"])
+            found = identifiers(text or "")
+            terms, inside, seen = [], [], set()
+            if found:
+                rest = text
+                for _, start, end in found:
+                    rest = rest[:start] + " " * (end - start) + rest[end:]
+                terms = list(set(WORD.findall(text.lower())))
+                inside = list(set(terms) - set(WORD.findall(rest.lower())))
+            for kind, start, end in found:
+                entity = f"{kind}:{text[start:end].lower()}"
+                near = set(_near(text, start, end))
+                near = {w for w in near if len(w) >= 4} or near
+                company = [*sorted(zlib.crc32(w.encode("utf-8", "replace")) for w in near)[:2], 0, 0]
+                rows.append((entity, company[0], company[1], int(entity not in seen), terms, inside))
+                seen.add(entity)
+        yield pd.DataFrame(rows, columns=["entity", "first", "second", "documents", "terms", "inside"])
 
 
 def revealing_terms(documents: DataFrame) -> DataFrame:
     """``(term)``: the words of the corpus that disclose an identifier.
 
-    All documents are counted. Each distinct context counts once, however often
-    its passage was copied, so copies neither make evidence nor take any away.
+    A term's documents that hold the identifier are set against all its documents.
+    Each distinct context counts once, however often its passage was copied, so
+    copies neither make contexts nor take any away.
     """
+    sightings = documents.select("text").mapInPandas(
+        _sightings, "entity string, first long, second long, documents long, terms array<string>, inside array<string>"
+    )
+    sightings = saved(sightings, "identifier-sightings")
+    # An identifier with fewer contexts than a term needs can have no such term.
+    often = sightings.select("entity", "first", "second").distinct().groupBy("entity").count()
+    often = often.where(F.col("count") >= MIN_CONTEXTS).select("entity")
+    context = F.when(F.array_contains("inside", F.col("term")), F.lit(None)).when(F.crc32(F.encode("term", "UTF-8")) == F.col("first"), F.col("second")).otherwise(F.col("first"))
     pairs = (
-        documents.select("text")
-        .mapInPandas(_contexts, "entity string, term string, context long")
-        .groupBy("entity", "term", "context")
-        .agg(F.count("*").alias("n"))
+        sightings.join(often, "entity", "left_semi")
+        .select("entity", "first", "second", "documents", "inside", F.explode("terms").alias("term"))
+        .groupBy("entity", "term", context.alias("context"))
+        .agg(F.sum("documents").alias("n"))
         .groupBy("entity", "term")
-        .agg(F.sum("n").alias("near"), F.count("*").alias("contexts"))
+        .agg(F.sum("n").alias("both"), F.count("context").alias("contexts"))
         .where(F.col("contexts") >= MIN_CONTEXTS)
     )
     pairs = saved(pairs, "identifier-terms")
     if pairs.isEmpty():
         return pairs.select("term")
-    words = documents.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("term"))
+    words = documents.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
     total = words.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("all"))
-    left = -F.log2(F.least(F.col("near") / F.col("all"), F.lit(1.0)))
+    left = -F.log2(F.least(F.col("both") / F.col("all"), F.lit(1.0)))
     return saved(pairs.join(total, "term").where(left <= MAX_BITS_LEFT).select("term").distinct(), "revealing-terms")
 
 

@@ -240,3 +240,11 @@ def test_copies_of_a_passage_hide_no_revealing_term(spark):
     rows = [(i, f"{other(9)} bluefalcon x@mail.example {other(9)}") for i in range(9)]
     rows += [(100 + i, rows[0][1]) for i in range(300)]
     assert "bluefalcon" in {r["term"] for r in privacy.revealing_terms(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+
+
+def test_terms_far_from_the_identifier_and_short_terms_are_revealing(spark):
+    """The names and addresses are made up for the test."""
+    rng = random.Random(17)
+    other = lambda n: " ".join("".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(n))
+    rows = [(i, f"{other(9)} x@mail.example {other(30)} bluefalcon {other(9)} bluefalcon {other(9)} kim") for i in range(6)]
+    assert {r["term"] for r in privacy.revealing_terms(spark.createDataFrame(rows, DOCUMENTS)).collect()} >= {"bluefalcon", "kim"}
