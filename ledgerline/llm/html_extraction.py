@@ -3,7 +3,7 @@
 Pages of one host come from one template. Each page is reduced to the tree of
 its layout elements; the trees of same-host pages are aligned by simple tree
 matching with the tree of one of them. Nodes whose text is the same on nearly
-all aligned pages are template, nodes whose text varies are content slots.
+all aligned pages are template on those pages; any other text is content.
 Elements that name themselves as menus, footers, adverts and the like are
 never content, even where their text varies.
 """
@@ -168,11 +168,20 @@ def _slot_texts(node: Node) -> dict[tuple[int, ...], str]:
     return texts
 
 
+def text_hash(text: str) -> int:
+    return zlib.crc32(text.encode("utf-8", "replace"))
+
+
+def filled_place(place: tuple[int, ...] | None, text: int) -> str:
+    """A place in the host's tree with the hash of the text that fills it."""
+    return f"{place}={text}"
+
+
 def main_text(page: str | None, reference: str | None, template: set[str]) -> str:
     """Blocks of the content slots in page order, one per line.
 
-    ``reference`` is the host's tree and ``template`` the places in it whose
-    text is constant. If nothing but template is left, as on a host that
+    ``reference`` is the host's tree and ``template`` names the constant texts in
+    it (see :func:`filled_place`). A page's own text in such a place stays. If nothing but template is left, as on a host that
     serves one page under many addresses, the constant slots are kept.
     """
     root = parse(page)
@@ -182,7 +191,8 @@ def main_text(page: str | None, reference: str | None, template: set[str]) -> st
         placed = [(path, node) for path, node in placed if any(path[: len(top)] == top for top in inside)] or placed
     if reference and template:
         place = dict(tree_match(root.shape(), read(reference))[1])
-        varying = [(path, node) for path, node in placed if str(place.get(path)) not in template]
+        texts = _slot_texts(root)
+        varying = [(path, node) for path, node in placed if filled_place(place.get(path), text_hash(texts[path])) not in template]
         placed = varying or placed
     return "\n".join(block for _, block in sorted(b for _, node in placed for b in node.blocks))
 
@@ -200,7 +210,7 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
             rows = []
             for host, page in zip(batch["host"], batch["html"]):
                 root = parse(page)
-                texts = {str(k): zlib.crc32(v.encode("utf-8", "replace")) for k, v in _slot_texts(root).items()}
+                texts = {str(k): text_hash(v) for k, v in _slot_texts(root).items()}
                 rows.append((host, written(root.shape()), list(texts), list(texts.values())))
             yield pd.DataFrame(rows, columns=["host", "shape", "places", "texts"])
 
@@ -233,13 +243,13 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
         .groupBy("host", "slot", "text")
         .agg(F.sum("n").alias("n"))
         .groupBy("host", "slot")
-        .agg(F.max("n").alias("most"))
+        .agg(F.max("n").alias("most"), F.max_by("text", "n").alias("text"))
     )
     constant = (
         filled.join(reference, "host")
         .where((F.col("pages") >= TEMPLATE_PAGES) & (F.col("most") >= TEMPLATE_SHARE * F.col("pages")))
         .groupBy("host")
-        .agg(F.collect_set("slot").alias("template"))
+        .agg(F.collect_set(F.concat_ws("=", "slot", F.col("text").cast("string"))).alias("template"))
     )
     return saved(constant.join(reference.select("host", "reference"), "host"), "page-wrappers")
 

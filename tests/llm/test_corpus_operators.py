@@ -248,3 +248,11 @@ def test_terms_far_from_the_identifier_and_short_terms_are_revealing(spark):
     other = lambda n: " ".join("".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(n))
     rows = [(i, f"{other(9)} x@mail.example {other(30)} bluefalcon {other(9)} bluefalcon {other(9)} kim") for i in range(6)]
     assert {r["term"] for r in privacy.revealing_terms(spark.createDataFrame(rows, DOCUMENTS)).collect()} >= {"bluefalcon", "kim"}
+
+
+def test_articles_stay_on_a_host_of_mostly_equal_pages(spark, tmp_path):
+    page = "<body><div><p>{}</p></div><section><p>Page {}</p></section></body>"
+    rows = [(i, f"http://a.example/{i}", page.format("Not found" if i < 19 else "A real article", i)) for i in range(20)]
+    folder = table(spark, tmp_path, "pages", rows, "page_id long, url string, html string")
+    texts = {r["page_id"]: r["text"] for r in html_extraction.page_texts(spark, folder).collect()}
+    assert texts[19] == "A real article\nPage 19" and texts[3] == "Page 3"
