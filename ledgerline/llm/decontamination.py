@@ -18,7 +18,8 @@ from ledgerline.llm.common import corpus_table, lower_ascii, saved
 WINDOW_WORDS = 10
 # A window also counts as a near match if so many of its words stand in their places.
 NEAR_WORDS = 8
-RAREST = 2
+# A near match lacks at most WINDOW_WORDS - NEAR_WORDS words, so two of these always agree.
+RAREST = WINDOW_WORDS - NEAR_WORDS + 2
 
 # Words are runs of digits, ASCII letters and non-ASCII characters.
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -76,14 +77,14 @@ def find_passages(items: DataFrame, terms: DataFrame, postings: DataFrame) -> Da
     )
     probes = ranked.select("item", "window", F.explode(F.array_distinct(F.flatten(rarest))).alias("probe"))
     probes = saved(probes.select("item", "window", "probe.offset", "probe.term"), "index-probes")
-    # Where a window occurs, its two rarest words give the same shift (its one word, if it has no more).
+    # Where a window nearly occurs, two of its rarest words give the same shift (its one word, if it has no more).
     shift = (F.col("position") - F.col("offset")).alias("shift")
     aligned = (
         postings.join(probes, "term")
         .select(*PLACE, "item", "window", shift, "offset")
         .groupBy(*PLACE, "item", "window", "shift")
         .agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
-        .where((F.col("low") < F.col("high")) | (F.col("window") < RAREST))
+        .where((F.col("low") < F.col("high")) | (F.col("window") < 2))
     )
     aligned = saved(aligned.drop("low", "high"), "index-alignments")
     wanted = aligned.join(places.select("item", "offset", "term"), "item")

@@ -256,3 +256,28 @@ def test_articles_stay_on_a_host_of_mostly_equal_pages(spark, tmp_path):
     folder = table(spark, tmp_path, "pages", rows, "page_id long, url string, html string")
     texts = {r["page_id"]: r["text"] for r in html_extraction.page_texts(spark, folder).collect()}
     assert texts[19] == "A real article\nPage 19" and texts[3] == "Page 3"
+
+
+def test_near_matches_equal_brute_force(spark, tmp_path):
+    rng = random.Random(18)
+    items = [(i, words(rng, rng.choice([2, 9, 10, 25]), 300).split()) for i in range(12)]
+    rows = []
+    for i in range(60):
+        copy = list(items[i % 12][1])
+        for at in rng.sample(range(len(copy)), rng.choice([1, 2])):
+            copy[at] = "changed"
+        rows.append((i, words(rng, 20, 300).split() + copy + words(rng, 20, 300).split()))
+    folder = table(spark, tmp_path, "documents", [(i, " ".join(t)) for i, t in rows], DOCUMENTS)
+    table(spark, tmp_path, "benchmark", [(i, " ".join(t)) for i, t in items], "item_id long, text string")
+
+    def near(own, item):
+        size = min(10, len(item))
+        for shift in range(-len(item), len(own)):
+            same = [0 <= shift + k < len(own) and own[shift + k] == w for k, w in enumerate(item)]
+            if any(sum(same[k : k + size]) >= min(8, size) for k in range(len(item) - size + 1)):
+                return True
+        return False
+
+    want = {i: sorted(str(k) for k, item in items if near(own, item)) for i, own in rows}
+    got = {r["doc_id"]: sorted(r["near_items"]) for r in decontamination.document_contamination(spark, folder).collect()}
+    assert got == want and any(want.values())
