@@ -41,6 +41,10 @@ CHANGELOG_SCHEMA = T.StructType(
 CHANGELOG_COLUMNS = [f.name for f in CHANGELOG_SCHEMA.fields]
 AUDIT_COLUMNS = CHANGELOG_COLUMNS[:13]
 
+# A changelog may also keep when and where each record arrived, as one column with
+# ``broker_ts``, ``partition`` and ``offset`` as the record had them.
+ARRIVAL = "_arrival"
+
 # Columns giving the arrival order of topic records: later broker time, then
 # partition, then offset, then value. Nulls sort last.
 ARRIVAL_COLUMNS = ("broker_ts", "partition", "offset", "value")
@@ -108,6 +112,11 @@ def bronze_rows(
     )
 
 
+def arrival() -> Column:
+    """The arrival of a classified message, to be stored with its changelog row."""
+    return F.struct(F.col("broker_ts"), F.col("partition").cast("bigint").alias("partition"), F.col("offset"))
+
+
 def change_rows(classified: DataFrame, entity: Entity, keep_arrival: bool = True) -> DataFrame:
     """Typed change rows for one entity's accepted messages, repeats kept.
 
@@ -141,13 +150,14 @@ def standardize_changes(changelog: DataFrame, entity: Entity) -> DataFrame:
 
     The image is ``after``, or for a delete ``before`` when that is a
     non-empty object. The entity key column is the row's ``key``. ``_cdc_op``
-    defaults to ``u``, ``ts_ms`` and ``_lsn`` to 0. ``event_id``, ``offset``
-    and ``ingested_at`` are carried for ordering.
+    defaults to ``u``, ``ts_ms`` and ``_lsn`` to 0. ``event_id``, ``offset``,
+    ``ingested_at`` and, where the changelog has it, the arrival are carried for ordering.
     """
+    order = ["event_id", "offset", "ingested_at", *(c for c in changelog.columns if c == ARRIVAL)]
     before = F.try_parse_json(F.col("before"))
     after = F.try_parse_json(F.col("after"))
     df = changelog.select(
-        "event_id", "offset", "ingested_at", "key", "op", "ts_ms", "cdc_lsn",
+        *order, "key", "op", "ts_ms", "cdc_lsn",
         before.alias("_b"), after.alias("_a"),
     )
     before_full = F.coalesce(F.size(J.as_object(F.col("_b"))) > 0, F.lit(False))
@@ -161,7 +171,7 @@ def standardize_changes(changelog: DataFrame, entity: Entity) -> DataFrame:
         for m, t in entity.value_columns()
     ]
     return df.select(
-        "event_id", "offset", "ingested_at",
+        *order,
         *values,
         F.coalesce(F.col("op"), F.lit("u")).alias("_cdc_op"),
         F.coalesce(F.col("ts_ms"), zero).alias("ts_ms"),

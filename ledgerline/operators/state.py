@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.entities import Entity
-from ledgerline.operators.changelog import standardize_changes
+from ledgerline.operators.changelog import ARRIVAL, standardize_changes
 
 META_COLUMNS = ["_cdc_op", "ts_ms", "_lsn", "_is_deleted"]
 
@@ -81,10 +81,18 @@ def state_from_changelog(
 
     Unlike a first load that skips deleted keys, a key whose latest change is
     a delete is kept as a tombstone, so a late older change can never revive it.
+
+    Among changes at one position the later written one wins. Changes written in one
+    batch share that time; if the changelog has their arrival (``Lakehouse.changelog``
+    gives it on request), the later arrival wins, as in ``merge_changes``.
     """
     synced_at = synced_at if synced_at is not None else F.current_timestamp()
     std = standardize_changes(changelog, entity)
     order = [*position(F.col("_lsn"), F.col("ts_ms")), F.col("ingested_at"), F.col("offset")]
+    if ARRIVAL in std.columns:
+        arrived = [F.col(ARRIVAL)[c] for c in MERGE_ARRIVAL]
+        order[2:2] = [F.col(ARRIVAL).isNotNull()]
+        order[-1:] = [*(field for c in arrived for field in later_last(c)), F.col("offset")]
     return _with_sync(pick_latest(std, entity.key, order, state_columns(entity)), entity, synced_at)
 
 
@@ -145,6 +153,27 @@ def merge_changes(
 _ARRIVAL_TYPES = {"broker_ts": "timestamp", "partition": "int", "offset": "bigint"}
 
 
+def overlay(stored: DataFrame, newer: list[DataFrame], entity: Entity) -> DataFrame:
+    """A stored state with the winners of later merges laid over it, oldest merge first.
+
+    Per key the greatest position wins, and of equal ones the latest merge. Stored rows of
+    other keys pass through as they are: if the changed keys are few, Spark sends
+    them to every task and the stored state is not shuffled.
+    """
+    if not newer:
+        return stored
+    key, columns = entity.key, [*state_columns(entity), "_last_synced_at"]
+    changes = None
+    for age, rows in enumerate(newer, 1):
+        rows = rows.select(*columns, F.lit(age).alias("_age"))
+        changes = rows if changes is None else changes.unionByName(rows)
+    changed = changes.select(key).distinct()
+    touched = stored.join(changed, key, "left_semi").select(*columns, F.lit(0).alias("_age"))
+    order = [*position(F.col("_lsn"), F.col("ts_ms")), F.col("_age")]
+    latest = pick_latest(touched.unionByName(changes), key, order, columns)
+    return stored.join(changed, key, "left_anti").select(*columns).unionByName(latest)
+
+
 def merge_stats(
     target: DataFrame | None,
     changes: DataFrame,

@@ -78,9 +78,7 @@ def _upsert_and_store(spark: SparkSession, tables_dir: str, entity: Entity, job:
     """Store the changelog's state, merge the topic records into it, read back."""
     lake = _lake(spark, tables_dir, job)
     lake.write_state(entity.name, initial_state(spark, tables_dir, entity))
-    c = classified(spark, tables_dir)
-    target = lake.state(entity.name)
-    lake.write_state(entity.name, S.merge_changes(target, CL.change_rows(c, entity), entity, clock()))
+    lake.merge_state(entity.name, CL.change_rows(classified(spark, tables_dir), entity), clock())
     return lake.state(entity.name)
 
 
@@ -235,12 +233,12 @@ def inventory_initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ordered_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Orders state after merging the accepted topic records, rewritten in storage."""
+    """Orders state after merging the accepted topic records into storage."""
     return _upsert_and_store(spark, tables_dir, ORDERS, "ordered_upsert")
 
 
 def inventory_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Inventory state after merging the accepted topic records, rewritten in storage."""
+    """Inventory state after merging the accepted topic records into storage."""
     return _upsert_and_store(spark, tables_dir, INVENTORY, "inventory_upsert")
 
 
@@ -285,7 +283,7 @@ def state_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     changelog, and replace the stored state with it."""
     lake = _lake(spark, tables_dir, "state_rebuild")
     ingest_batch(lake, TB.spread(TB.messages(spark, tables_dir), spark), 0, clock(), only_entities=(ORDERS.name,))
-    rebuilt = S.state_from_changelog(lake.changelog(ORDERS.name), ORDERS, clock())
+    rebuilt = S.state_from_changelog(lake.changelog(ORDERS.name, with_arrival=True), ORDERS, clock())
     lake.write_state(ORDERS.name, rebuilt)
     return lake.state(ORDERS.name)
 

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.entities import ENTITIES, Entity
 from ledgerline.operators import validation as V
-from ledgerline.operators.changelog import bronze_rows, change_rows
+from ledgerline.operators.changelog import ARRIVAL, arrival, bronze_rows, change_rows
 from ledgerline.operators.quarantine import quarantine_records
-from ledgerline.operators.state import merge_changes, state_from_changelog
+from ledgerline.operators.state import state_from_changelog
 from ledgerline.sources.lakehouse import Lakehouse
 
 # Hook points a caller can use to observe (or, in tests, interrupt) a batch.
@@ -89,16 +89,14 @@ def ingest_classified(
         lake.write_quarantine(quarantine_records(classified, clock), batch)
 
     targets = [n for n in targets if counts[n]]
-    bronze = bronze_rows(classified, clock)
+    bronze = bronze_rows(classified, clock, {ARRIVAL: arrival()})
     for name in targets:
         lake.append_changelog(name, bronze.where(F.col("entity") == name).drop("entity"), batch)
     if hook is not None and counts["processed"]:
         hook(AFTER_CHANGELOG, batch)
 
     for name in targets:
-        changes = change_rows(classified, entities[name])
-        stored = lake.state(name, parts=lake.touched_parts(name, changes))
-        lake.write_state(name, merge_changes(stored, changes, entities[name], clock), parts_only=True)
+        lake.merge_state(name, change_rows(classified, entities[name]), clock)
     appended = sum(counts[n] for n in targets)
     return {
         "processed_events": counts["processed"],

@@ -4,20 +4,20 @@ Layout under one root folder::
 
     bronze/<entity>/_batch=<batch>/_partition_date=<day>/part-*.parquet
     quarantine/_batch=<batch>/quarantine_date=<day>/part-*.json
-    silver/<entity>/snapshot=<n>/_part=<p>/part-*.parquet    all parts of a state
-    silver/<entity>/changes=<n>/_part=<p>/part-*.parquet     only the parts a batch touched
+    silver/<entity>/merges=<first>-<last>/part-*.parquet
     clocks/_batch=<batch>/part-*.parquet
 
 A batch that is run again replaces its whole changelog and quarantine output,
 on whatever day it runs, and never doubles rows; other batches are untouched.
 
-State is split into parts by a hash of the entity key. A batch reads and
-rewrites only the parts its keys fall into. Readers start from the newest
-snapshot and take each part's newest version; a version counts once Spark has
-marked its write as complete, so no reader sees a half-written batch. One
-writer at a time may change a root. On a table format with ``MERGE`` (Delta,
-Iceberg) the state write becomes a merge; plain Parquet is used here because
-it needs no extra libraries.
+State is stored as a few tables, each with the winning rows of a range of merges. The
+oldest is a whole state; a batch adds one small table with its own winners, whatever the
+size of the state. Readers lay the newer tables over the oldest. When there are many,
+the newest are merged into one, as long as they are not much smaller than the next
+older one; large tables are thus rewritten rarely. A table counts once Spark has marked its write
+as complete, so no reader sees a half-written batch. One writer at a time may change a root. On a
+table format with ``MERGE`` (Delta, Iceberg) the state write becomes a merge; plain
+Parquet is used here because it needs no extra libraries.
 """
 
 from __future__ import annotations
@@ -25,24 +25,32 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.entities import ENTITIES, Entity
-from ledgerline.operators.changelog import CHANGELOG_COLUMNS, CHANGELOG_SCHEMA
-from ledgerline.operators.state import active
+from ledgerline.operators.changelog import ARRIVAL, CHANGELOG_COLUMNS, CHANGELOG_SCHEMA
+from ledgerline.operators.state import active, merge_changes, overlay
 from ledgerline.sources.tables import QUARANTINE_SCHEMA
 
 BATCH = "_batch"
-PART = "_part"
-SNAPSHOT = "snapshot"
-CHANGES = "changes"
-# Parts of a stored state. Must stay the same for the life of a root.
-STATE_PARTS = 32
-# Versions of a part that one writer keeps: the current one and the one readers may still hold.
-KEPT_VERSIONS = 2
+MERGES = "merges"
+# Tables of a state that readers lay over each other before the newest are merged ...
+MOST_TABLES = 8
+# ... with each older one that is at most so many times as large as the newer ones together.
+SIZE_RATIO = 4
+
+
+@dataclass(frozen=True)
+class StateTable:
+    """A stored table with the winners of the merges ``first`` to ``last``."""
+
+    first: int
+    last: int
+    path: str
 
 
 def _fs(spark: SparkSession, path: str):
@@ -86,8 +94,9 @@ class Lakehouse:
         self.root = root.rstrip("/")
         self.base_changelogs = dict(base_changelogs or {})
         self.entities = entities
-        # Folders this object wrote, per state part, oldest first.
-        self._written: dict[tuple[str, int], list[str]] = {}
+        # State tables that this object wrote, and those of them that newer ones have replaced.
+        self._written: dict[str, list[StateTable]] = {}
+        self._replaced: dict[str, list[StateTable]] = {}
 
     # -- paths ------------------------------------------------------------------
 
@@ -112,11 +121,14 @@ class Lakehouse:
         return F.timestamp_micros(F.lit(self.spark.read.parquet(path).first()["micros"]))
 
     @contextmanager
-    def saved(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """``rows`` computed once and kept in shared storage while the block runs."""
+    def saved(self, rows: DataFrame, *folders: str) -> Iterator[DataFrame]:
+        """``rows`` computed once and kept in shared storage while the block runs.
+
+        Rows with equal values in the columns ``folders`` lie together and are read alone.
+        """
         path = f"{self.root}/work/{uuid.uuid4().hex}"
         try:
-            rows.write.parquet(path)
+            rows.write.partitionBy(*folders).parquet(path)
             yield self.spark.read.schema(rows.schema).parquet(path)
         finally:
             fs, p = _fs(self.spark, path)
@@ -143,11 +155,12 @@ class Lakehouse:
             .drop(BATCH)
         )
 
-    def changelog(self, entity: str) -> DataFrame:
+    def changelog(self, entity: str, with_arrival: bool = False) -> DataFrame:
         """The whole changelog of an entity: existing rows plus this pipeline's appends.
 
         A changelog that does not exist reads as zero rows with the declared
-        schema. Columns added by later appends read as null on older rows.
+        schema. Columns added by later appends read as null on older rows. The
+        arrival of appended records is left out unless asked for.
         """
         parts = []
         base = self.base_changelogs.get(entity)
@@ -161,7 +174,7 @@ class Lakehouse:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p, allowMissingColumns=True)
-        extra = [c for c in out.columns if c not in CHANGELOG_COLUMNS]
+        extra = [c for c in out.columns if c not in CHANGELOG_COLUMNS and (c != ARRIVAL or with_arrival)]
         return out.select(*CHANGELOG_COLUMNS, *extra)
 
     # -- quarantine ------------------------------------------------------------------
@@ -188,63 +201,86 @@ class Lakehouse:
 
     # -- state (Silver) ----------------------------------------------------------------
 
-    def _state_folders(self, entity: str) -> tuple[int, dict[int, str]]:
-        """The newest complete version (-1 if none) and the current folder of every part."""
-        base = self.state_path(entity)
-        complete = {}
-        for mark in matching_paths(self.spark, f"{base}/*=*/_SUCCESS"):
-            name = mark.split("/")[-2]
-            complete[name] = int(name.split("=")[1])
-        start = max((v for name, v in complete.items() if name.startswith(SNAPSHOT)), default=-1)
-        newest: dict[int, tuple[int, str]] = {}
-        for folder in matching_paths(self.spark, f"{base}/*=*/{PART}=*"):
-            version = complete.get(folder.split("/")[-2], -1)
-            part = int(folder.rsplit("=", 1)[1])
-            if version >= max(start, 0) and version > newest.get(part, (-1, ""))[0]:
-                newest[part] = (version, folder)
-        return max(complete.values(), default=-1), {part: folder for part, (_, folder) in newest.items()}
+    def state_tables(self, entity: str) -> list[StateTable]:
+        """The stored tables that make up the current state, oldest first."""
+        found = []
+        for mark in matching_paths(self.spark, f"{self.state_path(entity)}/{MERGES}=*/_SUCCESS"):
+            path = mark.rsplit("/", 1)[0]
+            first, last = map(int, path.rsplit("=", 1)[1].split("-"))
+            found.append(StateTable(first, last, path))
+        current: list[StateTable] = []
+        for table in sorted(found, key=lambda t: (t.first, -t.last)):
+            if not current or table.first > current[-1].last:
+                current.append(table)
+        return current
 
     def has_state(self, entity: str) -> bool:
-        return self._state_folders(entity)[0] >= 0
+        return bool(self.state_tables(entity))
+
+    def _next_merge(self, entity: str) -> int:
+        """A number no earlier write has used, complete or not."""
+        folders = matching_paths(self.spark, f"{self.state_path(entity)}/{MERGES}=*")
+        return 1 + max((int(f.rsplit("-", 1)[1]) for f in folders), default=-1)
 
-    def _part_of(self, entity: str) -> Column:
-        return F.pmod(F.hash(F.col(self.entities[entity].key).cast("string")), F.lit(STATE_PARTS))
+    def _write_table(self, entity: str, rows: DataFrame, first: int, last: int) -> None:
+        """Store rows as the winners of a range of merges; they replace the tables of that range."""
+        table = StateTable(first, last, f"{self.state_path(entity)}/{MERGES}={first}-{last}")
+        schema = self.entities[entity].state_schema()
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.parquet(table.path)
+        written = self._written.get(entity, [])
+        replaced = [t for t in written if first <= t.first and t.last <= last]
+        self._written[entity] = [*(t for t in written if t not in replaced), table]
+        if replaced:
+            # Readers may still hold the tables just replaced, so only those replaced earlier go.
+            self.remove_replaced(entity)
+            self._replaced[entity] = replaced
+
+    def remove_replaced(self, entity: str) -> None:
+        """Remove replaced state tables that this object wrote; no reader may still use them."""
+        for table in self._replaced.pop(entity, []):
+            fs, p = _fs(self.spark, table.path)
+            fs.delete(p, True)
 
-    def touched_parts(self, entity: str, changes: DataFrame) -> list[int]:
-        """The state parts that hold the keys of ``changes`` (at most STATE_PARTS numbers)."""
-        keyed = changes.where(F.col(self.entities[entity].key).isNotNull())
-        return [r[0] for r in keyed.select(self._part_of(entity)).distinct().collect()]
+    def write_state(self, entity: str, state: DataFrame) -> None:
+        """Replace the whole stored state."""
+        self._write_table(entity, state, 0, self._next_merge(entity))
 
-    def write_state(self, entity: str, state: DataFrame, parts_only: bool = False) -> None:
-        """Write ``state`` as a new version.
+    def merge_state(self, entity: str, changes: DataFrame, synced_at: Column | None = None) -> None:
+        """Merge typed change rows into the stored state (see ``merge_changes``).
 
-        It replaces the whole stored state, or with ``parts_only`` just the
-        parts it has rows in, which it must then hold completely. Versions
-        that this object wrote earlier and no reader needs are removed.
+        Only the winners among ``changes`` are written.
         """
-        schema = self.entities[entity].state_schema()
-        version = self._state_folders(entity)[0] + 1
-        path = f"{self.state_path(entity)}/{CHANGES if parts_only else SNAPSHOT}={version}"
-        (
-            state.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-            .withColumn(PART, self._part_of(entity))
-            .hint("rebalance", PART)
-            .write.mode("overwrite")
-            .partitionBy(PART)
-            .parquet(path)
-        )
-        for folder in matching_paths(self.spark, f"{path}/{PART}=*"):
-            mine = self._written.setdefault((entity, int(folder.rsplit("=", 1)[1])), [])
-            mine.append(folder)
-            while len(mine) > KEPT_VERSIONS:
-                fs, p = _fs(self.spark, mine.pop(0))
-                fs.delete(p, True)
-
-    def state(self, entity: str, include_deleted: bool = True, parts: list[int] | None = None) -> DataFrame:
-        """The current state, or only some ``parts`` of it; no rows where none is stored."""
-        schema = self.entities[entity].state_schema()
-        folders = [f for p, f in self._state_folders(entity)[1].items() if parts is None or p in parts]
-        df = self.spark.read.schema(schema).parquet(*folders) if folders else empty_frame(self.spark, schema)
+        merge = self._next_merge(entity)
+        # The first table must begin at 0, as a whole state does.
+        first = merge if self.has_state(entity) else 0
+        self._write_table(entity, merge_changes(None, changes, self.entities[entity], synced_at), first, merge)
+        tables = self.state_tables(entity)
+        if len(tables) > MOST_TABLES:
+            self._merge_newest(entity, tables)
+
+    def _merge_newest(self, entity: str, tables: list[StateTable]) -> None:
+        sizes = [self._bytes(t.path) for t in tables]
+        start = len(tables) - 2
+        while start > 0 and sizes[start - 1] <= SIZE_RATIO * sum(sizes[start:]):
+            start -= 1
+        self._write_table(entity, self._overlaid(entity, tables[start:]), tables[start].first, tables[-1].last)
+
+    def _bytes(self, path: str) -> int:
+        fs, p = _fs(self.spark, path)
+        return fs.getContentSummary(p).getLength()
+
+    def _overlaid(self, entity: str, tables: list[StateTable]) -> DataFrame:
+        reader = self.spark.read.schema(self.entities[entity].state_schema())
+        oldest, *newer = [reader.parquet(t.path) for t in tables]
+        return overlay(oldest, newer, self.entities[entity])
+
+    def state(self, entity: str, include_deleted: bool = True) -> DataFrame:
+        """The current state; no rows where none is stored."""
+        tables = self.state_tables(entity)
+        if tables:
+            df = self._overlaid(entity, tables)
+        else:
+            df = empty_frame(self.spark, self.entities[entity].state_schema())
         return df if include_deleted else active(df)
 
 

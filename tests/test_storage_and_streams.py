@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 import uuid
 from datetime import datetime
 
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.entities import ORDERS
 from ledgerline.operators import changelog as CL
-from ledgerline.operators.state import active
+from ledgerline.operators.state import active, state_from_changelog
 from ledgerline.plans import jobs, streaming_jobs
 from ledgerline.plans.pipeline import ingest_batch
+from ledgerline.sources import lakehouse
 from ledgerline.sources.lakehouse import Lakehouse, clock_literal, matching_paths, read_state_files
 from ledgerline.sources.tables import MESSAGES_SCHEMA
 from ledgerline.streaming.ingest import file_message_stream, start_ingestion
@@ -139,23 +141,60 @@ def test_second_stream_on_a_lake_adds_to_it(spark):
     assert _keys(lake.state("orders")) == ["A", "B", "C"]
 
 
-def test_a_batch_rewrites_only_the_parts_it_touches(spark):
+def test_a_batch_writes_only_its_own_winners(spark):
     lake = Lakehouse(spark, _root(spark))
     keys = [f"k{i:02d}" for i in range(40)]
     ingest_batch(lake, _messages(spark, *[_order_message(k, 10, i) for i, k in enumerate(keys)]), 0)
-    before = set(lake._state_folders("orders")[1].values())
-    for batch in range(1, 5):
-        ingest_batch(lake, _messages(spark, _order_message("k07", 10 + batch, 100 + batch)), batch)
-    after = set(lake._state_folders("orders")[1].values())
-    assert len(before - after) == len(after - before) == 1
+    [whole] = lake.state_tables("orders")
+    ingest_batch(lake, _messages(spark, *[_order_message("k07", 10 + i, 100 + i) for i in range(5)]), 1)
+    first, added = lake.state_tables("orders")
+    assert first == whole and spark.read.parquet(added.path).count() == 1
     assert _keys(lake.state("orders")) == keys
     assert lake.state("orders").where("order_id = 'k07'").first()["_lsn"] == 14
-    # Superseded versions and working copies are gone.
-    assert len(matching_paths(spark, f"{lake.state_path('orders')}/*/_part=*")) == len(before) + 1
     assert matching_paths(spark, f"{lake.root}/work/*") == []
 
 
-def test_snapshot_replaces_every_part(spark):
+def test_many_small_merges_equal_one(spark, monkeypatch):
+    monkeypatch.setattr(lakehouse, "MOST_TABLES", 3)
+    rng = random.Random(8)
+    lake = Lakehouse(spark, _root(spark))
+    changes = []
+    for merge in range(14):
+        rows = [(f"k{rng.randrange(12)}", rng.choice("cud"), rng.randrange(6), f"{merge}-{i}") for i in range(4)]
+        batch = spark.createDataFrame(rows, "order_id string, _cdc_op string, _lsn long, customer_id string")
+        missing = [f for f in ORDERS.state_schema() if f.name not in batch.columns]
+        batch = batch.withColumns({f.name: F.lit(None).cast(f.dataType) for f in missing})
+        batch = batch.withColumn("offset", F.split_part("customer_id", F.lit("-"), F.lit(2)).cast("long"))
+        lake.merge_state("orders", batch)
+        changes += [(lsn, merge, int(source.split("-")[1]), key, op, source) for key, op, lsn, source in rows]
+        assert len(lake.state_tables("orders")) <= 3
+    expected = {key: (op, lsn, source) for lsn, _, _, key, op, source in sorted(changes)}
+    stored = {r["order_id"]: (r["_cdc_op"], r["_lsn"], r["customer_id"]) for r in lake.state("orders").collect()}
+    assert stored == expected
+    # Replaced tables are gone once asked for; those of other writers stay.
+    lake.remove_replaced("orders")
+    folders = matching_paths(spark, f"{lake.state_path('orders')}/*")
+    assert len(folders) == len(lake.state_tables("orders"))
+    other = Lakehouse(spark, lake.root)
+    other.write_state("orders", other.state("orders"))
+    other.remove_replaced("orders")
+    assert len(matching_paths(spark, f"{lake.state_path('orders')}/*")) == len(folders) + 1
+
+
+def test_rebuilt_state_keeps_the_later_arrival(spark):
+    """Two changes at one position and time; the one that arrived later has the smaller offset."""
+    lake = Lakehouse(spark, _root(spark))
+    early, late = _order_message("A", 10, 7), _order_message("A", 10, 3)
+    early = (*early[:4], early[4].replace("PENDING", "SHIPPED"), datetime(2026, 1, 1))
+    late = (*late[:4], late[4].replace("PENDING", "DELIVERED"), datetime(2026, 1, 2))
+    ingest_batch(lake, _messages(spark, late, early), 0)
+    merged = lake.state("orders").first()
+    rebuilt = state_from_changelog(lake.changelog("orders", with_arrival=True), ORDERS).first()
+    assert merged["status"] == rebuilt["status"] == "DELIVERED"
+    assert lake.changelog("orders").columns == CL.CHANGELOG_COLUMNS
+
+
+def test_a_written_state_replaces_all_earlier_merges(spark):
     lake = Lakehouse(spark, _root(spark))
     ingest_batch(lake, _messages(spark, *[_order_message(k, 10, i) for i, k in enumerate("ABCD")]), 0)
     lake.write_state("orders", lake.state("orders").where("order_id = 'B'"))
