@@ -93,79 +93,61 @@ class Entity:
         """Materialise the image's members (and their JSON kinds) as columns."""
         return J.with_members(df, image_col, self.member_columns(prefix))
 
-    def check(self, prefix: str, image_keys: Column) -> tuple[Column, dict[str, Column]]:
-        """Check an insert/update/snapshot image against the contract.
+    def with_values(self, df: DataFrame, prefix: str) -> DataFrame:
+        """Add each image member as its column type would hold it, in ``<member column>__n``.
 
         The image's members must already be columns (``with_image_members``).
-        Returns ``(problems, values)``: an array of ``struct(member, rule)``
-        for every broken, missing or extra member (empty when the image
-        passes), and the normalised value of each member as a column.
         """
-        problems = []
-        values: dict[str, Column] = {}
+        values = {}
         for m in self.members:
-            v, k = J.ref(f"{prefix}{m.name}")
-            present = v.isNotNull()
-            is_null = k == J.NULL
-            if m.kind == TEXT:
-                s = J.as_string(v, k)
-                value = s
-                bad_rule = F.when(k != J.STRING, F.lit("string_type")).when(
-                    F.length(s) < 1, F.lit("string_too_short")
-                )
-            elif m.kind == OPTIONAL_TEXT:
-                value = J.as_string(v, k)
-                bad_rule = F.when(~k.isin(J.NULL, J.STRING), F.lit("string_type"))
-            elif m.kind == INTEGER:
-                value = J.integer_like(v, allow_boolean=True, k=k)
-                bad_rule = F.when(value.isNull(), F.lit("int_parsing"))
+            name = f"{prefix}{m.name}"
+            value = {INTEGER: J.integer_like, NUMBER: J.number_like}.get(m.kind, J.as_string)(name)
+            if m.choices is not None:
+                value = f"upper({value})"
+            if m.default is not None:
+                value = f"CASE WHEN `{name}` IS NULL THEN {_literal(m.default)} ELSE {value} END"
+            values[f"{name}__n"] = value
+        return J.with_sql(df, values)
+
+    def problems(self, prefix: str, image_keys: str) -> str:
+        """SQL text of the rules an insert/update/snapshot image breaks.
+
+        An array of ``struct(member, rule)`` for every broken, missing or extra
+        member, empty when the image passes. Needs ``with_values`` first.
+        """
+        found = []
+        for m in self.members:
+            name = f"{prefix}{m.name}"
+            value, k = f"`{name}__n`", f"`{J.kind_column(name)}`"
+            rules = []
+            if m.nullable or m.kind == OPTIONAL_TEXT:
+                rules.append((f"{k} = '{J.NULL}'", None))
+            if m.kind == INTEGER:
+                rules.append((f"{value} IS NULL", "int_parsing"))
             elif m.kind == NUMBER:
-                value = J.number_like(v, k)
-                bad_rule = F.when(value.isNull(), F.lit("float_parsing"))
+                rules.append((f"{value} IS NULL", "float_parsing"))
             else:
-                raise ValueError(f"unknown member kind {m.kind}")
+                rules.append((f"{k} <> '{J.STRING}'", "string_type"))
+            if m.kind == TEXT:
+                rules.append((f"length({value}) < 1", "string_too_short"))
             if m.choices is not None:
-                upper = F.upper(value)
-                bad_rule = F.coalesce(
-                    bad_rule,
-                    F.when(~upper.isin(*m.choices), F.lit("literal_error")),
-                )
-                value = upper
+                rules.append((f"{value} NOT IN ({', '.join(map(_literal, m.choices))})", "literal_error"))
             if m.minimum is not None:
-                below = (value <= F.lit(m.minimum)) if m.exclusive else (value < F.lit(m.minimum))
-                rule = "greater_than" if m.exclusive else "greater_than_equal"
-                bad_rule = F.coalesce(bad_rule, F.when(below, F.lit(rule)))
-            if m.nullable:
-                bad_rule = F.when(is_null, F.lit(None).cast("string")).otherwise(bad_rule)
-            if m.required:
-                rule_col = F.when(~present, F.lit("missing")).otherwise(bad_rule)
-            else:
-                rule_col = F.when(present, bad_rule)
-                if m.default is not None:
-                    value = F.when(~present, F.lit(m.default)).otherwise(value)
-            problems.append(
-                F.when(
-                    rule_col.isNotNull(),
-                    F.struct(F.lit(m.name).alias("member"), rule_col.alias("rule")),
-                )
-            )
-            values[m.name] = value.cast(m.spark_type)
-        extras = F.transform(
-            J.keys_outside(image_keys, self.member_names),
-            lambda x: F.struct(x.alias("member"), F.lit("extra_forbidden").alias("rule")),
-        )
-        listed = F.filter(F.array(*problems), lambda p: p.isNotNull())
-        return F.concat(listed, F.coalesce(extras, F.array())), values
+                below, rule = ("<=", "greater_than") if m.exclusive else ("<", "greater_than_equal")
+                rules.append((f"{value} {below} {m.minimum}", rule))
+            rules.insert(0, (f"`{name}` IS NULL", "missing" if m.required else None))
+            broken = " ".join(f"WHEN {test} THEN {'NULL' if rule is None else _literal(rule)}" for test, rule in rules)
+            found.append(f"named_struct('member', '{m.name}', 'rule', CASE {broken} END)")
+        known = ", ".join(f"'{name}'" for name in self.member_names)
+        extra = f"transform(array_except({image_keys}, array({known})), x -> named_struct('member', x, 'rule', 'extra_forbidden'))"
+        return f"concat(filter(array({', '.join(found)}), p -> p.rule IS NOT NULL), coalesce({extra}, array()))"
 
     def delete_values(self, prefix: str) -> dict[str, Column]:
         """Members of a delete image, each cast to its column type where it casts, else NULL."""
         out = {}
         for m in self.members:
-            v, k = J.ref(f"{prefix}{m.name}")
-            c = J.cast_member(v, m.spark_type, k)
-            if m.choices is not None:
-                c = F.upper(c)
-            out[m.name] = c.cast(m.spark_type)
+            text = J.cast_member(f"{prefix}{m.name}", m.spark_type)
+            out[m.name] = F.expr(f"upper({text})" if m.choices is not None else text)
         return out
 
     def typed_values(self, df: DataFrame, image_col: str, op_col: str, prefix: str) -> DataFrame:
@@ -174,20 +156,20 @@ class Entity:
         Adds one column per entity member (named as the member) and drops the
         helper columns; ``image_col`` must hold the row image as VARIANT.
         """
-        df = self.with_image_members(df, image_col, prefix)
-        _, checked = self.check(prefix, J.object_keys(F.col(image_col)))
+        df = self.with_values(self.with_image_members(df, image_col, prefix), prefix)
         deleted = self.delete_values(prefix)
-        op = F.col(op_col)
         df = df.withColumns(
-            {
-                name: F.when(op == "d", deleted[name]).otherwise(checked[name]).cast(t)
-                for name, t in self.value_columns()
-            }
+            {name: F.when(F.col(op_col) == "d", deleted[name]).otherwise(F.col(f"{prefix}{name}__n")) for name in self.member_names}
         )
-        helpers = [c for col in self.member_columns(prefix).values() for c in (col, J.kind_column(col))]
+        helpers = [c for col in self.member_columns(prefix).values() for c in (col, J.kind_column(col), f"{col}__n")]
         return df.drop(*helpers)
 
 
+def _literal(value: object) -> str:
+    """A rule's constant as SQL text."""
+    return "'" + value.replace("'", "''") + "'" if isinstance(value, str) else str(value)
+
+
 def _to_type(name: str) -> T.DataType:
     return {"string": T.StringType(), "bigint": T.LongType(), "double": T.DoubleType()}[name]
 

@@ -1,16 +1,15 @@
 """JSON helpers over Spark's VARIANT type.
 
-Every helper returns a ``Column`` built from built-in functions, so the work
-stays inside the JVM and whole-stage code generation. Documents are parsed
-once into a VARIANT column and inspected from there.
+Documents are parsed once into a VARIANT column. ``with_members`` then gives members
+and their JSON kinds columns of their own; the readers below take such a column by its
+name and return the SQL text of an expression over it. Text is used because the
+checks hold hundreds of expressions, which are slow to build one function at a time.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Kinds a JSON value can have, as reported by ``kind``.
@@ -18,9 +17,14 @@ OBJECT, ARRAY, STRING, BOOLEAN, NULL, INTEGER, FLOAT = (
     "object", "array", "string", "boolean", "null", "integer", "float",
 )
 
-_INTEGER_SCHEMAS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-_FLOAT_SCHEMAS = ("FLOAT", "DOUBLE")
-_NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The kind that each type in a variant's schema text stands for.
+_SCHEMA_KINDS = {
+    "VOID": NULL, "OBJECT": OBJECT, "ARRAY": ARRAY, "STRING": STRING, "BOOLEAN": BOOLEAN,
+    "TINYINT": INTEGER, "SMALLINT": INTEGER, "INT": INTEGER, "BIGINT": INTEGER,
+    "DECIMAL": FLOAT, "FLOAT": FLOAT, "DOUBLE": FLOAT,
+}
+_KIND_MAP = ", ".join(f"'{schema}', '{kind}'" for schema, kind in _SCHEMA_KINDS.items())
+_NUMBER_TEXT = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 _SEAL = uuid.uuid4().hex
 
 
@@ -65,107 +69,81 @@ def object_keys(value: Column) -> Column:
     return F.array_sort(F.map_keys(as_object(value)))
 
 
-def kind(value: Column) -> Column:
-    """The JSON kind of a VARIANT value, or NULL when the value is absent."""
-    schema = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(schema == "VOID", F.lit(NULL))
-        .when(schema.startswith("OBJECT"), F.lit(OBJECT))
-        .when(schema.startswith("ARRAY"), F.lit(ARRAY))
-        .when(schema == "STRING", F.lit(STRING))
-        .when(schema == "BOOLEAN", F.lit(BOOLEAN))
-        .when(schema.isin(*_INTEGER_SCHEMAS), F.lit(INTEGER))
-        .when(schema.startswith("DECIMAL") | schema.isin(*_FLOAT_SCHEMAS), F.lit(FLOAT))
-        .otherwise(F.lit("other"))
-    )
+def kind_column(name: str) -> str:
+    return f"{name}__k"
+
 
+def kind(value: str) -> str:
+    """The JSON kind of a VARIANT expression, or NULL when the value is absent."""
+    schema = f"schema_of_variant({value})"
+    return f"element_at(map({_KIND_MAP}), substring_index(substring_index({schema}, '<', 1), '(', 1))"
 
-def as_string(value: Column, k: Column | None = None) -> Column:
+
+def _read(name: str, spark_type: str) -> str:
+    return f"try_variant_get(`{name}`, '$', '{spark_type}')"
+
+
+def as_string(name: str) -> str:
     """The JSON string's text; NULL for any other kind."""
-    k = kind(value) if k is None else k
-    return F.when(k == STRING, F.try_variant_get(value, "$", "string"))
+    return f"CASE WHEN `{kind_column(name)}` = '{STRING}' THEN {_read(name, 'string')} END"
 
 
-def as_text(value: Column, k: Column | None = None) -> Column:
+def as_text(name: str) -> str:
     """A value as text: strings as they are, other values as their JSON text, NULL for null."""
-    k = kind(value) if k is None else k
-    return (
-        F.when(k == STRING, F.try_variant_get(value, "$", "string"))
-        .when(k.isin(NULL) | k.isNull(), F.lit(None).cast("string"))
-        .otherwise(F.to_json(value))
-    )
+    k = f"`{kind_column(name)}`"
+    return f"CASE WHEN {k} = '{STRING}' THEN {_read(name, 'string')} WHEN {k} <> '{NULL}' THEN to_json(`{name}`) END"
 
 
-def trim_ws(text: Column) -> Column:
-    """Strip leading and trailing white space (not only blanks)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+def trimmed(text: str) -> str:
+    """Text without leading and trailing white space (not only blanks)."""
+    return rf"regexp_replace({text}, r'^\s+|\s+$', '')"
 
 
-def _integral_double(d: Column) -> Column:
+def _integral_double(number: str) -> str:
     """A double that holds an integer within 64 bits, as bigint; NULL otherwise."""
-    fits = (~F.isnan(d)) & (d == F.floor(d)) & (d >= F.lit(-(2.0**63))) & (d < F.lit(2.0**63))
-    return F.when(fits, d.try_cast("bigint"))
+    limit = "9.223372036854775808E18D"
+    fits = f"NOT isnan({number}) AND {number} = floor({number}) AND {number} >= -{limit} AND {number} < {limit}"
+    return f"CASE WHEN {fits} THEN try_cast({number} AS BIGINT) END"
 
 
-def integer_like(value: Column, allow_boolean: bool = True, k: Column | None = None) -> Column:
+def integer_like(name: str, allow_boolean: bool = True) -> str:
     """Lenient integer reading used by the entity contracts.
 
     Accepts JSON integers, integral floats (``5.0``), text of either
-    (``"5"``, ``" 5.0 "``) and, when allowed, booleans as 1 and 0. Returns the
+    (``"5"``, ``" 5.0 "``) and, when allowed, booleans as 1 and 0. Gives the
     integer, or NULL when the value is not integer-like (``5.5``, null, text).
     """
-    k = kind(value) if k is None else k
-    text = trim_ws(F.try_variant_get(value, "$", "string"))
-    from_text = F.when(
-        text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint")
-    ).otherwise(
-        F.when(
-            text.rlike(_NUMBER_TEXT),
-            _integral_double(text.try_cast("double")),
-        )
-    )
-    result = (
-        F.when(k == INTEGER, F.try_variant_get(value, "$", "bigint"))
-        .when(k == FLOAT, _integral_double(F.try_variant_get(value, "$", "double")))
-        .when(k == STRING, from_text)
-    )
-    if allow_boolean:
-        result = result.when(
-            k == BOOLEAN, F.try_variant_get(value, "$", "boolean").cast("bigint")
-        )
-    return result
-
-
-def number_like(value: Column, k: Column | None = None) -> Column:
+    text = trimmed(_read(name, "string"))
+    boolean = f"WHEN '{BOOLEAN}' THEN CAST({_read(name, 'boolean')} AS BIGINT)" if allow_boolean else ""
+    return f"""CASE `{kind_column(name)}`
+        WHEN '{INTEGER}' THEN {_read(name, 'bigint')}
+        WHEN '{FLOAT}' THEN {_integral_double(_read(name, 'double'))}
+        WHEN '{STRING}' THEN CASE
+            WHEN {text} RLIKE '^[+-]?[0-9]+$' THEN try_cast({text} AS BIGINT)
+            WHEN {text} RLIKE '{_NUMBER_TEXT}' THEN {_integral_double(f"try_cast({text} AS DOUBLE)")} END
+        {boolean} END"""
+
+
+def number_like(name: str) -> str:
     """A JSON number or numeric text as double; NULL for other kinds and for NaN."""
-    k = kind(value) if k is None else k
-    text = trim_ws(F.try_variant_get(value, "$", "string"))
-    d = (
-        F.when(k.isin(INTEGER, FLOAT), F.try_variant_get(value, "$", "double"))
-        .when((k == STRING) & text.rlike(_NUMBER_TEXT), text.try_cast("double"))
-    )
-    return F.when(~F.isnan(d), d)
+    text = trimmed(_read(name, "string"))
+    return f"""nullif(CASE
+        WHEN `{kind_column(name)}` IN ('{INTEGER}', '{FLOAT}') THEN {_read(name, 'double')}
+        WHEN `{kind_column(name)}` = '{STRING}' AND {text} RLIKE '{_NUMBER_TEXT}' THEN try_cast({text} AS DOUBLE)
+        END, double('NaN'))"""
 
 
-def cast_member(value: Column, spark_type: str, k: Column | None = None) -> Column:
+def cast_member(name: str, spark_type: str) -> str:
     """Cast a member to a column type when it casts, else NULL (used for delete images)."""
-    if spark_type == "string":
-        return as_text(value, k)
-    return F.try_variant_get(value, "$", spark_type)
-
+    return as_text(name) if spark_type == "string" else _read(name, spark_type)
 
-def keys_outside(keys: Column, allowed: Iterable[str]) -> Column:
-    """Member names not in ``allowed``."""
-    allowed_arr = F.array(*[F.lit(a) for a in allowed])
-    return F.array_except(keys, allowed_arr)
 
-
-def kind_column(name: str) -> str:
-    return f"{name}__k"
+def with_sql(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add columns given as SQL text."""
+    return df.withColumns({name: F.expr(text) for name, text in columns.items()})
 
 
-def with_members(df, source: str, names: dict[str, str]):
+def with_members(df: DataFrame, source: str, names: dict[str, str]) -> DataFrame:
     """Extract object members of VARIANT column ``source`` into their own columns.
 
     ``names`` maps a member name to the column that receives it; each column
@@ -174,9 +152,4 @@ def with_members(df, source: str, names: dict[str, str]):
     instead of re-reading the document at every use.
     """
     df = df.withColumns({col: member(F.col(source), m) for m, col in names.items()})
-    return df.withColumns({kind_column(col): kind(F.col(col)) for col in names.values()})
-
-
-def ref(col: str) -> tuple[Column, Column]:
-    """A materialised member column and its kind column."""
-    return F.col(col), F.col(kind_column(col))
+    return with_sql(df, {kind_column(col): kind(f"`{col}`") for col in names.values()})

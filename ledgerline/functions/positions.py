@@ -11,39 +11,33 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import json as J
 
-_DECIMAL = r"^[+-]?[0-9]+$"
-_HI_LO = r"^[0-9A-Fa-f]{1,8}/[0-9A-Fa-f]{1,8}$"
-# A high half at or above 0x80000000 would not fit a signed 64-bit number.
+_DECIMAL = "^[+-]?[0-9]+$"
+_HI_LO = "^[0-9A-Fa-f]{1,8}/[0-9A-Fa-f]{1,8}$"
+# A high half at or above this would not fit a signed 64-bit number.
 _HI_LIMIT = 0x80000000
 
 
-def hex_pair_to_long(text: Column) -> Column:
+def hex_pair_sql(text: str) -> str:
     """``'hi/lo'`` hex text as ``hi * 2^32 + lo``; NULL when malformed or out of range."""
-    hi = F.conv(F.split_part(text, F.lit("/"), F.lit(1)), 16, 10).try_cast("bigint")
-    lo = F.conv(F.split_part(text, F.lit("/"), F.lit(2)), 16, 10).try_cast("bigint")
-    valid = text.rlike(_HI_LO) & (hi < F.lit(_HI_LIMIT))
-    return F.when(valid, F.shiftleft(hi, 32) + lo)
+    high, low = (f"try_cast(conv(split_part({text}, '/', {part}), 16, 10) AS BIGINT)" for part in (1, 2))
+    return f"CASE WHEN {text} RLIKE '{_HI_LO}' AND {high} < {_HI_LIMIT} THEN shiftleft({high}, 32) + {low} END"
 
 
-def position_text_to_long(text: Column) -> Column:
-    """Decimal or ``hi/lo`` text (white space trimmed) as a number; NULL when malformed."""
-    t = J.trim_ws(text)
-    return F.when(t.rlike(_DECIMAL), t.try_cast("bigint")).otherwise(hex_pair_to_long(t))
+def hex_pair_to_long(column: str) -> Column:
+    """The named column of ``'hi/lo'`` hex text as numbers; NULL when malformed or out of range."""
+    return F.expr(hex_pair_sql(f"`{column}`"))
 
 
-def parse_position(lsn: Column, k: Column | None = None) -> tuple[Column, Column, Column]:
-    """Read a VARIANT log position.
+def position(name: str) -> str:
+    """The number in a VARIANT log position, a member column with its kind (see ``with_members``).
 
-    Returns ``(lsn_raw, lsn_ok, lsn)``: the position as text (integers in
-    decimal, NULL when absent or null); whether it is well formed; and the
-    number, 0 when absent or null and NULL when malformed. Floats, booleans,
-    other text and values beyond 64 bits are malformed.
+    0 when it is absent or null, NULL when it is malformed: floats, booleans, other
+    text and values beyond 64 bits.
     """
-    k = J.kind(lsn) if k is None else k
-    raw = J.as_text(lsn, k)
-    value = (
-        F.when(lsn.isNull() | (k == J.NULL), F.lit(0).cast("bigint"))
-        .when(k == J.INTEGER, F.try_variant_get(lsn, "$", "bigint"))
-        .when(k == J.STRING, position_text_to_long(F.try_variant_get(lsn, "$", "string")))
-    )
-    return raw, value.isNotNull(), value
+    text = J.trimmed(J.as_string(name))
+    return f"""CASE coalesce(`{J.kind_column(name)}`, '{J.NULL}')
+        WHEN '{J.NULL}' THEN 0L
+        WHEN '{J.INTEGER}' THEN try_variant_get(`{name}`, '$', 'bigint')
+        WHEN '{J.STRING}' THEN CASE
+            WHEN {text} RLIKE '{_DECIMAL}' THEN try_cast({text} AS BIGINT) ELSE {hex_pair_sql(text)} END
+        END"""

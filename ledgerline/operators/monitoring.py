@@ -121,8 +121,8 @@ def throughput_by_batch_size(timings: DataFrame) -> DataFrame:
 def replication_lag(samples: DataFrame) -> DataFrame:
     """Per slot, bytes between the source log head and the confirmed position at the
     latest sample (ties by greater head position)."""
-    cur = hex_pair_to_long(F.col("current_wal_lsn"))
-    conf = hex_pair_to_long(F.col("confirmed_flush_lsn"))
+    cur = hex_pair_to_long("current_wal_lsn")
+    conf = hex_pair_to_long("confirmed_flush_lsn")
     rows = samples.select("slot_name", "sampled_at", "active", cur.alias("current_lsn"), conf.alias("confirmed_lsn"))
     latest = rows.groupBy("slot_name").agg(
         F.max_by(
@@ -138,7 +138,7 @@ def replication_lag(samples: DataFrame) -> DataFrame:
 
 def lag_time_series(samples: DataFrame) -> DataFrame:
     """Greatest lag in bytes per slot and UTC hour; NULL while no position was confirmed."""
-    lag = hex_pair_to_long(F.col("current_wal_lsn")) - hex_pair_to_long(F.col("confirmed_flush_lsn"))
+    lag = hex_pair_to_long("current_wal_lsn") - hex_pair_to_long("confirmed_flush_lsn")
     hour = F.date_trunc("hour", "sampled_at").alias("hour")
     return samples.groupBy("slot_name", hour).agg(F.max(lag).alias("max_lag_bytes"))
 
@@ -146,7 +146,7 @@ def lag_time_series(samples: DataFrame) -> DataFrame:
 def replication_progress(samples: DataFrame) -> DataFrame:
     """Flag each sample whose confirmed position moved since the slot's previous sample."""
     rows = samples.distinct().select(
-        "slot_name", "sampled_at", hex_pair_to_long(F.col("confirmed_flush_lsn")).alias("confirmed_lsn")
+        "slot_name", "sampled_at", hex_pair_to_long("confirmed_flush_lsn").alias("confirmed_lsn")
     )
     prev = with_previous(rows, ["slot_name"], ["sampled_at"], ["confirmed_lsn"])
     moved = F.col("prev_confirmed_lsn").isNotNull() & ~F.col("confirmed_lsn").eqNullSafe(
@@ -168,8 +168,8 @@ def replication_stall_spans(samples: DataFrame) -> DataFrame:
     """
     rows = samples.distinct().select(
         "slot_name", "sampled_at",
-        hex_pair_to_long(F.col("current_wal_lsn")).alias("current_lsn"),
-        hex_pair_to_long(F.col("confirmed_flush_lsn")).alias("confirmed_lsn"),
+        hex_pair_to_long("current_wal_lsn").alias("current_lsn"),
+        hex_pair_to_long("confirmed_flush_lsn").alias("confirmed_lsn"),
     )
     by_slot = with_global_rank(rows, [F.col("slot_name"), F.col("sampled_at")], "_r1")
     by_pos = with_global_rank(

@@ -129,9 +129,9 @@ def payload_shapes(quarantine: DataFrame) -> DataFrame:
 
     inner = F.flatten(F.transform(F.map_entries(body), inner_names))
     members = F.array_sort(F.array_distinct(F.concat(F.map_keys(body), inner)))
-    producer = J.as_string(J.member(J.member(F.col("_body"), "source"), "name"))
+    rows = J.with_members(J.with_members(rows, "_body", {"source": "_source"}), "_source", {"name": "_producer"})
     return (
-        rows.select("topic", producer.alias("producer"), members.alias("members"), "error_type", "quarantined_at")
+        rows.select("topic", F.expr(J.as_string("_producer")).alias("producer"), members.alias("members"), "error_type", "quarantined_at")
         .groupBy("topic", "producer", "members")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("records"),

@@ -13,7 +13,7 @@ its error type and a rejected message reaches neither changelog nor state:
 5. row image     -- the image the op carries             (EMPTY_RECORD_DATA)
 6. contract      -- entity rules for r/c/u, key for d    (SCHEMA_CONTRACT_VIOLATION)
 
-``classify`` adds all stage columns in one projection: no shuffle, no UDF,
+``classify`` adds the columns of all stages, or of the first ones: no shuffle, no UDF,
 and each message is parsed once into a VARIANT. The per-stage views
 (``decode_stage``, ``unwrap_stage``, ...) select from it.
 """
@@ -21,13 +21,14 @@ and each message is parsed once into a VARIANT. The per-stage views
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.entities import ENTITIES, Entity
 from ledgerline.functions import json as J
-from ledgerline.functions.positions import parse_position
+from ledgerline.functions.positions import position
 
 MESSAGE_SCHEMA = (
     "topic string, partition int, offset bigint, msg_key string, value string, broker_ts timestamp"
@@ -69,10 +70,6 @@ def event_id(topic: Column, partition: Column, offset: Column) -> Column:
     )
 
 
-def _non_empty_object(v: Column) -> Column:
-    return F.coalesce(F.size(J.as_object(v)) > 0, F.lit(False))
-
-
 _BODY_MEMBERS = {
     "before": "_before", "after": "_after", "source": "_source",
     "op": "_op_v", "ts_ms": "_ts_v", "transaction": "_tx_v",
@@ -81,14 +78,155 @@ _SOURCE_MEMBERS = {
     **{name: f"_s_{name}" for name in SOURCE_TEXT_MEMBERS},
     "txId": "_s_txId", "snapshot": "_s_snapshot", "ts_ms": "_s_ts_ms", "lsn": "_s_lsn",
 }
+_UPSERT = f"op IN {UPSERT_OPS}"
+
+
+def _non_empty_object(name: str) -> Column:
+    return F.coalesce(F.size(J.as_object(F.col(name))) > 0, F.lit(False))
+
+
+def _decode(df: DataFrame, entities: dict[str, Entity]) -> DataFrame:
+    decoded, doc = J.strict_parse(F.col("value"))
+    return df.withColumns({"decoded": decoded, "_doc": doc})
+
+
+def _unwrap(df: DataFrame, entities: dict[str, Entity]) -> DataFrame:
+    df = df.withColumn("_payload", J.member(F.col("_doc"), "payload"))
+    df = J.with_sql(df, {
+        "has_payload": "CASE WHEN decoded THEN _payload IS NOT NULL END",
+        "_body": "CASE WHEN decoded THEN CASE WHEN _payload IS NOT NULL THEN _payload ELSE _doc END END",
+    }).drop("_payload")
+    df = df.withColumn("body_keys", J.object_keys(F.col("_body")))
+    return J.with_sql(df, {"body_is_object": "CASE WHEN decoded THEN body_keys IS NOT NULL END"})
+
+
+def _source(df: DataFrame, entities: dict[str, Entity]) -> DataFrame:
+    df = J.with_members(df, "_body", _BODY_MEMBERS)
+    df = J.with_sql(df, {"source_is_object": f"coalesce(body_is_object AND _source__k = '{J.OBJECT}', false)"})
+    df = J.with_members(df, "_source", _SOURCE_MEMBERS)
+    df = J.with_sql(df, {
+        "tx_id": J.integer_like("_s_txId", allow_boolean=False),
+        "source_ts_ms": J.integer_like("_s_ts_ms", allow_boolean=False),
+        "_position": position("_s_lsn"),
+        "version": J.as_string("_s_version"),
+        "connector": f"CASE WHEN _s_connector IS NULL THEN 'postgresql' ELSE {J.as_string('_s_connector')} END",
+        "name": J.as_string("_s_name"),
+        "snapshot": f"""CASE WHEN _s_snapshot IS NULL THEN 'false'
+            WHEN _s_snapshot__k = '{J.BOOLEAN}' THEN CAST(try_variant_get(_s_snapshot, '$', 'boolean') AS STRING)
+            ELSE {J.as_string('_s_snapshot')} END""",
+        "db": J.as_string("_s_db"),
+        "schema_name": J.as_string("_s_schema"),
+        "table_name": J.as_string("_s_table"),
+        "lsn_text": J.as_text("_s_lsn"),
+        "sequence": J.as_string("_s_sequence"),
+    })
+    text_ok = " AND ".join(f"coalesce(_s_{name}__k IN ('{J.NULL}', '{J.STRING}'), true)" for name in SOURCE_TEXT_MEMBERS)
+    return J.with_sql(df, {
+        "source_ok": f"""CASE WHEN source_is_object THEN {text_ok}
+            AND (coalesce(_s_txId__k = '{J.NULL}', true) OR tx_id IS NOT NULL)
+            AND coalesce(_s_snapshot__k IN ('{J.NULL}', '{J.STRING}', '{J.BOOLEAN}'), true)
+            AND (_s_ts_ms IS NULL OR coalesce(source_ts_ms > 0, false)) END""",
+        "lsn_raw": "CASE WHEN source_is_object THEN lsn_text END",
+        "lsn_ok": "CASE WHEN source_is_object THEN _position IS NOT NULL END",
+        "lsn": "CASE WHEN source_is_object THEN _position END",
+    }).drop("_position")
+
+
+def _envelope(df: DataFrame, entities: dict[str, Entity]) -> DataFrame:
+    df = J.with_sql(df, {"_op_s": J.as_string("_op_v"), "_ts_int": J.integer_like("_ts_v", allow_boolean=False)})
+    df = df.withColumns({"_before_full": _non_empty_object("_before"), "_after_full": _non_empty_object("_after")})
+    objects = " AND ".join(f"coalesce({name}__k IN ('{J.NULL}', '{J.OBJECT}'), true)" for name in ("_before", "_after", "_tx_v"))
+    tables = ", ".join(f"'{name}'" for name in entities)
+    return J.with_sql(df, {
+        "op": "CASE WHEN body_is_object THEN _op_s END",
+        "envelope_ok": f"""CASE WHEN body_is_object THEN coalesce(
+            size(array_except(body_keys, array{ENVELOPE_MEMBERS})) = 0
+            AND _op_s IN {OPS}
+            AND (_ts_v IS NULL OR _ts_int > 0)
+            AND source_ok
+            AND (table_name IS NULL OR length(table_name) = 0 OR lower(table_name) IN ({tables}))
+            AND {objects}
+            AND CASE WHEN _op_s = 'd' THEN _before_full OR _after_full ELSE _after_full END
+            AND lsn_ok, false) END""",
+        "env_ts_ms": "CASE WHEN _ts_v IS NULL THEN _clock_ms ELSE _ts_int END",
+    })
+
+
+def _route(df: DataFrame, entities: dict[str, Entity]) -> DataFrame:
+    of_topic = " ".join(f"WHEN contains(lower(topic), '{e.marker}') THEN '{name}'" for name, e in entities.items())
+    df = J.with_sql(df, {
+        "topic_entity": f"CASE {of_topic} END",
+        "source_entity": "CASE WHEN length(table_name) > 0 THEN lower(table_name) END",
+    })
+    df = J.with_sql(df, {"route": """CASE WHEN envelope_ok THEN CASE
+        WHEN source_entity <> topic_entity THEN 'mismatch'
+        WHEN coalesce(source_entity, topic_entity) IS NOT NULL THEN 'ok' ELSE 'unknown' END END"""})
+    return J.with_sql(df, {"entity": "CASE WHEN route = 'ok' THEN coalesce(source_entity, topic_entity) END"})
+
+
+def _image(df: DataFrame, entities: dict[str, Entity]) -> DataFrame:
+    df = J.with_sql(df, {"_image": f"""CASE WHEN route = 'ok' THEN CASE
+        WHEN {_UPSERT} THEN _after WHEN _before_full THEN _before ELSE _after END END"""})
+    df = df.withColumn("image_keys", J.object_keys(F.col("_image")))
+    return J.with_sql(df, {"empty_image": "CASE WHEN route = 'ok' THEN coalesce(size(image_keys) = 0, true) END"})
+
+
+def _contract(df: DataFrame, entities: dict[str, Entity]) -> DataFrame:
+    problems, key_text, values = [], [], {}
+    for name, entity in entities.items():
+        # Each entity reads only its own rows' images.
+        prefix = f"_m_{name}_"
+        df = J.with_sql(df, {f"_image_{name}": f"CASE WHEN entity = '{name}' THEN _image END"})
+        df = entity.with_image_members(df, f"_image_{name}", prefix).drop(f"_image_{name}")
+        df = entity.with_values(df, prefix)
+        problems.append(f"WHEN '{name}' THEN {entity.problems(prefix, 'image_keys')}")
+        key_text.append(f"WHEN '{name}' THEN {J.as_text(f'{prefix}{entity.key}')}")
+        members = ", ".join(f"'{member}', `{prefix}{member}__n`" for member in entity.member_names)
+        values[f"_v_{name}"] = f"CASE WHEN entity = '{name}' THEN named_struct({members}) END"
+    df = J.with_sql(df, {
+        "_problems": f"CASE WHEN NOT empty_image AND {_UPSERT} THEN CASE entity {' '.join(problems)} END END",
+        "_key_text": f"CASE WHEN NOT empty_image THEN CASE entity {' '.join(key_text)} END END",
+        **values,
+    }).drop(*(f"_m_{name}_{member}__n" for name, entity in entities.items() for member in entity.member_names))
+    return J.with_sql(df, {
+        "delete_key": "CASE WHEN op = 'd' THEN _key_text END",
+        "violations": "array_sort(array_distinct(transform(_problems, p -> p.member)))",
+        "contract_ok": f"CASE WHEN NOT empty_image THEN CASE WHEN {_UPSERT} THEN size(_problems) = 0 ELSE _key_text IS NOT NULL END END",
+    })
+
+
+def _outcome(df: DataFrame, entities: dict[str, Entity]) -> DataFrame:
+    df = J.with_sql(df, {"error_type": f"""CASE
+        WHEN NOT decoded THEN '{JSON_DECODE_ERROR}'
+        WHEN NOT body_is_object THEN '{INVALID_PAYLOAD_STRUCTURE}'
+        WHEN NOT envelope_ok THEN '{ENVELOPE_VALIDATION_ERROR}'
+        WHEN route = 'mismatch' THEN '{TOPIC_SOURCE_MISMATCH}'
+        WHEN route = 'unknown' THEN '{UNKNOWN_ENTITY_TYPE}'
+        WHEN empty_image THEN '{EMPTY_RECORD_DATA}'
+        WHEN NOT contract_ok THEN '{SCHEMA_CONTRACT_VIOLATION}' END"""})
+    df = J.with_sql(df, {
+        "status": f"CASE WHEN error_type IS NULL THEN '{ACCEPTED}' ELSE '{QUARANTINED}' END",
+        "out_entity": f"CASE WHEN error_type = '{TOPIC_SOURCE_MISMATCH}' THEN source_entity ELSE entity END",
+        "out_op": "CASE WHEN envelope_ok THEN op END",
+        "key": f"""CASE WHEN error_type IS NULL THEN _key_text
+            WHEN error_type = '{SCHEMA_CONTRACT_VIOLATION}' THEN coalesce(_key_text, '') END""",
+    })
+    return df.withColumn("event_id", event_id(F.col("topic"), F.col("partition"), F.col("offset")))
+
+
+# The stages in order; each needs the columns of those before it.
+DECODE, UNWRAP, SOURCE, ENVELOPE, ROUTE, IMAGE, CONTRACT, OUTCOME = STAGES = (
+    _decode, _unwrap, _source, _envelope, _route, _image, _contract, _outcome
+)
 
 
 def classify(
     messages: DataFrame,
     clock: Column | None = None,
     entities: dict[str, Entity] = ENTITIES,
+    last: Callable[[DataFrame, dict[str, Entity]], DataFrame] = OUTCOME,
 ) -> DataFrame:
-    """Add every stage's columns to a message DataFrame.
+    """Add every stage's columns to a message DataFrame, up to the stage ``last``.
 
     ``messages`` needs ``topic``, ``partition``, ``offset`` and ``value``;
     other columns are carried. ``clock`` is the run's processing time, used
@@ -100,232 +238,19 @@ def classify(
     re-reading the document.
     """
     clock = clock if clock is not None else F.current_timestamp()
-    clock_ms = F.unix_millis(clock.cast("timestamp"))
-
-    decoded, doc = J.strict_parse(F.col("value"))
-    df = messages.withColumns({"decoded": decoded, "_doc": doc})
-
-    # -- unwrap -------------------------------------------------------------
-    df = df.withColumn("_payload", J.member(F.col("_doc"), "payload"))
-    df = df.withColumn(
-        "has_payload",
-        F.when(
-            F.col("decoded"),
-            J.as_object(F.col("_doc")).isNotNull() & F.col("_payload").isNotNull(),
-        ),
-    )
-    df = df.withColumn(
-        "_body",
-        F.when(F.col("decoded"), F.when(F.col("has_payload"), F.col("_payload")).otherwise(F.col("_doc"))),
-    ).drop("_payload")
-    df = df.withColumn("body_keys", J.object_keys(F.col("_body")))
-    df = df.withColumn("body_is_object", F.when(F.col("decoded"), F.col("body_keys").isNotNull()))
-
-    # -- envelope members and source block ---------------------------------
-    df = J.with_members(df, "_body", _BODY_MEMBERS)
-    df = df.withColumn(
-        "source_is_object",
-        F.coalesce(F.col("body_is_object") & (F.col("_source__k") == J.OBJECT), F.lit(False)),
-    )
-    df = J.with_members(df, "_source", _SOURCE_MEMBERS)
-
-    def m(name: str) -> tuple[Column, Column]:
-        return J.ref(_SOURCE_MEMBERS[name])
-
-    text_ok = F.lit(True)
-    for name in SOURCE_TEXT_MEMBERS:
-        v, k = m(name)
-        text_ok = text_ok & (v.isNull() | k.isin(J.NULL, J.STRING))
-    tx_v, tx_k = m("txId")
-    tx_int = J.integer_like(tx_v, allow_boolean=False, k=tx_k)
-    snap_v, snap_k = m("snapshot")
-    sts_v, sts_k = m("ts_ms")
-    sts_int = J.integer_like(sts_v, allow_boolean=False, k=sts_k)
-    lsn_v, lsn_k = m("lsn")
-    conn_v, conn_k = m("connector")
-    df = df.withColumns({"tx_id": tx_int, "source_ts_ms": sts_int})
-    tx_ok = tx_v.isNull() | (tx_k == J.NULL) | F.col("tx_id").isNotNull()
-    snap_ok = snap_v.isNull() | snap_k.isin(J.NULL, J.STRING, J.BOOLEAN)
-    sts_ok = sts_v.isNull() | F.coalesce(F.col("source_ts_ms") > 0, F.lit(False))
-    lsn_raw, lsn_ok, lsn = parse_position(lsn_v, lsn_k)
-    obj = F.col("source_is_object")
-    df = df.withColumns(
-        {
-            "source_ok": F.when(obj, text_ok & tx_ok & snap_ok & sts_ok),
-            "version": J.as_string(*m("version")),
-            "connector": F.when(conn_v.isNull(), F.lit("postgresql")).otherwise(
-                J.as_string(conn_v, conn_k)
-            ),
-            "name": J.as_string(*m("name")),
-            "snapshot": F.when(snap_v.isNull(), F.lit("false"))
-            .when(snap_k == J.BOOLEAN, F.try_variant_get(snap_v, "$", "boolean").cast("string"))
-            .otherwise(J.as_string(snap_v, snap_k)),
-            "db": J.as_string(*m("db")),
-            "schema_name": J.as_string(*m("schema")),
-            "table_name": J.as_string(*m("table")),
-            "lsn_text": J.as_text(lsn_v, lsn_k),
-            "sequence": J.as_string(*m("sequence")),
-            "lsn_raw": F.when(obj, lsn_raw),
-            "lsn_ok": F.when(obj, lsn_ok),
-            "lsn": F.when(obj, lsn),
-        }
-    )
-
-    # -- envelope -----------------------------------------------------------
-    op_str = J.as_string(*J.ref("_op_v"))
-    ts_v, ts_k = J.ref("_ts_v")
-    df = df.withColumns({"_op_s": op_str, "_ts_int": J.integer_like(ts_v, allow_boolean=False, k=ts_k)})
-    ts_ok = ts_v.isNull() | F.coalesce(F.col("_ts_int") > 0, F.lit(False))
-    table = F.col("table_name")
-    table_ok = table.isNull() | (F.length(table) == 0) | F.lower(table).isin(*list(entities))
-
-    def null_or_object(col: str) -> Column:
-        return F.col(col).isNull() | F.col(J.kind_column(col)).isin(J.NULL, J.OBJECT)
-
-    images_ok = null_or_object("_before") & null_or_object("_after") & null_or_object("_tx_v")
-    df = df.withColumns(
-        {"_before_full": _non_empty_object(F.col("_before")), "_after_full": _non_empty_object(F.col("_after"))}
-    )
-    op_s = F.col("_op_s")
-    needs_ok = F.when(op_s.isin(*UPSERT_OPS), F.col("_after_full")).when(
-        op_s == "d", F.col("_before_full") | F.col("_after_full")
-    )
-    members_ok = F.size(J.keys_outside(F.col("body_keys"), ENVELOPE_MEMBERS)) == 0
-    envelope_ok = (
-        members_ok
-        & F.coalesce(op_s.isin(*OPS), F.lit(False))
-        & ts_ok
-        & F.coalesce(F.col("source_ok"), F.lit(False))
-        & table_ok
-        & images_ok
-        & F.coalesce(needs_ok, F.lit(False))
-        & F.coalesce(F.col("lsn_ok"), F.lit(False))
-    )
-    df = df.withColumns(
-        {
-            "op": F.when(F.col("body_is_object"), op_s),
-            "envelope_ok": F.when(F.col("body_is_object"), F.coalesce(envelope_ok, F.lit(False))),
-            "env_ts_ms": F.when(ts_v.isNull(), clock_ms).otherwise(F.col("_ts_int")),
-        }
-    )
-
-    # -- routing ------------------------------------------------------------
-    topic_l = F.lower(F.col("topic"))
-    topic_entity = F.lit(None).cast("string")
-    for name in reversed(list(entities)):
-        topic_entity = F.when(topic_l.contains(entities[name].marker), F.lit(name)).otherwise(
-            topic_entity
-        )
-    source_entity = F.when(F.length(table) > 0, F.lower(table))
-    df = df.withColumns({"topic_entity": topic_entity, "source_entity": source_entity})
-    te, se = F.col("topic_entity"), F.col("source_entity")
-    routed = F.coalesce(se, te)
-    route = (
-        F.when(se.isNotNull() & te.isNotNull() & (se != te), F.lit("mismatch"))
-        .when(routed.isNotNull(), F.lit("ok"))
-        .otherwise(F.lit("unknown"))
-    )
-    df = df.withColumn("route", F.when(F.col("envelope_ok"), route))
-    df = df.withColumn("entity", F.when(F.col("route") == "ok", routed))
-
-    # -- row image ------------------------------------------------------------
-    op = F.col("op")
-    image = F.when(op.isin(*UPSERT_OPS), F.col("_after")).when(
-        op == "d", F.when(F.col("_before_full"), F.col("_before")).otherwise(F.col("_after"))
-    )
-    df = df.withColumn("_image", F.when(F.col("route") == "ok", image))
-    df = df.withColumn("image_keys", J.object_keys(F.col("_image")))
-    df = df.withColumn(
-        "empty_image",
-        F.when(F.col("route") == "ok", F.coalesce(F.size(F.col("image_keys")) == 0, F.lit(True))),
-    )
-
-    # -- contracts ------------------------------------------------------------
-    # Each entity reads only its own rows' images.
-    for name, ent in entities.items():
-        df = df.withColumn(f"_image_{name}", F.when(F.col("entity") == name, F.col("_image")))
-        df = ent.with_image_members(df, f"_image_{name}", f"_m_{name}_").drop(f"_image_{name}")
-    problems = F.lit(None).cast("array<struct<member:string,rule:string>>")
-    key_text = F.lit(None).cast("string")
-    value_structs = {}
-    for name, ent in entities.items():
-        prefix = f"_m_{name}_"
-        ent_problems, ent_values = ent.check(prefix, F.col("image_keys"))
-        problems = F.when(F.col("entity") == name, ent_problems).otherwise(problems)
-        kv = J.as_text(*J.ref(f"{prefix}{ent.key}"))
-        key_text = F.when(F.col("entity") == name, kv).otherwise(key_text)
-        value_structs[f"_v_{name}"] = F.when(
-            F.col("entity") == name, F.struct(*[c.alias(k) for k, c in ent_values.items()])
-        )
-    upsert = F.col("op").isin(*UPSERT_OPS)
-    is_delete = F.col("op") == "d"
-    in_contract = (F.col("route") == "ok") & ~F.col("empty_image")
-    df = df.withColumns(
-        {
-            "_problems": F.when(in_contract & upsert, problems),
-            "_key_text": F.when(in_contract, key_text),
-            **value_structs,
-        }
-    )
-    df = df.withColumns(
-        {
-            "delete_key": F.when(in_contract & is_delete, F.col("_key_text")),
-            "violations": F.when(
-                in_contract & upsert,
-                F.array_sort(F.array_distinct(F.transform(F.col("_problems"), lambda p: p["member"]))),
-            ),
-        }
-    )
-    df = df.withColumn(
-        "contract_ok",
-        F.when(
-            in_contract,
-            F.when(upsert, F.size(F.col("_problems")) == 0).otherwise(F.col("delete_key").isNotNull()),
-        ),
-    )
-
-    # -- outcome --------------------------------------------------------------
-    error_type = (
-        F.when(~F.col("decoded"), F.lit(JSON_DECODE_ERROR))
-        .when(~F.col("body_is_object"), F.lit(INVALID_PAYLOAD_STRUCTURE))
-        .when(~F.col("envelope_ok"), F.lit(ENVELOPE_VALIDATION_ERROR))
-        .when(F.col("route") == "mismatch", F.lit(TOPIC_SOURCE_MISMATCH))
-        .when(F.col("route") == "unknown", F.lit(UNKNOWN_ENTITY_TYPE))
-        .when(F.col("empty_image"), F.lit(EMPTY_RECORD_DATA))
-        .when(~F.col("contract_ok"), F.lit(SCHEMA_CONTRACT_VIOLATION))
-    )
-    df = df.withColumn("error_type", error_type)
-    et = F.col("error_type")
-    accepted = et.isNull()
-    key_for_violation = F.when(
-        F.coalesce(F.length(F.col("_key_text")), F.lit(0)) > 0, F.col("_key_text")
-    ).otherwise(F.lit(""))
-    out_entity = F.when(
-        accepted | et.isin(EMPTY_RECORD_DATA, SCHEMA_CONTRACT_VIOLATION), F.col("entity")
-    ).when(et == TOPIC_SOURCE_MISMATCH, F.col("source_entity"))
-    early = et.isin(JSON_DECODE_ERROR, INVALID_PAYLOAD_STRUCTURE, ENVELOPE_VALIDATION_ERROR)
-    out_op = F.when(accepted | ~early, F.col("op"))
-    out_key = F.when(accepted, F.col("_key_text")).when(
-        et == SCHEMA_CONTRACT_VIOLATION, key_for_violation
-    )
-    df = df.withColumns(
-        {
-            "event_id": event_id(F.col("topic"), F.col("partition"), F.col("offset")),
-            "status": F.when(accepted, F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED)),
-            "out_entity": out_entity,
-            "out_op": out_op,
-            "key": out_key,
-        }
-    )
+    df = messages.withColumn("_clock_ms", F.unix_millis(clock.cast("timestamp")))
+    for stage in STAGES[: STAGES.index(last) + 1]:
+        df = stage(df, entities)
+    df = df.drop("_clock_ms")
     # Observing the outcome counts records them as query metrics and also
     # fences the cascade: Catalyst does not push later filters through an
     # observation, so a filter on, say, ``status`` is not rewritten into a
     # copy of every stage's expression evaluated at the scan.
+    counts = {"accepted": ACCEPTED, "quarantined": QUARANTINED} if last is OUTCOME else {}
     return df.observe(
         f"classified_{uuid.uuid4().hex[:8]}",
         F.count(F.lit(1)).alias("processed_events"),
-        F.count_if(F.col("status") == ACCEPTED).alias("accepted"),
-        F.count_if(F.col("status") == QUARANTINED).alias("quarantined"),
+        *(F.count_if(F.col("status") == status).alias(name) for name, status in counts.items()),
     )
 
 
@@ -440,7 +365,7 @@ def contract_stage(c: DataFrame, entity: Entity) -> DataFrame:
         (F.col("entity") == entity.name) & F.col("op").isin(*UPSERT_OPS) & ~F.col("empty_image")
     ).select(
         *POSITION,
-        J.as_string(*J.ref(f"_m_{entity.name}_{entity.key}")).alias(entity.key),
+        F.expr(J.as_string(f"_m_{entity.name}_{entity.key}")).alias(entity.key),
         passes.alias("passes"),
         F.col("violations"),
         *normalised,

@@ -42,10 +42,10 @@ def clock() -> Column:
 # -- shared inputs ------------------------------------------------------------------
 
 
-def classified(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every topic record with the results of every validation stage."""
+def classified(spark: SparkSession, tables_dir: str, last=V.OUTCOME) -> DataFrame:
+    """Every topic record with the results of the validation stages up to ``last``."""
     configure_session(spark)
-    return V.classify(TB.spread(TB.messages(spark, tables_dir), spark), clock())
+    return V.classify(TB.spread(TB.messages(spark, tables_dir), spark), clock(), last=last)
 
 
 def changelog(spark: SparkSession, tables_dir: str, entity: Entity) -> DataFrame:
@@ -87,52 +87,52 @@ def _upsert_and_store(spark: SparkSession, tables_dir: str, entity: Entity, job:
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each topic record's value is exactly one strict JSON document."""
-    return V.decode_stage(classified(spark, tables_dir))
+    return V.decode_stage(classified(spark, tables_dir, V.DECODE))
 
 
 def unwrap_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The change-event body of each decoded record and whether it is an object."""
-    return V.unwrap_stage(classified(spark, tables_dir))
+    return V.unwrap_stage(classified(spark, tables_dir, V.UNWRAP))
 
 
 def envelope_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Envelope rules (members, op, time, source block, images, log position) per body."""
-    return V.envelope_stage(classified(spark, tables_dir))
+    return V.envelope_stage(classified(spark, tables_dir, V.ENVELOPE))
 
 
 def source_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checked and defaulted source block values per change event."""
-    return V.source_stage(classified(spark, tables_dir))
+    return V.source_stage(classified(spark, tables_dir, V.SOURCE))
 
 
 def log_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every change event's log position as one 64-bit number, malformed ones flagged."""
-    return V.position_stage(classified(spark, tables_dir))
+    return V.position_stage(classified(spark, tables_dir, V.SOURCE))
 
 
 def entity_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The entity each valid envelope routes to, from source table then topic."""
-    return V.routing_stage(classified(spark, tables_dir))
+    return V.routing_stage(classified(spark, tables_dir, V.ROUTE))
 
 
 def row_image(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The row image each routed change carries."""
-    return V.image_stage(classified(spark, tables_dir))
+    return V.image_stage(classified(spark, tables_dir, V.IMAGE))
 
 
 def order_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order images checked against the order contract, with normalised values."""
-    return V.contract_stage(classified(spark, tables_dir), ORDERS)
+    return V.contract_stage(classified(spark, tables_dir, V.CONTRACT), ORDERS)
 
 
 def inventory_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inventory images checked against the inventory contract, with normalised stock."""
-    return V.contract_stage(classified(spark, tables_dir), INVENTORY)
+    return V.contract_stage(classified(spark, tables_dir, V.CONTRACT), INVENTORY)
 
 
 def delete_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The entity key of every delete, and whether it is present."""
-    return V.delete_key_stage(classified(spark, tables_dir))
+    return V.delete_key_stage(classified(spark, tables_dir, V.CONTRACT))
 
 
 def message_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
