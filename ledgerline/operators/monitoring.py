@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.positions import hex_pair_to_long
 from ledgerline.operators import validation as V
-from ledgerline.operators.ranking import exact_percentiles, with_global_rank, with_previous
+from ledgerline.operators.ranking import exact_percentiles, with_global_rank, with_neighbours
 
 PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
@@ -148,7 +148,7 @@ def replication_progress(samples: DataFrame) -> DataFrame:
     rows = samples.distinct().select(
         "slot_name", "sampled_at", hex_pair_to_long("confirmed_flush_lsn").alias("confirmed_lsn")
     )
-    prev = with_previous(rows, ["slot_name"], ["sampled_at"], ["confirmed_lsn"])
+    prev = with_neighbours(rows, ["slot_name"], ["sampled_at"], ["confirmed_lsn"])
     moved = F.col("prev_confirmed_lsn").isNotNull() & ~F.col("confirmed_lsn").eqNullSafe(
         F.col("prev_confirmed_lsn")
     )

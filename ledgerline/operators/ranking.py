@@ -7,12 +7,14 @@ count) is broadcast back, and a row's rank is its partition's offset plus
 its position inside the partition. A group holding a third of all rows is
 split across many sorted partitions like any other data.
 
-Exact percentiles, "previous row" comparisons and run detection build on it
-with equi-joins and aggregations only.
+Exact percentiles, neighbouring rows and running maxima work on the blocks of such a
+sort: each block is scanned alone, and one row per block carries over what the next needs.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +43,23 @@ def with_global_rank(df: DataFrame, order: list[Column], rank_col: str = "_rank"
     )
 
 
+def with_start(df: DataFrame, order: list[Column], weight: str) -> DataFrame:
+    """Add ``_start``: the sum of ``weight`` over all earlier rows in the total order ``order``."""
+    rows = _in_blocks(df, order)
+    earlier = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy("_block").agg(F.sum(weight).alias("_sum"))
+    blocks = sums.select(
+        "_block", F.sum("_sum").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)).alias("_before")
+    )
+    inside = F.coalesce(F.sum(weight).over(earlier), F.lit(0))
+    return (
+        rows.withColumn("_inside", inside)
+        .join(F.broadcast(blocks), "_block")
+        .withColumn("_start", F.col("_inside") + F.coalesce(F.col("_before"), F.lit(0)))
+        .drop("_block", "_inside", "_before")
+    )
+
+
 def exact_percentiles(
     df: DataFrame, group_cols: list[str], value_col: str, percentiles: dict[str, float]
 ) -> DataFrame:
@@ -49,67 +68,94 @@ def exact_percentiles(
     For ``n`` non-null values the percentile ``p`` sits at 0-based rank
     ``p * (n - 1)`` of the sorted values, as NumPy's default method. Returns
     one row per group with one column per entry of ``percentiles``.
+
+    Equal values are counted first and the counts are ranked, so neither a large
+    group nor a very common value fills one task.
     """
-    data = df.where(F.col(value_col).isNotNull()).select(*group_cols, value_col)
-    ranked = with_global_rank(data, [F.col(c) for c in group_cols] + [F.col(value_col)])
-    per_group = ranked.groupBy(*group_cols).agg(
-        F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
-    wanted = per_group.select(
-        *group_cols,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(name).alias("name"),
-                        ((F.col("_n") - 1).cast("double") * F.lit(p)).alias("pos"),
-                        F.col("_first").alias("first"),
-                    )
-                    for name, p in percentiles.items()
-                ]
-            )
-        ).alias("w"),
-    ).select(
-        *group_cols,
-        F.col("w.name").alias("_name"),
-        (F.col("w.first") + F.floor("w.pos")).cast("bigint").alias("_lo"),
-        (F.col("w.first") + F.ceil("w.pos")).cast("bigint").alias("_hi"),
-        (F.col("w.pos") - F.floor("w.pos")).alias("_frac"),
-    )
-    needed = wanted.select(F.explode(F.array("_lo", "_hi")).alias("_rank")).distinct()
-    picked = ranked.join(needed, "_rank").select("_rank", F.col(value_col).alias("_v"))
-    lo = picked.select(F.col("_rank").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = picked.select(F.col("_rank").alias("_hi"), F.col("_v").alias("_vhi"))
-    values = wanted.join(lo, "_lo").join(hi, "_hi").select(
-        *group_cols,
-        "_name",
-        (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("_p"),
-    )
-    return values.groupBy(*group_cols).agg(
-        *[F.max(F.when(F.col("_name") == name, F.col("_p"))).alias(name) for name in percentiles]
+    counted = df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n"))
+    placed = with_start(counted, [F.col(c) for c in (*group_cols, value_col)], "_n")
+    groups = placed.groupBy(*(F.col(c).alias(f"_of_{c}") for c in group_cols)).agg(
+        F.min("_start").alias("_first"), (F.sum("_n") - 1).alias("_last")
     )
+    same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in group_cols))
+    rank = F.col("_start") - F.col("_first")
+
+    def at(place: Column) -> Column:
+        return F.max(F.when((rank <= place) & (place < rank + F.col("_n")), F.col(value_col)))
+
+    found = {}
+    for name, p in percentiles.items():
+        place = F.col("_last").cast("double") * F.lit(p)
+        found[f"_low_{name}"], found[f"_high_{name}"] = at(F.floor(place)), at(F.ceil(place))
+        found[f"_share_{name}"] = F.max(place - F.floor(place))
+    rows = placed.join(groups, same).groupBy(*group_cols).agg(*(c.alias(name) for name, c in found.items()))
+    low, high, share = ((lambda name, part=part: F.col(f"_{part}_{name}")) for part in ("low", "high", "share"))
+    return rows.select(*group_cols, *((low(n) + (high(n) - low(n)) * share(n)).alias(n) for n in percentiles))
 
 
-def with_previous(
-    df: DataFrame, partition_cols: list[str], order_cols: list[str], carry: list[str]
+def _in_blocks(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Rows dealt to blocks that follow each other in a total order, in column ``_block``.
+
+    The rows are checkpointed, so that every later step sees the same blocks.
+    """
+    return df.orderBy(*order).withColumn("_block", F.spark_partition_id()).checkpoint()
+
+
+def with_neighbours(
+    df: DataFrame, group_cols: list[str], order_cols: list[str], previous: list[str], following: list[str] = ()
 ) -> DataFrame:
-    """Add ``prev_<c>`` for each ``carry`` column: the value on the previous row of the
-    same partition in ``order_cols`` order (NULL on a partition's first row), plus
-    ``_is_first``."""
-    order = [F.col(c) for c in partition_cols + order_cols]
-    ranked = with_global_rank(df, order)
-    prev = ranked.select(
-        (F.col("_rank") + 1).alias("_rank"),
-        *[F.col(c).alias(f"_prevkey_{c}") for c in partition_cols],
-        *[F.col(c).alias(f"prev_{c}") for c in carry],
-        F.lit(True).alias("_has_prev"),
+    """Add ``prev_<c>`` and ``next_<c>``: values on the row before and after in the same group.
+
+    They are NULL on a group's first and last row; ``_is_first`` and ``_is_last`` tell these.
+    Neighbours are found within blocks of the sorted rows; only the first and the last row
+    of each block are compared across blocks, so a large group is spread over tasks.
+    """
+    order = [F.col(c) for c in (*group_cols, *order_cols)]
+    rows = _in_blocks(df, order)
+    near = Window.partitionBy("_block", *group_cols).orderBy(*order_cols)
+    group, place = F.struct(*group_cols), F.struct(*order)
+    rows = rows.withColumns({
+        "_before": F.lag(F.struct(F.lit(True).alias("found"), *previous)).over(near),
+        "_after": F.lead(F.struct(F.lit(True).alias("found"), *following)).over(near),
+    })
+    edges = rows.groupBy("_block").agg(
+        F.max_by(F.struct(group.alias("group"), F.struct(F.lit(True).alias("found"), *previous).alias("row")), place).alias("last"),
+        F.min_by(F.struct(group.alias("group"), F.struct(F.lit(True).alias("found"), *following).alias("row")), place).alias("first"),
     )
-    joined = ranked.join(prev, "_rank", "left")
-    same = F.coalesce(F.col("_has_prev"), F.lit(False))
-    for c in partition_cols:
-        same = same & F.col(c).eqNullSafe(F.col(f"_prevkey_{c}"))
-    return joined.select(
-        *ranked.columns,
-        *[F.when(same, F.col(f"prev_{c}")).alias(f"prev_{c}") for c in carry],
-        (~same).alias("_is_first"),
+    # One row for each block.
+    blocks = Window.orderBy("_block")
+    edges = edges.select("_block", F.lag("last").over(blocks).alias("_left"), F.lead("first").over(blocks).alias("_right"))
+    rows = rows.join(F.broadcast(edges), "_block").withColumns({
+        "_before": F.coalesce("_before", F.when(F.col("_left.group").eqNullSafe(group), F.col("_left.row"))),
+        "_after": F.coalesce("_after", F.when(F.col("_right.group").eqNullSafe(group), F.col("_right.row"))),
+    })
+    return rows.select(
+        *df.columns,
+        *(F.col("_before")[c].alias(f"prev_{c}") for c in previous),
+        *(F.col("_after")[c].alias(f"next_{c}") for c in following),
+        F.col("_before").isNull().alias("_is_first"),
+        F.col("_after").isNull().alias("_is_last"),
+    )
+
+
+def with_running_max(df: DataFrame, group_cols: list[str], order_cols: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``value`` on earlier rows of the same group, NULL on the first.
+
+    Each block of the sorted rows is scanned alone. A group reaches into a block from
+    the one before only if it is that one's last, so one row for each block carries all that is needed.
+    """
+    order = [F.col(c) for c in (*group_cols, *order_cols)]
+    rows = _in_blocks(df, order)
+    group = F.struct(*group_cols)
+    earlier = Window.partitionBy("_block", *group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_inside", F.max(value).over(earlier))
+    sums = rows.groupBy("_block", group.alias("_group")).agg(F.max(value).alias("_most"))
+    sums = sums.groupBy("_block").agg(F.max(F.struct("_group", "_most")).alias("_end"))
+    over_blocks = Window.partitionBy("_end._group").orderBy("_block")
+    sums = sums.withColumn("_so_far", F.max("_end._most").over(over_blocks))
+    carried = sums.select(
+        "_block", F.lag(F.struct(F.col("_end._group").alias("group"), F.col("_so_far").alias("most"))).over(Window.orderBy("_block")).alias("_left")
     )
+    rows = rows.join(F.broadcast(carried), "_block")
+    outside = F.when(F.col("_left.group").eqNullSafe(group), F.col("_left.most"))
+    return rows.withColumn(name, F.greatest("_inside", outside)).select(*df.columns, name)

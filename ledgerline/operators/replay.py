@@ -2,9 +2,9 @@
 
 Merging batch after batch is the same as taking, per key, a running maximum
 of the batches' winners. So a replay of many micro-batches is one
-aggregation per (key, batch), one window per key over that key's batch
-winners (at most one row per batch, however hot the key) and one small
-window over the per-batch totals.
+aggregation per (key, batch), one running maximum per key over that key's
+batch winners (spread over tasks, however hot the key) and one small window over
+the per-batch totals.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.entities import Entity
-from ledgerline.operators.ranking import with_global_rank
+from ledgerline.operators.ranking import with_global_rank, with_running_max
 from ledgerline.operators.state import (
     active,
     arrival_order,
@@ -61,8 +61,7 @@ def microbatch_replay(
                     F.coalesce(F.col("_is_deleted"), F.lit(False)).alias("del")).alias("t"),
     )
     keyed = keyed.join(stored, key, "left")
-    before = Window.partitionBy(key).orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
-    keyed = keyed.withColumn("_prev_w", F.max("w").over(before))
+    keyed = with_running_max(keyed, [key], ["batch_no"], "w", "_prev_w")
     prev = F.greatest(F.col("t"), F.col("_prev_w"))
     keyed = keyed.withColumn("prev", prev).withColumn("after", F.greatest(F.col("prev"), F.col("w")))
     absent = F.col("prev").isNull()
