@@ -142,6 +142,6 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_benchmark(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that hold no benchmark window, all columns kept."""
     found = contamination(documents.select("doc_id", "text"), corpus_table(spark, tables_dir, "benchmark", "item_id", "text"))
-    hit = found.where("n_hit > 0").select(F.col("doc").alias("_doc"), F.col("version").alias("_version"))
+    hit = found.where("n_hit > 0").select(F.col("doc").alias("_hit_doc"), F.col("version").alias("_hit_version"))
     doc, version = F.coalesce(documents["doc_id"], F.lit(0)), F.xxhash64(F.coalesce(documents["text"], F.lit("")))
-    return documents.join(hit, (doc == F.col("_doc")) & (version == F.col("_version")), "left_anti")
+    return documents.join(hit, (doc == F.col("_hit_doc")) & (version == F.col("_hit_version")), "left_anti")

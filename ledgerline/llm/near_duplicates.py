@@ -7,11 +7,10 @@ first. Two texts share a register with the probability Jaccard similarity of
 their weighted shingles. Arrivals later than a text's latest register cannot
 change anything, so a shingle's arrivals stop there.
 
-Texts that agree on a whole band of registers are candidates. What is linked
-becomes one class, and a band's group then holds one text per class, another one
-at each turn. Groups of up to SMALL_GROUP classes are compared completely, larger
-ones with one leader per turn, until several turns on end link nothing new. By then
-most copies have met. All candidates that are still in different classes follow:
+Texts that agree on a whole band of registers are candidates. Groups of up to
+SMALL_GROUP texts are compared completely, larger ones with one leader, the text that meets
+most others. What is linked becomes one class. By then most copies have met.
+All candidates that are still in different classes follow:
 parity sketches of their shingle sets rule out the pairs that cannot be similar,
 and every other pair is compared. So no candidate is left out, however large its group.
 """
@@ -34,8 +33,6 @@ BANDS = 24
 ROWS = 4
 REGISTERS = BANDS * ROWS
 SMALL_GROUP = 16
-# Other texts of each class are tried until so many turns on end have linked nothing.
-IDLE_TURNS = 2
 # 64-bit words of a sketch. More of them rule out more pairs and never a similar one.
 SKETCH_WORDS = 16
 # Texts of one group that a task sets against as many others at a time.
@@ -170,11 +167,11 @@ def connected(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for all linked nodes but the roots, the least node of each component.
 
     Large-star and small-star steps by turns: all larger neighbours of a node,
-    then all smaller ones, are linked to its least neighbour. Stars, which most
-    components are, need one or two turns.
+    then all smaller ones, are linked to its least neighbour. It ends when every node has
+    one root that has none itself. Stars, which most components are, need one turn.
     """
     edges = edges.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
-    edges, before = edges.where("node <> root").distinct(), None
+    edges = edges.where("node <> root").distinct()
     while True:
         both = edges.union(edges.select("root", "node"))
         least = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("to"))
@@ -184,10 +181,10 @@ def connected(edges: DataFrame) -> DataFrame:
             F.struct("node", F.col("to").alias("root")), F.struct(F.col("root").alias("node"), F.col("to").alias("root"))
         )).alias("edge")).select("edge.*").where("node <> root").distinct()
         edges = saved(edges, "class-links")
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first()
-        if now == before:
+        ends = edges.select("node", F.lit(1).alias("roots"), F.lit(0).alias("leaves")).union(edges.select("root", F.lit(0), F.lit(1)))
+        ends = ends.groupBy("node").agg(F.sum("roots").alias("roots"), F.max("leaves").alias("leaves"))
+        if ends.where("roots > 1 OR roots = 1 AND leaves = 1").isEmpty():
             return edges
-        before = now
 
 
 def classes(documents: DataFrame) -> DataFrame:
@@ -210,7 +207,6 @@ def classes(documents: DataFrame) -> DataFrame:
 
 
 def _links(described: DataFrame, texts: DataFrame) -> DataFrame:
-    spark = described.sparkSession
     grouped = described.groupBy("node").agg(F.any_value("bands").alias("bands"))
     members = grouped.select("node", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
@@ -220,20 +216,10 @@ def _links(described: DataFrame, texts: DataFrame) -> DataFrame:
     sets = texts.join(centre, "node").groupBy("node").agg(F.any_value("text").alias("text"), F.max("weight").alias("weight"))
     sets = saved(sets.mapInPandas(_shingle_sets, SHINGLE_SETS), "shingle-sets")
     groups = saved(groups.select("band", "node").join(sets.select("node", "weight"), "node"), "weighted-groups")
-    links = tried = spark.createDataFrame([], "node long, root long")
-    turn = idle = 0
-    while idle < IDLE_TURNS:
-        pairs = saved(_pairs(groups, links, turn).join(tried, ["node", "root"], "left_anti"), "compared-texts")
-        found = _similar_pairs(pairs, sets)
-        tried = tried.union(pairs)
-        turn += 1
-        if found.isEmpty():
-            idle += 1
-        else:
-            idle = 0
-            links = connected(links.union(found))
-    # One pair for each text and foreign class, the most alike, mostly settles the others.
+    tried = saved(_pairs(groups), "compared-texts")
+    links = connected(_similar_pairs(tried, sets))
     rest = saved(_possible_pairs(groups, sets, links).join(tried, ["node", "root"], "left_anti"), "possible-pairs")
+    # One pair for each text and foreign class, the most alike, mostly settles the others.
     either = rest.select("node", "root", "apart", F.explode(F.array(
         F.struct(F.col("node").alias("text"), F.col("root_class").alias("class")),
         F.struct(F.col("root").alias("text"), F.col("node_class").alias("class")),
@@ -302,15 +288,10 @@ def _possible_pairs(groups: DataFrame, sets: DataFrame, links: DataFrame) -> Dat
     ).distinct()
 
 
-def _pairs(groups: DataFrame, links: DataFrame, turn: int) -> DataFrame:
-    """``(node, root)`` to compare: texts of different classes that share a band."""
-    placed = groups.join(links, "node", "left").withColumn("class", F.coalesce("root", "node"))
-    choice = F.col("weight") if turn == 0 else F.xxhash64("node", F.lit(turn))
-    one = placed.groupBy("band", "class").agg(F.max_by("node", F.struct(choice, "node")).alias("node"), F.max("weight").alias("weight"))
-    sizes = one.groupBy("band").agg(
-        F.count("*").alias("size"), F.max_by("node", F.struct("weight" if turn == 0 else F.xxhash64("node", F.lit(turn)), "node")).alias("leader")
-    )
-    open_ = saved(one.join(sizes.where("size > 1"), "band").select("band", "node", "size", "leader"), "open-groups")
+def _pairs(groups: DataFrame) -> DataFrame:
+    """``(node, root)`` to compare first: all pairs of a small group, and a large one's texts with its leader."""
+    sizes = groups.groupBy("band").agg(F.count("*").alias("size"), F.max_by("node", F.struct("weight", "node")).alias("leader"))
+    open_ = groups.join(sizes, "band")
     small = open_.where(F.col("size") <= SMALL_GROUP).groupBy("band").agg(F.collect_set("node").alias("nodes"))
     small = small.select("nodes", F.explode("nodes").alias("node")).select("node", F.explode("nodes").alias("root"))
     large = open_.where(F.col("size") > SMALL_GROUP).select("node", F.col("leader").alias("root"))
@@ -327,10 +308,10 @@ def one_of_each(documents: DataFrame) -> DataFrame:
     """One document of each class, all columns kept: the one with the least ``doc_id``."""
     found = classes(documents.select("doc_id", "text"))
     first = found.groupBy("class_node").agg(F.min(F.struct(F.coalesce("doc_id", F.lit(-(1 << 63))), "node")).alias("kept"))
-    first = saved(first.select(F.col("kept.*")).toDF("_id", "_node"), "kept-documents")
+    first = saved(first.select(F.col("kept.*")).toDF("_kept_id", "_kept_node"), "kept-documents")
     node = F.xxhash64(F.coalesce(documents["text"], F.lit("")))
     own = F.coalesce(documents["doc_id"], F.lit(-(1 << 63)))
-    kept = documents.join(first, (own == F.col("_id")) & (node == F.col("_node")), "left_semi")
+    kept = documents.join(first, (own == F.col("_kept_id")) & (node == F.col("_kept_node")), "left_semi")
     rows = documents.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("node"))
     if rows.groupBy("doc_id", "node").count().where("count > 1").isEmpty():
         return kept

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +24,17 @@ from ledgerline.llm.common import corpus_table, saved
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
+# Column that holds a document's revealing terms; no other column may have its name.
+REVEALING = "_revealing_terms"
 
 # A term discloses an identifier if it leaves at most so many bits of uncertainty about it ...
 MAX_BITS_LEFT = 1.0
 # ... and shares documents with it in at least so many independent contexts.
 MIN_CONTEXTS = 3
+# ... and is at least so many times (as a power of two) likelier to meet it than documents without the term.
+MIN_BITS_GAINED = 1.0
+# Both chances are taken so many standard errors less favourably than counted, as few documents prove little.
+ERRORS = 2.0
 NEAR_WORDS = 5
 NEAR_CHARS = 200
 
@@ -126,7 +134,9 @@ def _sightings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def revealing_terms(documents: DataFrame) -> DataFrame:
     """``(term)``: the words of the corpus that disclose an identifier.
 
-    A term's documents that hold the identifier are set against all its documents.
+    A term's documents that hold the identifier are set against all its documents, and
+    against the other documents: where an identifier is common anyway, common words
+    meet it often and still disclose nothing.
     Each distinct context counts once, however often its passage was copied, so
     copies neither make contexts nor take any away.
     """
@@ -150,10 +160,18 @@ def revealing_terms(documents: DataFrame) -> DataFrame:
     pairs = saved(pairs, "identifier-terms")
     if pairs.isEmpty():
         return pairs.select("term")
+    # Every word is counted before the join, so that common candidates do not multiply rows.
     words = documents.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-    total = words.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("all"))
-    left = -F.log2(F.least(F.col("both") / F.col("all"), F.lit(1.0)))
-    return saved(pairs.join(total, "term").where(left <= MAX_BITS_LEFT).select("term").distinct(), "revealing-terms")
+    total = words.groupBy("term").agg(F.count("*").alias("all"))
+    holding = sightings.groupBy("entity").agg(F.sum("documents").alias("holding"))
+    known = F.least(F.col("both") / F.col("all"), F.lit(1.0))
+    sure = known - ERRORS * F.sqrt(known * (1 - known) / F.col("all"))
+    others = F.greatest(F.lit(documents.count()) - F.col("all"), F.lit(0))
+    elsewhere = F.least((F.greatest(F.col("holding") - F.col("both"), F.lit(0)) + 0.5) / (others + 1), F.lit(1.0))
+    likely = elsewhere + ERRORS * F.sqrt(elsewhere * (1 - elsewhere) * others) / (others + 1)
+    reveals = (-F.log2(known) <= MAX_BITS_LEFT) & (sure >= likely * 2**MIN_BITS_GAINED)
+    found = pairs.join(total, "term").join(holding, "entity").where(reveals)
+    return saved(found.select("term").distinct(), "revealing-terms")
 
 
 def _terms_by_document(documents: DataFrame, terms: DataFrame) -> DataFrame:
@@ -167,23 +185,25 @@ def all_spans(text: str | None, terms: set[str]) -> list[Span]:
     found = identifiers(text or "")
     if terms:
         taken = sorted((start, end) for _, start, end in found)
+        starts = [start for start, _ in taken]
+        reach = [0, *accumulate((end for _, end in taken), max)]
         for word in WORD.finditer(text or ""):
-            if word[0].lower() in terms and not any(s < word.end() and word.start() < e for s, e in taken):
+            if word[0].lower() in terms and reach[bisect_left(starts, word.end())] <= word.start():
                 found.append((TERM, *word.span()))
     return found
 
 
 def with_revealing_terms(documents: DataFrame) -> DataFrame:
-    """Add ``terms``, the revealing terms in each document (null if none).
+    """Add column REVEALING, the revealing terms in each document (null if none).
 
     Documents that share a ``doc_id`` share the terms; where a text lacks one of
     them, it is simply not found there.
     """
     terms = revealing_terms(documents)
     if terms.isEmpty():
-        return documents.withColumn("terms", F.lit(None).cast("array<string>"))
-    own = _terms_by_document(documents, terms).withColumnRenamed("doc_id", "_id")
-    return documents.join(own, documents["doc_id"].eqNullSafe(own["_id"]), "left").drop("_id")
+        return documents.withColumn(REVEALING, F.lit(None).cast("array<string>"))
+    own = _terms_by_document(documents, terms).toDF("_revealing_for", REVEALING)
+    return documents.join(own, documents["doc_id"].eqNullSafe(own["_revealing_for"]), "left").drop("_revealing_for")
 
 
 def redact(text: str | None, terms: set[str]) -> str | None:
@@ -205,7 +225,7 @@ def without_personal_data(documents: DataFrame) -> DataFrame:
     def redacted(text: pd.Series, terms: pd.Series) -> pd.Series:
         return pd.Series([redact(t, set() if s is None else set(s)) for t, s in zip(text, terms)], dtype=object)
 
-    columns = [F.col(f"`{c}`") if c != "text" else redacted("text", "terms").alias("text") for c in documents.columns]
+    columns = [F.col(f"`{c}`") if c != "text" else redacted("text", REVEALING).alias("text") for c in documents.columns]
     return with_revealing_terms(documents).select(*columns)
 
 
@@ -228,7 +248,7 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
             rows.append((*(sum(s[0] == k for s in spans) for k in KINDS), ",".join(base), ",".join(listed)))
         return pd.DataFrame(rows, columns=[*(f"n_{k}" for k in KINDS), "base", "spans"])
 
-    rows = with_revealing_terms(documents).select("doc_id", found("text", "terms").alias("found"))
+    rows = with_revealing_terms(documents).select("doc_id", found("text", REVEALING).alias("found"))
     return rows.select(
         "doc_id", *(f"found.n_{k}" for k in KINDS), F.sha2("found.base", 256).alias("base_sha256"), "found.spans"
     )

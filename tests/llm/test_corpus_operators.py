@@ -281,3 +281,35 @@ def test_near_matches_equal_brute_force(spark, tmp_path):
     want = {i: sorted(str(k) for k, item in items if near(own, item)) for i, own in rows}
     got = {r["doc_id"]: sorted(r["near_items"]) for r in decontamination.document_contamination(spark, folder).collect()}
     assert got == want and any(want.values())
+
+
+def test_common_words_survive_a_common_address(spark):
+    """The address is made up for the test. Most texts name it, so common words meet it often."""
+    rng = random.Random(21)
+    common = ["the", "and", "to", "write", "contract"]
+    rows = []
+    for i in range(28):
+        own = [*rng.sample(common, 4), *(f"w{''.join(rng.choices('abcdefgh', k=6))}" for _ in range(12))]
+        rng.shuffle(own)
+        rows.append((i, " ".join(own) + (" office@site.example" if i < 20 else " bye")))
+    frame = spark.createDataFrame(rows, DOCUMENTS)
+    assert not {r["term"] for r in privacy.revealing_terms(frame).collect()} & set(common)
+
+
+def test_terms_next_to_many_identifiers():
+    """The addresses are made up for the test."""
+    text = " ".join(f"kim{'' if i % 3 else '@'}a{i}.example kim" for i in range(200))
+    found = privacy.all_spans(text, {"kim"})
+    taken = [(s, e) for k, s, e in found if k != privacy.TERM]
+    expected = [m.span() for m in re.finditer(r"\bkim\b", text) if not any(s < m.end() and m.start() < e for s, e in taken)]
+    assert [(s, e) for k, s, e in found if k == privacy.TERM] == expected
+
+
+def test_stages_take_columns_of_any_name(spark, tmp_path):
+    rows = [(i, words(random.Random(i % 3), 40), "r", i, i) for i in range(6)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, terms string, _doc int, _id int")
+    table(spark, tmp_path, "benchmark", [(1, rows[0][1])], "item_id long, text string")
+    kept = near_duplicates.one_of_each(frame)
+    assert sorted(r["_id"] for r in kept.collect()) == [0, 1, 2]
+    assert sorted(r["_doc"] for r in decontamination.without_benchmark(spark, kept, str(tmp_path)).collect()) == [1, 2]
+    assert sorted(r["terms"] for r in privacy.without_personal_data(frame).collect()) == ["r"] * 6
