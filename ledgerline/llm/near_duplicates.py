@@ -41,8 +41,9 @@ BLOCK_TEXTS = 256
 SHINGLE_SETS = "node long, weight long, shingles binary, size int, sketch array<long>"
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_BASE = np.uint64(0x100000001B3)
-_INVERSE = np.uint64(pow(0x100000001B3, -1, 1 << 64))
+# Factor of the polynomial hashes of words, and its inverse modulo 2**64.
+BASE = np.uint64(0x100000001B3)
+INVERSE = np.uint64(pow(0x100000001B3, -1, 1 << 64))
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -64,8 +65,8 @@ def shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     start, end = edges[::2], edges[1::2]
     if not len(start):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    powers = np.cumprod(np.full(len(data), _BASE, np.uint64))
-    inverse = np.cumprod(np.full(len(data), _INVERSE, np.uint64))
+    powers = np.cumprod(np.full(len(data), BASE, np.uint64))
+    inverse = np.cumprod(np.full(len(data), INVERSE, np.uint64))
     total = np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers)
     words = mixed((total[end - 1] - total[start - 1]) * inverse[start])
     text = np.searchsorted(np.cumsum([len(e) + 1 for e in encoded]), start, side="left")

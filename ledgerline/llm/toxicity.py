@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import WordBytes, corpus_table, held_out, text_chunks
+from ledgerline.llm.common import WordBytes, corpus_table, held_out, saved, text_chunks
+from ledgerline.llm.near_duplicates import BASE, INVERSE, mixed
 
 # Bounds of the training sample, in documents: the ones with the lowest hash of
 # their id. They bound what the model is fitted on, not what it scores.
@@ -29,6 +30,8 @@ MIN_SURPRISE = 3.5  # standard deviations above the frequency in unlabelled text
 TOXIC_FROM = 0.3
 
 PREFIX_BYTES = (4, 5, 6)
+LONG_BYTES = 24
+PART_CHARACTERS = (2, 3)
 
 
 @dataclass
@@ -49,22 +52,35 @@ class ToxicityModel:
 
 
 def _term_hashes(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(text index, hash) of every word, then of every word beginning."""
+    """(text index, hash) of every word, then of every word beginning, then of parts of long words.
+
+    Scripts without spaces write a sentence as one word. Of non-ASCII words of LONG_BYTES or
+    more, all runs of two and three characters count as terms too.
+    """
     words = WordBytes(texts)
+    powers = np.cumprod(np.full(len(words.data), BASE, np.uint64))
+    inverse = np.cumprod(np.full(len(words.data), INVERSE, np.uint64))
+    total = np.cumsum((words.data.astype(np.uint64) + np.uint64(1)) * powers)
+
+    def hashed(start: np.ndarray, end: np.ndarray, kind: int) -> np.ndarray:
+        return mixed((total[end - 1] - total[start - 1]) * inverse[start]) & ~np.uint64(15) | np.uint64(kind)
+
+    yield words.text, hashed(words.start, words.end, 0)
     length = words.end - words.start
-    low = np.zeros(len(length), np.uint64)
-    whole = np.zeros(len(length), np.uint64)
-    for i in range(16):
-        byte = words.data[np.minimum(words.start + i, len(words.data) - 1)].astype(np.uint64)
-        byte[i >= length] = 0
-        whole = (whole ^ byte) * np.uint64(0x100000001B3) + np.uint64(i + 1)
-        if i < 8:
-            low |= byte << np.uint64(8 * i)
-    yield words.text, whole | np.uint64(7)
     for size in PREFIX_BYTES:
         long = length >= size
-        start = low[long] & np.uint64((1 << 8 * size) - 1)
-        yield words.text[long], (start * np.uint64(0x9E3779B97F4A7C15)) & ~np.uint64(7) | np.uint64(size)
+        yield words.text[long], hashed(words.start[long], words.start[long] + size, size)
+    high = np.cumsum(words.data >= 128)
+    dense = np.flatnonzero((length >= LONG_BYTES) & (2 * (high[words.end - 1] - high[words.start - 1]) > length))
+    if len(dense):
+        begins = np.flatnonzero((words.data & 0xC0) != 0x80)
+        word = np.searchsorted(words.start[dense], begins, side="right") - 1
+        inside = (word >= 0) & (begins < words.end[dense[word]])
+        for size in PART_CHARACTERS:
+            first, end = begins[:-size], begins[size:]
+            own = dense[word[:-size]]
+            whole = inside[:-size] & (end <= words.end[own])
+            yield words.text[own[whole]], hashed(first[whole], end[whole], 8 + size)
 
 
 def _present(texts: list[str | None], terms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -92,7 +108,7 @@ def _distinct_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(
                 {
                     "toxic": batch["toxic"].to_numpy()[start:end],
-                    "terms": [t.tobytes() for t in np.split(term[order], cuts)],
+                    "terms": np.split(term[order].view(np.int64), cuts),
                 }
             )
 
@@ -103,40 +119,37 @@ def fit(examples: DataFrame, prior: float) -> ToxicityModel:
     ``prior`` is the share of toxic texts among the unlabelled. With no toxic
     example every text scores 0.
     """
-    rows = examples.select("text", "toxic").mapInPandas(_distinct_terms, "toxic boolean, terms binary")
-    table = rows.toArrow()
-    toxic = np.array(table["toxic"].to_pylist(), bool)
-    if not toxic.any() or prior <= 0:
+    rows = saved(examples.select("text", "toxic").mapInPandas(_distinct_terms, "toxic boolean, terms array<long>"), "example-terms")
+    toxic, unlabelled = rows.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    if not toxic or prior <= 0:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -30.0)
-    sets = [np.frombuffer(t.as_buffer(), np.uint64) for t in table["terms"]]
-    terms = _marking_terms(sets, toxic, prior)
-    x = np.zeros((len(sets), len(terms)), np.float32)
-    for i, own in enumerate(sets):
-        x[i, np.flatnonzero(np.isin(terms, own))] = 1
-    weights, bias = _non_negative_pu(x[toxic], x[~toxic], prior)
+    terms = _marking_terms(rows, toxic, unlabelled, prior)
+    # Each example comes as the places of the chosen terms that it holds.
+    known = F.array(*map(F.lit, terms.view(np.int64).tolist())).cast("array<long>")
+    table = rows.select("toxic", F.array_intersect("terms", known).alias("terms")).toArrow()
+    marked = np.array(table["toxic"].to_pylist(), bool)
+    x = np.zeros((len(marked), len(terms)), np.float32)
+    for i, own in enumerate(table["terms"]):
+        x[i, np.searchsorted(terms, np.array(own.as_py(), np.int64).view(np.uint64))] = 1
+    weights, bias = _non_negative_pu(x[marked], x[~marked], prior)
     return ToxicityModel(terms, weights, bias)
 
 
-def _marking_terms(sets: list[np.ndarray], toxic: np.ndarray, prior: float) -> np.ndarray:
+def _marking_terms(rows: DataFrame, toxic: int, unlabelled: int, prior: float) -> np.ndarray:
     """The terms most particular to toxic texts, sorted by hash.
 
     A term that only toxic texts use is 1/prior times as frequent among them as
     among unlabelled texts; half of that is asked for.
     """
-    own, count = np.unique(np.concatenate([s for s, t in zip(sets, toxic) if t]), return_counts=True)
-    own, count = own[count >= MIN_SUPPORT], count[count >= MIN_SUPPORT]
-    among = np.zeros(len(own))
-    if len(own):
-        for s, t in zip(sets, toxic):
-            if not t:
-                at = np.minimum(np.searchsorted(own, s), len(own) - 1)
-                among[at[own[at] == s]] += 1
-    rate = count / toxic.sum()
-    usual = (among + 0.5) / (len(toxic) - toxic.sum() + 1)
-    surprise = (rate - usual) / np.sqrt((usual + 1 / toxic.sum()) / toxic.sum())
-    good = np.flatnonzero((rate / usual >= 0.5 / prior) & (surprise >= MIN_SURPRISE))
-    best = good[np.argsort(-rate[good], kind="stable")][:MAX_TERMS]
-    return np.sort(own[best])
+    counts = rows.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(
+        F.count_if("toxic").alias("count"), F.count_if(~F.col("toxic")).alias("among")
+    )
+    rate = F.col("count") / toxic
+    usual = (F.col("among") + 0.5) / (unlabelled + 1)
+    surprise = (rate - usual) / F.sqrt((usual + 1 / toxic) / toxic)
+    good = counts.where((F.col("count") >= MIN_SUPPORT) & (rate / usual >= 0.5 / prior) & (surprise >= MIN_SURPRISE))
+    best = good.orderBy(F.desc("count"), "term").limit(MAX_TERMS).collect()
+    return np.sort(np.array([r["term"] for r in best], np.int64).view(np.uint64))
 
 
 def _non_negative_pu(toxic: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.ndarray, float]:

@@ -313,3 +313,15 @@ def test_stages_take_columns_of_any_name(spark, tmp_path):
     assert sorted(r["_id"] for r in kept.collect()) == [0, 1, 2]
     assert sorted(r["_doc"] for r in decontamination.without_benchmark(spark, kept, str(tmp_path)).collect()) == [1, 2]
     assert sorted(r["terms"] for r in privacy.without_personal_data(frame).collect()) == ["r"] * 6
+
+
+def test_toxic_words_within_unspaced_text_count(spark):
+    """A script without spaces, made up from a block of characters; one word marks the toxic texts."""
+    rng = random.Random(31)
+    letters = [chr(0x4E00 + i) for i in range(300)]
+    text = lambda n: "".join(rng.choices(letters, k=n))
+    toxic = [(text(40) + "毒毒言" + text(5), True) for _ in range(60)]
+    frame = spark.createDataFrame([*toxic, *((text(50), False) for _ in range(300))], "text string, toxic boolean")
+    model = toxicity.fit(frame, 0.1)
+    clean, marked = model.scores([text(60), text(60) + "毒毒言" + text(9)])
+    assert marked > 0.5 > clean
