@@ -257,40 +257,20 @@ def classify(
 def error_detail(df: DataFrame) -> DataFrame:
     """Add ``error_message`` and ``stack_trace`` describing why a message was rejected."""
     et = F.col("error_type")
-    problems_text = F.array_join(
-        F.transform(
-            F.array_sort(F.col("_problems")),
-            lambda p: F.concat(p["member"], F.lit(": "), p["rule"]),
-        ),
-        "; ",
-    )
-    contract_msg = F.when(
-        F.col("op") == "d",
-        F.concat(F.lit("delete without key member: "), F.col("_delete_key_member")),
-    ).otherwise(problems_text)
-    message = (
-        F.when(et == JSON_DECODE_ERROR, F.lit("value is not exactly one JSON document"))
-        .when(et == INVALID_PAYLOAD_STRUCTURE, F.lit("Payload body must be a JSON object"))
-        .when(
-            et == ENVELOPE_VALIDATION_ERROR,
-            F.concat_ws(
-                "; ",
-                F.when(~F.coalesce(F.col("source_ok"), F.lit(False)), F.lit("source block invalid")),
-                F.when(~F.coalesce(F.col("lsn_ok"), F.lit(False)), F.lit("lsn malformed")),
-                F.lit("envelope rules not met"),
-            ),
-        )
-        .when(
-            et == TOPIC_SOURCE_MISMATCH,
-            F.concat(
-                F.lit("Topic entity '"), F.col("topic_entity"),
-                F.lit("' conflicts with source table '"), F.col("source_entity"), F.lit("'"),
-            ),
-        )
-        .when(et == UNKNOWN_ENTITY_TYPE, F.concat(F.lit("no entity for topic "), F.col("topic")))
-        .when(et == EMPTY_RECORD_DATA, F.lit("row image is empty"))
-        .when(et == SCHEMA_CONTRACT_VIOLATION, contract_msg)
-    )
+    # The stage that failed, and which of its rules, as SQL text.
+    failed = {
+        JSON_DECODE_ERROR: ("decode", "'json_syntax'"),
+        INVALID_PAYLOAD_STRUCTURE: ("unwrap", "'object_body'"),
+        ENVELOPE_VALIDATION_ERROR: ("envelope", """concat_ws(', ', 'envelope_rules',
+            CASE WHEN NOT coalesce(source_ok, false) THEN 'source_block' END,
+            CASE WHEN NOT coalesce(lsn_ok, false) THEN 'log_position' END)"""),
+        TOPIC_SOURCE_MISMATCH: ("routing", "concat('same_entity: topic=', topic_entity, ', table=', source_entity)"),
+        UNKNOWN_ENTITY_TYPE: ("routing", "concat('known_entity: topic=', topic)"),
+        EMPTY_RECORD_DATA: ("image", "'not_empty'"),
+        SCHEMA_CONTRACT_VIOLATION: ("contract", """CASE WHEN op = 'd' THEN concat(_delete_key_member, ': missing')
+            ELSE array_join(transform(array_sort(_problems), p -> concat(p.member, ': ', p.rule)), '; ') END"""),
+    }
+    message = " ".join(f"WHEN '{error}' THEN concat('{stage}: ', {rule})" for error, (stage, rule) in failed.items())
     stage = (
         F.when(et == JSON_DECODE_ERROR, F.lit("stage=decode; rule=json_syntax"))
         .when(et == ENVELOPE_VALIDATION_ERROR, F.lit("stage=envelope"))
@@ -307,7 +287,7 @@ def error_detail(df: DataFrame) -> DataFrame:
         key_member = F.when(F.col("entity") == name, F.lit(ent.key)).otherwise(key_member)
     return (
         df.withColumn("_delete_key_member", key_member)
-        .withColumns({"error_message": message, "stack_trace": stage})
+        .withColumns({"error_message": F.expr(f"CASE error_type {message} END"), "stack_trace": stage})
         .drop("_delete_key_member")
     )
 
