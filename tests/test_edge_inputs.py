@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.entities import ORDERS
-from ledgerline.functions.json import number_like, strict_parse
+from ledgerline.functions.json import kind, number_like, strict_parse
 from ledgerline.operators.monitoring import lag_time_series
 from ledgerline.operators.reports import revenue_summary
 from ledgerline.operators.state import merge_changes
@@ -23,7 +23,8 @@ def test_only_whole_documents_decode(spark):
 
 def test_price_text_is_a_plain_number(spark):
     rows = spark.createDataFrame([(v,) for v in PRICES], "v string")
-    rows = rows.select("v", number_like(F.try_parse_json("v")).alias("n"))
+    rows = rows.select("v", F.try_parse_json("v").alias("j")).withColumn("j__k", F.expr(kind("j")))
+    rows = rows.select("v", F.expr(number_like("j")).alias("n"))
     assert {r["v"]: r["n"] for r in rows.collect()} == PRICES
 
 
