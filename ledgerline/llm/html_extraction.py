@@ -2,20 +2,25 @@
 
 Pages of one host come from one template. Each page is reduced to the tree of
 its layout elements; the trees of same-host pages are aligned by simple tree
-matching with the tree of one of them. Nodes whose text is the same on nearly
-all aligned pages are template on those pages; any other text is content.
+matching with the tree of one of them. Text blocks that are the same at one
+aligned place of nearly all pages are template; any other text is content.
 Elements that name themselves as menus, footers, adverts and the like are
 never content, even where their text varies.
+
+Null and empty pages have an empty text, an empty table gives no rows, and
+further columns of the table are not read.
 """
 
 from __future__ import annotations
 
 import html as entities
+import json
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -24,58 +29,84 @@ from pyspark.sql import functions as F
 from ledgerline.llm.common import corpus_table, saved
 from ledgerline.llm.url_filter import host_of
 
-# A slot is template if one text fills it on so large a share of at least so many pages.
+# A text is template if it fills one place on so large a share of a host's different pages ...
 TEMPLATE_SHARE = 0.9
-TEMPLATE_PAGES = 10
+# ... and these are at least so many. Inside an article, which is content by its tag, it takes more of them.
+TEMPLATE_PAGES = 2
+TEMPLATE_PAGES_IN_ARTICLE = 10
+# Elements nested deeper become siblings at this depth, which keeps their text and bounds the tree.
+MAX_DEPTH = 60
 
 CONTAINERS = frozenset(
-    "html head body main article section div nav header footer aside form ul ol dl table tbody thead tr figure details dialog".split()
+    "html head body main article section div nav header footer aside form ul ol dl table tbody thead tr figure details dialog"
+    " button label select".split()
 )
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote address figcaption caption summary title hr".split())
+ARTICLE_TAGS = frozenset(["article", "main"])
 NOT_CONTENT_TAGS = frozenset(
-    "head nav header footer aside form dialog script style noscript template svg iframe button select textarea object".split()
+    "head nav header footer aside form dialog script style noscript template svg iframe button label select textarea object".split()
 )
-NOT_CONTENT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe"
-    r"|menu|nav|navbar|navigation|breadcrumbs?|header|masthead|footer|sidebar|related|share|social|comments?|disqus|replies|respond"
-    r"|complementary|contentinfo|search)(?:$|[\s_-])",
-    re.I,
+# Words in a class, id or role that tell what an element holds ...
+NOT_CONTENT_WORDS = frozenset(
+    "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice popup modal newsletter subscribe"
+    " menu nav navbar navigation breadcrumb breadcrumbs header masthead footer sidebar related share social comment comments disqus"
+    " replies respond complementary contentinfo search".split()
 )
+# ... unless the same name only describes the layout around it, as in "no-sidebar".
+LAYOUT_WORDS = frozenset("no not has with without hide show layout free".split())
+# Elements around the whole text: their names describe the page.
+PAGE_TAGS = frozenset(["html", "body", *ARTICLE_TAGS])
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|select|object|title)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<[!?][^>]*>"
-    r"""|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>""",
+    r"|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|object|title)(?=[\s/>]).*?(?:</(?P=raw)\s*+>|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)"
+    r"""|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?P<end>>|\Z)""",
     re.S | re.I,
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+NAMES = re.compile(r"""(?<![^\s"'/])(?:class|id|role)\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
 @dataclass
 class Node:
-    """A layout element with the text blocks it holds itself."""
+    """A layout element with the text blocks it holds itself, or a run of sibling elements with one label."""
 
-    label: str
-    content: bool
+    tag: str
+    names: str = ""
+    content: bool = True
+    in_article: bool = False
     children: list[Node] = field(default_factory=list)
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
+    @cached_property
     def shape(self) -> tuple:
-        """Labels of this tree; runs of equal siblings count once."""
-        inner: list[tuple] = []
-        for child in self.children:
-            shape = child.shape()
-            if not inner or inner[-1] != shape:
-                inner.append(shape)
-        return (self.label, tuple(inner))
+        """Labels of this tree. Read it once the tree is whole."""
+        return (f"{self.tag}.{self.names}" if self.names else self.tag, tuple(child.shape for child in self.children))
+
+    def inner(self, found: Node) -> Node:
+        """Add a child; one like the last child joins it, so that lists of any length have one shape."""
+        last = self.children[-1] if self.children else None
+        same = last and (last.tag, last.names, last.content, last.in_article) == (found.tag, found.names, found.content, found.in_article)
+        if not same:
+            self.children.append(found)
+        return last if same else found
+
+
+def names_other_content(names: str) -> bool:
+    """Whether one of an element's names says that it holds something other than the article."""
+    for name in names.lower().split():
+        words = set(re.split(r"[_-]+", name))
+        if words & NOT_CONTENT_WORDS and not words & LAYOUT_WORDS:
+            return True
+    return False
 
 
 def parse(page: str | None) -> Node:
     """Layout tree of a page. Unclosed elements end with the element around them."""
     page = page or ""
-    root = Node("page", True)
+    root = Node("page")
     stack, text, at, order = [root], [], 0, 0
+    opened: Counter[str] = Counter()
 
     def end_block() -> None:
         nonlocal order
@@ -86,6 +117,9 @@ def parse(page: str | None) -> Node:
             order += 1
 
     for token in TOKEN.finditer(page):
+        if token["tag"] and not token["end"]:
+            # A tag that never ends is text.
+            break
         text.append(page[at : token.start()])
         at = token.end()
         tag = (token["tag"] or "").lower()
@@ -93,16 +127,18 @@ def parse(page: str | None) -> Node:
             end_block()
         elif tag in CONTAINERS:
             end_block()
-            if token["close"]:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].label.split(".")[0] == tag), 0)
-                if depth:
-                    del stack[depth:]
-            else:
+            if not token["close"]:
+                around = stack[-1]
                 names = " ".join("".join(found) for found in NAMES.findall(token["rest"]))
-                content = stack[-1].content and tag not in NOT_CONTENT_TAGS and not NOT_CONTENT_NAMES.search(names)
-                node = Node(f"{tag}.{names}" if names else tag, content)
-                stack[-1].children.append(node)
-                stack.append(node)
+                other = tag in NOT_CONTENT_TAGS or (tag not in PAGE_TAGS and names_other_content(names))
+                node = Node(tag, names, around.content and not other, around.in_article or tag in ARTICLE_TAGS)
+                stack.append(stack[min(len(stack), MAX_DEPTH) - 1].inner(node))
+                opened[tag] += 1
+            elif opened[tag]:
+                closed = ""
+                while closed != tag:
+                    closed = stack.pop().tag
+                    opened[closed] -= 1
         elif tag in ("br", "img", "input"):
             text.append(" ")
     text.append(page[at:])
@@ -111,13 +147,9 @@ def parse(page: str | None) -> Node:
 
 
 def slots(node: Node, path: tuple[int, ...] = ()) -> Iterator[tuple[tuple[int, ...], Node]]:
-    """Every node with its place in the tree of :meth:`Node.shape`."""
+    """Every node with its place in the tree of :attr:`Node.shape`."""
     yield path, node
-    place, before = -1, None
-    for child in node.children:
-        shape = child.shape()
-        if shape != before:
-            place, before = place + 1, shape
+    for place, child in enumerate(node.children):
         yield from slots(child, (*path, place))
 
 
@@ -129,13 +161,21 @@ def tree_match(a: tuple, b: tuple) -> tuple[int, tuple[tuple[tuple[int, ...], tu
     """
     if a[0] != b[0]:
         return 0, ()
-    rows, columns = len(a[1]), len(b[1])
+    # Equal first and last children match each other in some largest match.
+    first, last, shorter = 0, 0, min(len(a[1]), len(b[1]))
+    while first < shorter and a[1][first] == b[1][first]:
+        first += 1
+    while last < shorter - first and a[1][-1 - last] == b[1][-1 - last]:
+        last += 1
+    left, right = a[1][first : len(a[1]) - last], b[1][first : len(b[1]) - last]
+    rows, columns = len(left), len(right)
     best = [[0] * (columns + 1) for _ in range(rows + 1)]
     for i in range(1, rows + 1):
         for j in range(1, columns + 1):
-            both = best[i - 1][j - 1] + tree_match(a[1][i - 1], b[1][j - 1])[0]
+            both = best[i - 1][j - 1] + tree_match(left[i - 1], right[j - 1])[0]
             best[i][j] = max(best[i - 1][j], best[i][j - 1], both)
-    pairs, i, j = [((), ())], rows, columns
+    matched = [(i, i) for i in range(first)] + [(len(a[1]) - i, len(b[1]) - i) for i in range(1, last + 1)]
+    i, j = rows, columns
     while i and j:
         if best[i][j] == best[i - 1][j]:
             i -= 1
@@ -143,29 +183,26 @@ def tree_match(a: tuple, b: tuple) -> tuple[int, tuple[tuple[tuple[int, ...], tu
             j -= 1
         else:
             i, j = i - 1, j - 1
-            pairs += [((i, *x), (j, *y)) for x, y in tree_match(a[1][i], b[1][j])[1]]
-    return best[rows][columns] + 1, tuple(pairs)
+            matched.append((first + i, first + j))
+    size, pairs = 1, [((), ())]
+    for i, j in matched:
+        inner, places = tree_match(a[1][i], b[1][j])
+        size += inner
+        pairs += [((i, *x), (j, *y)) for x, y in places]
+    return size, tuple(pairs)
 
 
 def written(shape: tuple) -> str:
-    """A shape as text: labels in quotes, children in brackets."""
-    return repr(shape)
+    """A shape as JSON text."""
+    return json.dumps(shape)
 
 
 @lru_cache(maxsize=4096)
 def read(shape: str) -> tuple:
-    from ast import literal_eval
-
-    return literal_eval(shape)
-
+    def tree(node: list) -> tuple:
+        return (node[0], tuple(map(tree, node[1])))
 
-def _slot_texts(node: Node) -> dict[tuple[int, ...], str]:
-    """Own text of every slot, with the texts of merged siblings joined."""
-    texts: dict[tuple[int, ...], str] = {}
-    for path, part in slots(node):
-        if part.blocks:
-            texts[path] = texts.get(path, "") + "\n".join(block for _, block in part.blocks)
-    return texts
+    return tree(json.loads(shape))
 
 
 def text_hash(text: str) -> int:
@@ -173,35 +210,39 @@ def text_hash(text: str) -> int:
 
 
 def filled_place(place: tuple[int, ...] | None, text: int) -> str:
-    """A place in the host's tree with the hash of the text that fills it."""
+    """A place in the host's tree with the hash of a text block found there."""
     return f"{place}={text}"
 
 
-def main_text(page: str | None, reference: str | None, template: set[str]) -> str:
-    """Blocks of the content slots in page order, one per line.
+def main_text(page: str | None, reference: str | None = None, template: set[str] = frozenset(), pages: int = 0) -> str:
+    """Blocks of the content elements in page order, one per line.
 
-    ``reference`` is the host's tree and ``template`` names the constant texts in
-    it (see :func:`filled_place`). A page's own text in such a place stays. If nothing but template is left, as on a host that
-    serves one page under many addresses, the constant slots are kept.
+    ``reference`` is the host's tree, ``template`` names the constant texts in
+    it (see :func:`filled_place`) and ``pages`` is the number of pages that they come from. A
+    page's own text in such a place stays. If nothing but template is left, as on a host that
+    serves one page under many addresses, it is kept.
     """
     root = parse(page)
     placed = [(path, node) for path, node in slots(root) if node.content and node.blocks]
-    inside = [p for p, n in slots(root) if n.content and n.label.split(".")[0] in ("article", "main")]
-    if inside:
-        placed = [(path, node) for path, node in placed if any(path[: len(top)] == top for top in inside)] or placed
+    placed = [(path, node) for path, node in placed if node.in_article] or placed
+    blocks = [(path, node, block) for path, node in placed for block in node.blocks]
     if reference and template:
-        place = dict(tree_match(root.shape(), read(reference))[1])
-        texts = _slot_texts(root)
-        varying = [(path, node) for path, node in placed if filled_place(place.get(path), text_hash(texts[path])) not in template]
-        placed = varying or placed
-    return "\n".join(block for _, block in sorted(b for _, node in placed for b in node.blocks))
+        place = dict(tree_match(root.shape, read(reference))[1])
+        blocks = [
+            (path, node, block)
+            for path, node, block in blocks
+            if pages < (TEMPLATE_PAGES_IN_ARTICLE if node.in_article else TEMPLATE_PAGES)
+            or filled_place(place.get(path), text_hash(block[1])) not in template
+        ] or blocks
+    return "\n".join(text for _, text in sorted(block for _, _, block in blocks))
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """One row per host of ``pages (host, html)``: its reference tree and constant slots.
+    """One row per host of ``pages (host, html)``: its reference tree and constant texts.
 
-    The reference is the host's most frequent tree (ties: the first in order).
-    All pages take part. Only counts per slot and text are shuffled, after each
+    The reference is the host's most frequent tree (ties: the greatest). All pages take part;
+    pages with equal texts count as one, so that copies do not make an article look
+    constant. Only counts per place and text are shuffled, after each
     task has added up its own, so a host with a third of all pages is no burden.
     """
 
@@ -210,17 +251,16 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
             rows = []
             for host, page in zip(batch["host"], batch["html"]):
                 root = parse(page)
-                texts = {str(k): text_hash(v) for k, v in _slot_texts(root).items()}
-                rows.append((host, written(root.shape()), list(texts), list(texts.values())))
+                found = {(str(path), text_hash(text)) for path, node in slots(root) if node.content for _, text in node.blocks}
+                places, texts = zip(*sorted(found)) if found else ((), ())
+                rows.append((host, written(root.shape), list(places), list(texts)))
             yield pd.DataFrame(rows, columns=["host", "shape", "places", "texts"])
 
-    outline = saved(
-        pages.select("host", "html").mapInPandas(
-            outlined, "host string, shape string, places array<string>, texts array<long>"
-        ),
-        "page-outlines",
+    outline = pages.select("host", "html").mapInPandas(
+        outlined, "host string, shape string, places array<string>, texts array<long>"
     )
-    shapes = outline.groupBy("host", "shape").agg(F.count("*").alias("n"))
+    outline = saved(outline.withColumn("tree", F.xxhash64("shape")).dropDuplicates(["host", "tree", "places", "texts"]), "page-outlines")
+    shapes = outline.groupBy("host", "tree", "shape").agg(F.count("*").alias("n"))
     reference = shapes.groupBy("host").agg(
         F.max_by("shape", F.struct("n", "shape")).alias("reference"), F.sum("n").alias("pages")
     )
@@ -232,39 +272,34 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
         )
 
     # Alignments are made once per host and distinct tree, not once per page.
-    places = shapes.join(reference, "host").select("host", "shape", aligned("shape", "reference").alias("place"))
-    filled = (
-        outline.select("host", "shape", F.explode(F.arrays_zip("places", "texts")).alias("slot"))
-        .groupBy("host", "shape", F.col("slot.places").alias("at"), F.col("slot.texts").alias("text"))
+    places = shapes.join(reference, "host").select("host", "tree", aligned("shape", "reference").alias("place"))
+    constant = (
+        outline.select("host", "tree", F.explode(F.arrays_zip("places", "texts")).alias("slot"))
+        .groupBy("host", "tree", F.col("slot.places").alias("at"), F.col("slot.texts").alias("text"))
         .agg(F.count("*").alias("n"))
-        .join(places, ["host", "shape"])
+        .join(places, ["host", "tree"])
         .select("host", F.col("place")[F.col("at")].alias("slot"), "text", "n")
         .where("slot IS NOT NULL")
         .groupBy("host", "slot", "text")
         .agg(F.sum("n").alias("n"))
-        .groupBy("host", "slot")
-        .agg(F.max("n").alias("most"), F.max_by("text", "n").alias("text"))
-    )
-    constant = (
-        filled.join(reference, "host")
-        .where((F.col("pages") >= TEMPLATE_PAGES) & (F.col("most") >= TEMPLATE_SHARE * F.col("pages")))
+        .join(reference.select("host", "pages"), "host")
+        .where((F.col("pages") >= TEMPLATE_PAGES) & (F.col("n") >= TEMPLATE_SHARE * F.col("pages")))
         .groupBy("host")
         .agg(F.collect_set(F.concat_ws("=", "slot", F.col("text").cast("string"))).alias("template"))
     )
-    return saved(constant.join(reference.select("host", "reference"), "host"), "page-wrappers")
+    return saved(constant.join(reference, "host"), "page-wrappers")
 
 
 def extract(pages: DataFrame, wrappers: DataFrame, *keep: str) -> DataFrame:
     """Add ``text``, the main text of each page, to the columns ``keep``."""
 
     @F.pandas_udf("string")
-    def of_page(page: pd.Series, reference: pd.Series, template: pd.Series) -> pd.Series:
-        return pd.Series(
-            [main_text(p, r, set() if t is None else set(t)) for p, r, t in zip(page, reference, template)], dtype=object
-        )
+    def of_page(page: pd.Series, reference: pd.Series, template: pd.Series, pages: pd.Series) -> pd.Series:
+        rows = zip(page, reference, template, pages)
+        return pd.Series([main_text(p, r) if t is None else main_text(p, r, set(t), n) for p, r, t, n in rows], dtype=object)
 
     joined = pages.select(*keep, "host", "html").join(wrappers, "host", "left")
-    return joined.select(*keep, of_page("html", "reference", "template").alias("text"))
+    return joined.select(*keep, of_page("html", "reference", "template", "pages").alias("text"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
