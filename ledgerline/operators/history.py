@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.entities import Entity
 from ledgerline.functions import json as J
+from ledgerline.operators.changelog import standardize_changes
 from ledgerline.operators.ranking import exact_percentiles, with_neighbours
 from ledgerline.operators.state import arrival_order, state_columns
 
 DELETED = "DELETED"
 MS_PER_HOUR = 3_600_000
+MS_PER_DAY = 24 * MS_PER_HOUR
 
 
 def _latest_at(df: DataFrame, key: str, order: list[Column], columns: list[str]) -> DataFrame:
@@ -121,3 +123,87 @@ def unrecorded_states(changelog: DataFrame, entity: Entity, state: list[str], op
         .groupBy(entity.key)
         .agg(F.count(F.lit(1)).cast("bigint").alias("unrecorded_states"), F.min("s.lsn").alias("first_lsn"))
     )
+
+
+def state_differences(changelog: DataFrame, entity: Entity, first: int, second: int, shown: str) -> DataFrame:
+    """Keys whose live rows differ between two log positions, with the columns that changed.
+
+    ``label`` is ``added``, ``removed`` or ``changed``; ``<shown>_a`` and ``<shown>_b`` hold that
+    column at each position, NULL where the row is not live. Both states come from one pass over the changelog.
+    """
+    key = entity.key
+    rows = standardize_changes(changelog, entity).where(F.col(key).isNotNull())
+    ordering = F.struct("_lsn", "ts_ms", "ingested_at", "offset")
+    values = [c for c in entity.member_names if c != key]
+    row = F.struct(*values, "_is_deleted")
+
+    def at(place: int) -> Column:
+        return F.max_by(F.when(F.col("_lsn") <= place, row), F.when(F.col("_lsn") <= place, ordering))
+
+    def live(side: str) -> Column:
+        return F.coalesce(~F.col(f"{side}._is_deleted"), F.lit(False))
+
+    pairs = rows.groupBy(key).agg(at(first).alias("a"), at(second).alias("b"))
+    differing = F.array_compact(F.array(*(F.when(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")), F.lit(c)) for c in sorted(values))))
+    both = live("a") & live("b")
+    label = (
+        F.when(live("b") & ~live("a"), "added").when(live("a") & ~live("b"), "removed").when(both & (F.size(differing) > 0), "changed")
+    )
+    return pairs.where(label.isNotNull()).select(
+        key, label.alias("label"),
+        F.when(both, differing).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
+        F.when(live("a"), F.col(f"a.{shown}")).alias(f"{shown}_a"),
+        F.when(live("b"), F.col(f"b.{shown}")).alias(f"{shown}_b"),
+    )
+
+
+def daily_totals(stored: DataFrame, new: DataFrame, entity: Entity, group: str, totals: dict[str, Column]) -> DataFrame:
+    """Sums over the live rows of each ``group`` at the end of every UTC day with a change.
+
+    ``stored`` and ``new`` are change rows as in :func:`versions`. A change counts from the day of its
+    own time on, however late it arrived, and at each day's end the row that a merge of all changes up to then
+    would keep counts. ``rows`` is the number of live rows, and ``totals`` maps further columns to what each row adds.
+
+    A row's state adds its amounts on the day it begins and takes them back on the day it ends, so
+    work follows the number of changes, not of rows times days.
+    """
+    key = entity.key
+    day = F.date_from_unix_date(F.floor(F.coalesce("ts_ms", F.lit(0)) / MS_PER_DAY).cast("int"))
+    amounts = {"rows": F.lit(1), **totals}
+    value = F.struct(F.col(group), "_is_deleted", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(name) for name, c in amounts.items()))
+    place = [F.coalesce("_lsn", F.lit(0)).alias("lsn"), F.coalesce("ts_ms", F.lit(0)).alias("ts")]
+    written = [F.col("ingested_at").alias("w0"), F.col("offset").cast("bigint").alias("w1")]
+    arrived = [o.alias(f"a{i}") for i, o in enumerate(arrival_order())]
+    # A new change beats a stored one at the same place; each kind has its own order of arrival.
+    parts = [
+        stored.select(key, day.alias("day"), value.alias("value"), F.struct(*place, F.lit(0).alias("new"), *written).alias("at")),
+        new.select(key, day.alias("day"), value.alias("value"), F.struct(*place, F.lit(1).alias("new"), *arrived).alias("at")),
+    ]
+    daily = [
+        p.where(F.col(key).isNotNull()).groupBy(key, "day").agg(F.max_by(F.struct("at.lsn", "at.ts", "at.new", "value"), "at").alias("w"))
+        for p in parts
+    ]
+    # From here on a key has at most two rows a day. Stored rows of different days differ in time, so they never tie.
+    daily = daily[0].unionByName(daily[1])
+    order = F.struct("w.lsn", "w.ts", "w.new")
+    daily = daily.groupBy(key, "day").agg(F.max_by("w", order).alias("w"))
+    by_day = Window.partitionBy(key).orderBy("day")
+    states = daily.withColumn("w", F.max_by("w", order).over(by_day)).select("day", F.lead("day").over(by_day).alias("until"), "w.value.*")
+    states = states.where(~F.coalesce("_is_deleted", F.lit(False)))
+    steps = F.explode(F.array(F.struct(F.col("day").alias("on"), F.lit(1).alias("sign")), F.struct(F.col("until").alias("on"), F.lit(-1).alias("sign"))))
+    moved = (
+        states.select("*", steps.alias("step")).where("step.on IS NOT NULL")
+        .groupBy(group, F.col("step.on").alias("day"))
+        .agg(*(F.sum(F.col(name) * F.col("step.sign")).alias(name) for name in amounts))
+    )
+    # One row per day, numbered without gaps, so that days on which a group did not change can be filled in.
+    days = daily.select("day").distinct().select(
+        "day", F.row_number().over(Window.orderBy("day")).alias("number"), F.count(F.lit(1)).over(Window.partitionBy()).alias("last")
+    )
+    in_group = Window.partitionBy(group).orderBy("day")
+    sums = moved.join(days, "day").select(
+        group, *(F.sum(name).over(in_group).alias(name) for name in amounts),
+        "number", F.coalesce(F.lead("number").over(in_group) - 1, F.col("last").cast("int")).alias("last"),
+    )
+    filled = sums.where("rows > 0").select(group, *amounts, F.explode(F.sequence("number", "last")).alias("number"))
+    return filled.join(days.select("day", "number"), "number").select("day", group, *amounts)

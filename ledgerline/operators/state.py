@@ -153,6 +153,27 @@ def merge_changes(
 _ARRIVAL_TYPES = {"broker_ts": "timestamp", "partition": "int", "offset": "bigint"}
 
 
+def resync(stored: DataFrame, snapshot: DataFrame, entity: Entity, lsn: int, synced_at: Column) -> DataFrame:
+    """State after a fresh source snapshot taken at log position ``lsn``.
+
+    Rows changed after the snapshot stay. All others take the snapshot's values, or become
+    tombstones where the snapshot lacks them: they were deleted while no changes came through. Every such row
+    is placed at ``lsn``, so a late change from before the snapshot cannot alter it.
+    """
+    key, names = entity.key, entity.member_names
+    old = stored.where(F.col(key).isNotNull()).select(key, F.struct(*state_columns(entity), "_last_synced_at").alias("_old"))
+    fresh = snapshot.where(F.col(key).isNotNull()).select(key, F.struct(*names).alias("_fresh"))
+    found = F.col("_fresh").isNotNull()
+    time = F.lit(None).cast("bigint")
+    taken = F.struct(
+        *(F.when(found, F.col(f"_fresh.{c}")).otherwise(F.col(f"_old.{c}")).alias(c) for c in names),
+        F.when(found, F.lit("r")).otherwise(F.lit("d")).alias("_cdc_op"), time.alias("ts_ms"),
+        F.lit(lsn).cast("bigint").alias("_lsn"), (~found).alias("_is_deleted"), synced_at.cast("timestamp").alias("_last_synced_at"),
+    )
+    newer = F.coalesce(F.col("_old._lsn") > lsn, F.lit(False))
+    return old.join(fresh, key, "full").select(F.when(newer, F.col("_old")).otherwise(taken).alias("_row")).select("_row.*")
+
+
 def overlay(stored: DataFrame, newer: list[DataFrame], entity: Entity) -> DataFrame:
     """A stored state with the winners of later merges laid over it, oldest merge first.
 

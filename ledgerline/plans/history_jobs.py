@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.entities import ENTITIES, ORDERS
+from ledgerline.entities import ENTITIES, INVENTORY, ORDERS
 from ledgerline.operators import changelog as CL
 from ledgerline.operators import history as H
 from ledgerline.operators import state as S
@@ -18,6 +18,10 @@ from ledgerline.sources.lakehouse import Lakehouse
 
 # What a before image must agree on with an earlier after image.
 ORDER_STATE = ["customer_id", "product_id", "quantity", "total_price", "status"]
+# Log positions that ``state_diff_between_positions`` compares.
+DIFF_LSNS = (1_300_000_000_000, 2_600_000_000_000)
+# Log position at which the snapshot of ``snapshot_resync`` was taken.
+SNAPSHOT_LSN = 20_000_000_000_000
 
 
 def order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,3 +69,32 @@ def daily_state_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def state_diff_between_positions(spark: SparkSession, tables_dir: str, lsns: tuple[int, int] = DIFF_LSNS) -> DataFrame:
+    """Orders whose current state differs between two log positions, with what changed."""
+    return H.state_differences(jobs.changelog(spark, tables_dir, ORDERS), ORDERS, *lsns, "status")
+
+
+def warehouse_stock_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Skus, available and reserved units per warehouse at the end of each UTC day, late changes included."""
+    stored = CL.standardize_changes(jobs.changelog(spark, tables_dir, INVENTORY), INVENTORY)
+    totals = {
+        "available_units": F.col("available_stock"),
+        "reserved_units": F.col("reserved_stock"),
+        "empty_skus": F.when(F.col("available_stock") == 0, 1),
+    }
+    new = CL.change_rows(jobs.classified(spark, tables_dir), INVENTORY)
+    return H.daily_totals(stored, new, INVENTORY, "warehouse_id", totals).withColumnRenamed("rows", "skus")
+
+
+def snapshot_resync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair the stored orders state from a fresh snapshot after changes were lost.
+
+    The orders that are live once all topic records are merged stand in for the source's snapshot.
+    """
+    lake = Lakehouse(spark, work_root(spark, "snapshot_resync"))
+    lake.write_state(ORDERS.name, jobs.initial_state(spark, tables_dir, ORDERS))
+    snapshot = S.active(jobs.merged_state(spark, tables_dir, ORDERS)).select(*ORDERS.member_names)
+    lake.write_state(ORDERS.name, S.resync(lake.state(ORDERS.name), snapshot, ORDERS, SNAPSHOT_LSN, jobs.clock()))
+    return lake.state(ORDERS.name).drop("ts_ms", "_last_synced_at")

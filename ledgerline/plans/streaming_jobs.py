@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.entities import ENTITIES, INVENTORY, ORDERS
 from ledgerline.operators import reports as R
+from ledgerline.operators import validation as V
+from ledgerline.operators.feeds import turned_to
 from ledgerline.plans import jobs
 from ledgerline.plans.pipeline import AFTER_CHANGELOG
 from ledgerline.session import configure_session, work_root
@@ -22,6 +24,7 @@ from ledgerline.streaming.ingest import (
     MESSAGE_COLUMNS,
     file_message_stream,
     reject_counts_stream,
+    start_feed,
     start_ingestion,
 )
 
@@ -149,3 +152,18 @@ def stream_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(
         "error_type string, topic string, rejects bigint, last_broker_ts timestamp"
     ).parquet(f"{root}/counts")
+
+
+def order_confirmation_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order confirmation, handed on to fulfilment exactly once while changes stream in."""
+    configure_session(spark)
+    root = work_root(spark, "order_confirmation_feed")
+    stream = file_message_stream(spark, TB.table_path(tables_dir, "change_messages"))
+    order = ["order_id", "customer_id", "product_id", "quantity"]
+    confirmed = turned_to(V.classify(stream, jobs.clock()), ORDERS, "status", "CONFIRMED", order)
+    query = start_feed(confirmed, f"{root}/confirmations", f"{root}/_checkpoint", AVAILABLE_NOW)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    return spark.read.schema(confirmed.schema).parquet(f"{root}/confirmations")

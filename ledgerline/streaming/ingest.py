@@ -127,3 +127,22 @@ def reject_counts_stream(stream: DataFrame) -> DataFrame:
             F.max("broker_ts").alias("last_broker_ts"),
         )
     )
+
+
+def start_feed(events: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Hand each distinct row of a streamed DataFrame on to the table ``target`` exactly once.
+
+    Rows handed on are remembered without expiry in Spark's state store, on disk and split by the
+    row's hash, so a copy is recognised however late it comes. Both the store and the
+    table commit per micro-batch: after a failure the batch runs again and replaces what it had written.
+    Read ``target`` with Spark, which skips files of unfinished batches.
+    """
+    conf, name = events.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(name)
+    # A query keeps the settings that it starts with.
+    conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        writer = events.dropDuplicates().writeStream.format("parquet").option("path", target)
+        return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+    finally:
+        conf.set(name, before)
