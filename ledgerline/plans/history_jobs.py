@@ -5,16 +5,20 @@ Each takes ``(spark, tables_dir)`` like the jobs in ``ledgerline.plans.jobs``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.entities import ENTITIES, INVENTORY, ORDERS
 from ledgerline.operators import changelog as CL
+from ledgerline.operators import erasure as E
 from ledgerline.operators import history as H
 from ledgerline.operators import state as S
 from ledgerline.plans import jobs
 from ledgerline.session import work_root
 from ledgerline.sources.lakehouse import Lakehouse
+from ledgerline.sources.tables import read_table
 
 # What a before image must agree on with an earlier after image.
 ORDER_STATE = ["customer_id", "product_id", "quantity", "total_price", "status"]
@@ -22,6 +26,7 @@ ORDER_STATE = ["customer_id", "product_id", "quantity", "total_price", "status"]
 DIFF_LSNS = (1_300_000_000_000, 2_600_000_000_000)
 # Log position at which the snapshot of ``snapshot_resync`` was taken.
 SNAPSHOT_LSN = 20_000_000_000_000
+ERASED_CUSTOMER = "CUST-00000042"
 
 
 def order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,3 +103,24 @@ def snapshot_resync(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapshot = S.active(jobs.merged_state(spark, tables_dir, ORDERS)).select(*ORDERS.member_names)
     lake.write_state(ORDERS.name, S.resync(lake.state(ORDERS.name), snapshot, ORDERS, SNAPSHOT_LSN, jobs.clock()))
     return lake.state(ORDERS.name).drop("ts_ms", "_last_synced_at")
+
+
+def customer_erasure(spark: SparkSession, tables_dir: str, customer_id: str = ERASED_CUSTOMER) -> DataFrame:
+    """Erase a customer's orders from changelog, state and quarantine, and report rows per store and day."""
+    lake = Lakehouse(spark, work_root(spark, "customer_erasure"))
+    lake.append_changelog(ORDERS.name, jobs.changelog(spark, tables_dir, ORDERS), 0)
+    lake.write_state(ORDERS.name, jobs.initial_state(spark, tables_dir, ORDERS))
+    lake.write_quarantine(read_table(spark, tables_dir, "quarantine_log"), 0)
+    return erase_customer(lake, customer_id)
+
+
+def erase_customer(lake: Lakehouse, customer_id: str) -> DataFrame:
+    """Remove all that a lake's tables hold about a customer; a second run finds nothing to erase."""
+    with lake.saved(E.keys_of(lake.changelog(ORDERS.name), "customer_id", customer_id)) as keys:
+        # The changelog comes last: until it is done, a run that failed can find the same keys again.
+        stores = {
+            "quarantine": lake.erase_quarantine(E.marker(keys, "key", "raw_payload", customer_id)),
+            "state": lake.erase_state(ORDERS.name, E.marker(keys, ORDERS.key)),
+            "changelog": lake.erase_changelog(ORDERS.name, E.marker(keys, "key")),
+        }
+    return reduce(DataFrame.unionByName, (days.select(F.lit(name).alias("store"), "*") for name, days in stores.items()))

@@ -23,7 +23,7 @@ Parquet is used here because it needs no extra libraries.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -33,11 +33,14 @@ from pyspark.sql import types as T
 
 from ledgerline.entities import ENTITIES, Entity
 from ledgerline.operators.changelog import ARRIVAL, CHANGELOG_COLUMNS, CHANGELOG_SCHEMA
+from ledgerline.operators.erasure import ERASED
 from ledgerline.operators.state import active, merge_changes, overlay
 from ledgerline.sources.tables import QUARANTINE_SCHEMA
 
 BATCH = "_batch"
 MERGES = "merges"
+# What an erasure reports for each day.
+ERASURE_SCHEMA = "day date, rows_before bigint, rows_erased bigint"
 # Tables of a state that readers lay over each other before the newest are merged ...
 MOST_TABLES = 8
 # ... with each older one that is at most so many times as large as the newer ones together.
@@ -71,7 +74,7 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in fs.globStatus(p) or [])
 
 
-def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
+def empty_frame(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
@@ -192,12 +195,64 @@ class Lakehouse:
     def quarantine(self) -> DataFrame:
         if not path_exists(self.spark, self.quarantine_path):
             return empty_frame(self.spark, QUARANTINE_SCHEMA)
-        return (
-            self.spark.read.schema(QUARANTINE_SCHEMA)
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
-            .json(self.quarantine_path)
-            .select(*[f.name for f in QUARANTINE_SCHEMA.fields])
-        )
+        return self._stored_quarantine().select(*[f.name for f in QUARANTINE_SCHEMA.fields])
+
+    def _stored_quarantine(self) -> DataFrame:
+        reader = self.spark.read.schema(QUARANTINE_SCHEMA).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
+        return reader.json(self.quarantine_path)
+
+    # -- erasure -------------------------------------------------------------------------
+
+    def erase_changelog(self, entity: str, mark: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Erase the changelog rows that ``mark`` marks (see ``operators.erasure``).
+
+        Returns each day's rows before and the rows erased. Only this pipeline's own appends are changed.
+        """
+        path = self.changelog_path(entity)
+        if not path_exists(self.spark, path):
+            return empty_frame(self.spark, ERASURE_SCHEMA)
+        return self._erase(path, "parquet", "_partition_date", self.spark.read.option("mergeSchema", "true").parquet(path), mark)
+
+    def erase_quarantine(self, mark: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Like ``erase_changelog``, for stored rejects."""
+        if not path_exists(self.spark, self.quarantine_path):
+            return empty_frame(self.spark, ERASURE_SCHEMA)
+        return self._erase(self.quarantine_path, "json", "quarantine_date", self._stored_quarantine(), mark)
+
+    def erase_state(self, entity: str, mark: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Like ``erase_changelog``, for the current state, which has no days.
+
+        Replaced state tables that this object wrote are removed; no reader may still use them.
+        """
+        with self.saved(mark(self.state(entity))) as rows:
+            counts = rows.agg(F.count(F.lit(1)).alias("rows_before"), F.count_if(ERASED).alias("rows_erased")).first()
+            if counts["rows_erased"]:
+                self.write_state(entity, rows.where(~F.col(ERASED)))
+                self.remove_replaced(entity)
+        found = [(None, *counts)] if counts["rows_before"] else []
+        return self.spark.createDataFrame(found, ERASURE_SCHEMA)
+
+    def _erase(self, path: str, file_format: str, day: str, stored: DataFrame, mark: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Write the folders that hold marked rows anew without them; others stay as they are."""
+        folder = [BATCH, day]
+        counts = mark(stored).groupBy(*folder).agg(F.count(F.lit(1)).alias("rows_before"), F.count_if(ERASED).alias("rows_erased"))
+        # One row per folder.
+        folders = counts.collect()
+        touched = [f for f in folders if f["rows_erased"]]
+        if touched:
+            listed = self.spark.createDataFrame([(f[BATCH], f[day]) for f in touched], stored.select(*folder).schema)
+            near = F.col(BATCH).isin(sorted({f[BATCH] for f in touched})) & F.col(day).isin(sorted({f[day] for f in touched}))
+            rest = mark(stored.where(near).join(listed, folder, "left_semi")).where(~F.col(ERASED)).select(*stored.columns)
+            with self.saved(rest) as kept:
+                writer = kept.write.format(file_format).mode("overwrite").option("ignoreNullFields", "false")
+                writer.option("partitionOverwriteMode", "dynamic").partitionBy(*folder).save(path)
+                # Folders of which nothing is left are in no row just written.
+                for f in touched:
+                    if f["rows_erased"] == f["rows_before"]:
+                        none = kept.drop(*folder).limit(0).write.format(file_format).mode("overwrite")
+                        none.save(f"{path}/{BATCH}={f[BATCH]}/{day}={f[day]}")
+        days = self.spark.createDataFrame([(f[day], f["rows_before"], f["rows_erased"]) for f in folders], ERASURE_SCHEMA)
+        return days.groupBy("day").agg(F.sum("rows_before").alias("rows_before"), F.sum("rows_erased").alias("rows_erased"))
 
     # -- state (Silver) ----------------------------------------------------------------
 

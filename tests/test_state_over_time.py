@@ -15,7 +15,9 @@ from ledgerline.operators import state as S
 from ledgerline.operators import validation as V
 from ledgerline.operators.changelog import CHANGELOG_SCHEMA
 from ledgerline.operators.feeds import turned_to
-from ledgerline.sources.tables import MESSAGES_SCHEMA
+from ledgerline.plans import history_jobs
+from ledgerline.sources.lakehouse import Lakehouse, matching_paths
+from ledgerline.sources.tables import MESSAGES_SCHEMA, QUARANTINE_SCHEMA
 from ledgerline.streaming.ingest import start_feed
 
 DAY_MS = 86_400_000
@@ -135,3 +137,30 @@ def test_feed_hands_on_each_event_once(spark):
     both = [("o1", 1), ("o4", 1)]
     assert deliver(first, confirmation("o4", None, "CONFIRMED", "c")) == both
     assert deliver(first, confirmation("o1", "SHIPPED", "CONFIRMED", time=9)) == [("o1", 1), ("o1", 9), ("o4", 1)]
+
+
+def test_erasure_leaves_nothing_of_a_customer(spark):
+    changes = [("o1", "c", 1, "PENDING", "gone"), ("o1", "u", 2, "PENDING", "other"), ("o2", "c", 3, "PENDING", "other"), ("o3", "d", 4, "PENDING", "gone")]
+    stored = changelog(spark, changes).withColumn("_partition_date", F.date_add(F.lit("2026-01-01").cast("date"), (F.col("cdc_lsn") >= 4).cast("int")))
+    names = QUARANTINE_SCHEMA.names
+    rejects = [{"event_id": "a", "raw_payload": "{broken gone"}, {"event_id": "b", "key": "o1"}, {"event_id": "c", "key": "o2", "raw_payload": None}]
+    rejects = [tuple({**r, "quarantined_at": datetime(2026, 1, 1 + i // 2)}.get(c) for c in names) for i, r in enumerate(rejects)]
+
+    lake = Lakehouse(spark, f"{spark.sparkContext.getCheckpointDir()}/erasure-{uuid.uuid4().hex[:8]}")
+    assert history_jobs.erase_customer(lake, "gone").count() == 0
+    lake.append_changelog("orders", stored, 0)
+    lake.append_changelog("orders", stored.where("key = 'o2'"), "again-1")
+    lake.write_state("orders", S.state_from_changelog(stored, ORDERS))
+    lake.write_quarantine(spark.createDataFrame(rejects, QUARANTINE_SCHEMA), 0)
+    untouched = matching_paths(spark, f"{lake.changelog_path('orders')}/_batch=again-1/*/*")
+
+    first, second = date(2026, 1, 1), date(2026, 1, 2)
+    found = sorted(map(tuple, history_jobs.erase_customer(lake, "gone").collect()), key=str)
+    assert found == [
+        ("changelog", first, 4, 2), ("changelog", second, 1, 1), ("quarantine", first, 2, 2), ("quarantine", second, 1, 0), ("state", None, 3, 2),
+    ]
+    assert [r["key"] for r in lake.changelog("orders").collect()] == ["o2", "o2"]
+    assert [r["order_id"] for r in lake.state("orders").collect()] == ["o2"] and len(lake.state_tables("orders")) == 1
+    assert [r["event_id"] for r in lake.quarantine().collect()] == ["c"]
+    assert matching_paths(spark, f"{lake.changelog_path('orders')}/_batch=again-1/*/*") == untouched
+    assert history_jobs.erase_customer(lake, "gone").agg(F.sum("rows_erased")).first()[0] == 0
