@@ -144,4 +144,4 @@ def without_benchmark(spark: SparkSession, documents: DataFrame, tables_dir: str
     found = contamination(documents.select("doc_id", "text"), corpus_table(spark, tables_dir, "benchmark", "item_id", "text"))
     hit = found.where("n_hit > 0").select(F.col("doc").alias("_hit_doc"), F.col("version").alias("_hit_version"))
     doc, version = F.coalesce(documents["doc_id"], F.lit(0)), F.xxhash64(F.coalesce(documents["text"], F.lit("")))
-    return documents.join(hit, (doc == F.col("_hit_doc")) & (version == F.col("_hit_version")), "left_anti")
+    return documents.join(hit, (doc == hit["_hit_doc"]) & (version == hit["_hit_version"]), "left_anti")

@@ -312,7 +312,7 @@ def one_of_each(documents: DataFrame) -> DataFrame:
     first = saved(first.select(F.col("kept.*")).toDF("_kept_id", "_kept_node"), "kept-documents")
     node = F.xxhash64(F.coalesce(documents["text"], F.lit("")))
     own = F.coalesce(documents["doc_id"], F.lit(-(1 << 63)))
-    kept = documents.join(first, (own == F.col("_kept_id")) & (node == F.col("_kept_node")), "left_semi")
+    kept = documents.join(first, (own == first["_kept_id"]) & (node == first["_kept_node"]), "left_semi")
     rows = documents.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("node"))
     if rows.groupBy("doc_id", "node").count().where("count > 1").isEmpty():
         return kept

@@ -308,7 +308,12 @@ def test_terms_next_to_many_identifiers():
 def test_stages_take_columns_of_any_name(spark, tmp_path):
     rows = [(i, words(random.Random(i % 3), 40), "r", i, i) for i in range(6)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, terms string, _doc int, _id int")
+    for name in ("_hit_doc", "_hit_version", "_kept_id", "_kept_node", "node", "version", "term"):
+        frame = frame.withColumn(name, F.lit("x"))
     table(spark, tmp_path, "benchmark", [(1, rows[0][1])], "item_id long, text string")
+    for stage in (near_duplicates.one_of_each, lambda d: decontamination.without_benchmark(spark, d, str(tmp_path)), privacy.without_personal_data):
+        none = stage(frame.limit(0))
+        assert none.count() == 0 and set(none.columns) == set(frame.columns)
     kept = near_duplicates.one_of_each(frame)
     assert sorted(r["_id"] for r in kept.collect()) == [0, 1, 2]
     assert sorted(r["_doc"] for r in decontamination.without_benchmark(spark, kept, str(tmp_path)).collect()) == [1, 2]
