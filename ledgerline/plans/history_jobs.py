@@ -15,6 +15,7 @@ from ledgerline.operators import changelog as CL
 from ledgerline.operators import erasure as E
 from ledgerline.operators import history as H
 from ledgerline.operators import state as S
+from ledgerline.operators import validation as V
 from ledgerline.plans import jobs
 from ledgerline.session import work_root
 from ledgerline.sources.lakehouse import Lakehouse
@@ -53,13 +54,17 @@ def daily_state_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
     A merge writes only that day's winners, stamped with the day. Rows that no merge has
     replaced keep the empty stamp of the first load.
     """
-    classified = jobs.classified(spark, tables_dir).withColumn("day", F.to_date("broker_ts"))
+    # Rows are sorted by day to be stored; with all that validation finds out they would take many times the memory.
+    accepted = jobs.classified(spark, tables_dir).where(F.col("status") == V.ACCEPTED)
+    changes = accepted.select(
+        F.to_date("broker_ts").alias("day"), *CL.change_inputs(ENTITIES.values()), F.lit(None).cast("string").alias("value")
+    )
     lake = Lakehouse(spark, work_root(spark, "daily_state_upkeep"))
     never = F.lit(None).cast("timestamp")
     for entity in ENTITIES.values():
         stored = jobs.changelog(spark, tables_dir, entity)
         lake.write_state(entity.name, S.state_from_changelog(stored, entity, never))
-    with lake.saved(classified, "day") as rows:
+    with lake.saved(changes, "day") as rows:
         # As many rows as days.
         for day in sorted(r["day"] for r in rows.select("day").distinct().collect()):
             for entity in ENTITIES.values():

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.entities import ORDERS
 from ledgerline.operators import changelog as CL
 from ledgerline.operators.state import active, state_from_changelog
-from ledgerline.plans import jobs, streaming_jobs
+from ledgerline.plans import history_jobs, jobs, streaming_jobs
 from ledgerline.plans.pipeline import ingest_batch
 from ledgerline.sources import lakehouse
 from ledgerline.sources.lakehouse import Lakehouse, clock_literal, matching_paths, read_state_files
@@ -201,3 +201,25 @@ def test_a_written_state_replaces_all_earlier_merges(spark):
     assert _keys(lake.state("orders")) == ["B"]
     lake.write_state("orders", lake.state("orders").where("false"))
     assert lake.has_state("orders") and lake.state("orders").count() == 0
+
+
+class _Saved(Exception):
+    """Ends a job once it has handed over the rows to be saved."""
+
+
+def _saved_rows(monkeypatch, job):
+    """The rows that a job saves between its steps."""
+
+    def stop(lake, rows, *folders):
+        raise _Saved(rows)
+
+    monkeypatch.setattr(Lakehouse, "saved", stop)
+    with pytest.raises(_Saved) as saved:
+        job()
+    return saved.value.args[0]
+
+
+def test_daily_merges_save_only_typed_changes(spark, small_dir, monkeypatch):
+    rows = _saved_rows(monkeypatch, lambda: history_jobs.daily_state_upkeep(spark, small_dir))
+    assert not {"_doc", "_body", "_before", "_after", "_source"} & set(rows.columns)
+    assert rows.where("value IS NOT NULL OR status <> 'accepted'").isEmpty()
