@@ -14,6 +14,9 @@ QUARANTINE_COLUMNS = [
     "key", "entity", "operation", "source_table", "stack_trace", "quarantined_at",
 ]
 
+# What ``quarantine_records`` reads of classified messages besides the inputs of changelog records and changes.
+REJECT_INPUTS = ["error_type", "entity", "topic_entity", "source_entity", "source_ok", "lsn_ok", "violations", "_problems"]
+
 
 def quarantine_records(classified: DataFrame, clock: Column) -> DataFrame:
     """One quarantine row per rejected message, repeats kept.

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.entities import ENTITIES, Entity
 from ledgerline.operators import validation as V
-from ledgerline.operators.changelog import ARRIVAL, arrival, bronze_rows, change_rows
-from ledgerline.operators.quarantine import quarantine_records
+from ledgerline.operators.changelog import ARRIVAL, AUDIT_INPUTS, arrival, bronze_rows, change_inputs, change_rows
+from ledgerline.operators.quarantine import REJECT_INPUTS, quarantine_records
 from ledgerline.operators.state import state_from_changelog
 from ledgerline.sources.lakehouse import Lakehouse
 
@@ -59,7 +59,10 @@ def ingest_batch(
     clock = lake.batch_clock(batch, clock if clock is not None else now_clock())
     # The classified batch feeds the counters, the quarantine, both changelogs
     # and both merges, so it is computed once; the saved rows outlive a lost executor.
-    with lake.saved(V.classify(messages, clock, entities)) as classified:
+    # Only what these are made from is saved, and of accepted messages not the text: writing it all costs more than validating.
+    rejected = F.when(F.col("status") == V.QUARANTINED, F.col("value")).alias("value")
+    needed = [*change_inputs(entities.values()), *AUDIT_INPUTS, *REJECT_INPUTS, rejected]
+    with lake.saved(V.classify(messages, clock, entities).select(*needed)) as classified:
         return ingest_classified(lake, classified, batch, clock, entities, hook, only_entities)
 
 

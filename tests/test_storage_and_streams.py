@@ -219,6 +219,16 @@ def _saved_rows(monkeypatch, job):
     return saved.value.args[0]
 
 
+def test_a_batch_saves_only_what_it_writes_later(spark, monkeypatch):
+    good = _order_message("A", 10, 1)
+    # Made up for the test: a text that is no JSON.
+    broken = (*good[:2], 2, "B", "{", good[5])
+    messages = _messages(spark, good, broken)
+    rows = _saved_rows(monkeypatch, lambda: ingest_batch(Lakehouse(spark, _root(spark)), messages, 0))
+    assert not {"_doc", "_body", "_image", "msg_key"} & set(rows.columns)
+    assert {r["status"]: r["value"] for r in rows.select("status", "value").collect()} == {"accepted": None, "quarantined": "{"}
+
+
 def test_daily_merges_save_only_typed_changes(spark, small_dir, monkeypatch):
     rows = _saved_rows(monkeypatch, lambda: history_jobs.daily_state_upkeep(spark, small_dir))
     assert not {"_doc", "_body", "_before", "_after", "_source"} & set(rows.columns)
