@@ -282,7 +282,7 @@ def state_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the topic records to the changelog, rebuild orders state from the whole
     changelog, and replace the stored state with it."""
     lake = _lake(spark, tables_dir, "state_rebuild")
-    ingest_batch(lake, TB.spread(TB.messages(spark, tables_dir), spark), 0, clock(), only_entities=(ORDERS.name,))
+    ingest_batch(lake, TB.messages(spark, tables_dir), 0, clock(), only_entities=(ORDERS.name,))
     rebuilt = S.state_from_changelog(lake.changelog(ORDERS.name, with_arrival=True), ORDERS, clock())
     lake.write_state(ORDERS.name, rebuilt)
     return lake.state(ORDERS.name)

@@ -21,6 +21,7 @@ from ledgerline.operators.changelog import ARRIVAL, AUDIT_INPUTS, arrival, bronz
 from ledgerline.operators.quarantine import REJECT_INPUTS, quarantine_records
 from ledgerline.operators.state import state_from_changelog
 from ledgerline.sources.lakehouse import Lakehouse
+from ledgerline.sources.tables import spread
 
 # Hook points a caller can use to observe (or, in tests, interrupt) a batch.
 AFTER_CHANGELOG = "after_changelog"
@@ -62,7 +63,7 @@ def ingest_batch(
     # Only what these are made from is saved, and of accepted messages not the text: writing it all costs more than validating.
     rejected = F.when(F.col("status") == V.QUARANTINED, F.col("value")).alias("value")
     needed = [*change_inputs(entities.values()), *AUDIT_INPUTS, *REJECT_INPUTS, rejected]
-    with lake.saved(V.classify(messages, clock, entities).select(*needed)) as classified:
+    with lake.saved(V.classify(spread(messages, lake.spark), clock, entities).select(*needed)) as classified:
         return ingest_classified(lake, classified, batch, clock, entities, hook, only_entities)
 
 

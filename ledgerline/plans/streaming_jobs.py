@@ -160,7 +160,7 @@ def order_confirmation_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_root(spark, "order_confirmation_feed")
     stream = file_message_stream(spark, TB.table_path(tables_dir, "change_messages"))
     order = ["order_id", "customer_id", "product_id", "quantity"]
-    confirmed = turned_to(V.classify(stream, jobs.clock()), ORDERS, "status", "CONFIRMED", order)
+    confirmed = turned_to(V.classify(TB.spread(stream, spark), jobs.clock()), ORDERS, "status", "CONFIRMED", order)
     query = start_feed(confirmed, f"{root}/confirmations", f"{root}/_checkpoint", AVAILABLE_NOW)
     try:
         query.awaitTermination()

@@ -26,7 +26,7 @@ from ledgerline.entities import ENTITIES, Entity
 from ledgerline.operators import validation as V
 from ledgerline.plans.pipeline import ingest_batch
 from ledgerline.sources.lakehouse import Lakehouse, _fs
-from ledgerline.sources.tables import MESSAGES_SCHEMA
+from ledgerline.sources.tables import MESSAGES_SCHEMA, spread
 
 # Files per micro-batch, so that a long backlog is not read as one batch.
 FILES_PER_BATCH = 1000
@@ -118,7 +118,7 @@ def reject_counts_stream(stream: DataFrame) -> DataFrame:
     A streaming aggregation (complete mode): state holds one row per
     (error type, topic), so it stays small however long the stream runs.
     """
-    c = V.classify(stream)
+    c = V.classify(spread(stream, stream.sparkSession))
     return (
         c.where(F.col("status") == V.QUARANTINED)
         .groupBy("error_type", "topic")

@@ -233,3 +233,10 @@ def test_daily_merges_save_only_typed_changes(spark, small_dir, monkeypatch):
     rows = _saved_rows(monkeypatch, lambda: history_jobs.daily_state_upkeep(spark, small_dir))
     assert not {"_doc", "_body", "_before", "_after", "_source"} & set(rows.columns)
     assert rows.where("value IS NOT NULL OR status <> 'accepted'").isEmpty()
+
+
+def test_a_batch_from_one_file_is_validated_by_all_cores(spark, monkeypatch):
+    messages = _messages(spark, *[_order_message(f"k{i}", 10, i) for i in range(40)]).coalesce(1)
+    rows = _saved_rows(monkeypatch, lambda: ingest_batch(Lakehouse(spark, _root(spark)), messages, 0))
+    tasks = rows.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(tasks) >= spark.sparkContext.defaultParallelism
