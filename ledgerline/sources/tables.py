@@ -74,6 +74,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "event_timings": EVENT_TIMINGS_SCHEMA,
 }
 
+# Tasks per core for validation, so that a slow core takes fewer of them.
+TASKS_PER_CORE = 2
+
 # Changelog table of each entity.
 CHANGELOG_TABLES = {"orders": "order_changes", "inventory": "stock_changes"}
 
@@ -100,13 +103,10 @@ def changelog_table(spark: SparkSession, tables_dir: str, entity: str) -> DataFr
 
 
 def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
-    """Spread a small input over all cores before CPU-heavy row work.
+    """Deal messages out evenly over all cores before CPU-heavy row work.
 
-    Validation costs far more per row than reading, so an input that arrives
-    in fewer splits than the cluster has cores is redistributed round-robin.
-    Large inputs already arrive in many splits and are left as they are.
+    Validation costs far more per row than reading and moving it. How many splits an input
+    has says little about its rows: a Parquet file's rows go to as many tasks as it has row
+    groups, and all other splits are empty.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)

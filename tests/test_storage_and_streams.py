@@ -17,7 +17,7 @@ from ledgerline.plans import history_jobs, jobs, streaming_jobs
 from ledgerline.plans.pipeline import ingest_batch
 from ledgerline.sources import lakehouse
 from ledgerline.sources.lakehouse import Lakehouse, clock_literal, matching_paths, read_state_files
-from ledgerline.sources.tables import MESSAGES_SCHEMA
+from ledgerline.sources.tables import MESSAGES_SCHEMA, spread
 from ledgerline.streaming.ingest import file_message_stream, start_ingestion
 
 
@@ -240,3 +240,10 @@ def test_a_batch_from_one_file_is_validated_by_all_cores(spark, monkeypatch):
     rows = _saved_rows(monkeypatch, lambda: ingest_batch(Lakehouse(spark, _root(spark)), messages, 0))
     tasks = rows.groupBy(F.spark_partition_id().alias("task")).count().collect()
     assert len(tasks) >= spark.sparkContext.defaultParallelism
+
+
+def test_rows_are_dealt_out_evenly_though_one_of_many_splits_holds_them_all(spark):
+    splits = 3 * spark.sparkContext.defaultParallelism
+    rows = spark.range(splits * 100, numPartitions=splits).where("id < 100")
+    sizes = [r["count"] for r in spread(rows, spark).groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(sizes) == 100 and max(sizes) < 50
