@@ -26,6 +26,10 @@ _SCHEMA_KINDS = {
 _KIND_MAP = ", ".join(f"'{schema}', '{kind}'" for schema, kind in _SCHEMA_KINDS.items())
 _NUMBER_TEXT = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 _SEAL = uuid.uuid4().hex
+# Where a document lies in the result of ``sealed_parse``.
+DOCUMENT = "$[0]"
+# Reads the names of an object's members and leaves nearly every value out, which saves copying them.
+_NAMES = "map<string,array<boolean>>"
 
 
 def member_path(name: str) -> str:
@@ -34,24 +38,29 @@ def member_path(name: str) -> str:
     return f"$['{escaped}']"
 
 
-def strict_parse(text: Column) -> tuple[Column, Column]:
-    """Parse text that must be exactly one RFC 8259 JSON document.
+def sealed_parse(text: Column) -> Column:
+    """Parse text that must be exactly one RFC 8259 JSON document, into a list with a seal.
 
-    Returns ``(decoded, document)``. ``try_parse_json`` is strict about
+    ``is_sealed`` tells whether it was one, and ``DOCUMENT`` is its path in the list.
+    ``try_parse_json`` is strict about
     quotes, comments, NaN and leading zeros but stops at the end of the first
     value, so trailing text would slip through. Parsing ``[text,"<seal>"]``
     instead and requiring exactly these two elements rejects anything after the
     document. The seal is random, so no text can close the list itself.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
-    decoded = (
-        text.isNotNull()
-        & wrapped.isNotNull()
-        & F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == _SEAL, F.lit(False))
-        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-    )
-    document = F.when(decoded, F.try_variant_get(wrapped, "$[0]", "variant"))
-    return F.coalesce(decoded, F.lit(False)), document
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
+
+
+def is_sealed(parsed: Column) -> Column:
+    """Whether ``sealed_parse`` found exactly one document."""
+    sealed = (F.try_variant_get(parsed, "$[1]", "string") == _SEAL) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    return F.coalesce(sealed, F.lit(False))
+
+
+def strict_parse(text: Column) -> tuple[Column, Column]:
+    """``(decoded, document)`` of text that must be exactly one RFC 8259 JSON document."""
+    parsed = sealed_parse(text)
+    return is_sealed(parsed), F.when(is_sealed(parsed), F.try_variant_get(parsed, DOCUMENT, "variant"))
 
 
 def member(value: Column, name: str) -> Column:
@@ -66,7 +75,12 @@ def as_object(value: Column) -> Column:
 
 def object_keys(value: Column) -> Column:
     """Member names of a JSON object, distinct and sorted by code point; NULL otherwise."""
-    return F.array_sort(F.map_keys(as_object(value)))
+    return F.array_sort(F.map_keys(F.try_variant_get(value, "$", _NAMES)))
+
+
+def is_full_object(value: Column) -> Column:
+    """Whether a value is a JSON object with members."""
+    return F.coalesce(F.size(F.try_variant_get(value, "$", _NAMES)) > 0, F.lit(False))
 
 
 def kind_column(name: str) -> str:

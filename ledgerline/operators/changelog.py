@@ -45,6 +45,8 @@ AUDIT_COLUMNS = CHANGELOG_COLUMNS[:13]
 
 # What ``audit_records`` reads of classified messages besides ``change_inputs``.
 AUDIT_INPUTS = ["topic", "key", "_before", "_before_full", "_after", "_after_full", "_source", "_tx_v", J.kind_column("_tx_v"), "tx_id"]
+# Those of them that hold parts of the message itself.
+MESSAGE_PARTS = ["_before", "_after", "_source", "_tx_v"]
 
 # A changelog may also keep when and where each record arrived, as one column with
 # ``broker_ts``, ``partition`` and ``offset`` as the record had them.
@@ -152,13 +154,18 @@ def change_rows(classified: DataFrame, entity: Entity, keep_arrival: bool = True
 
 def change_inputs(entities: Iterable[Entity]) -> list[str]:
     """The columns of classified messages that ``change_rows`` reads for these entities, but for the message itself."""
-    members = [c for e in entities for c in e.member_columns(f"_m_{e.name}_").values()]
     return [
         "status", "out_entity", "event_id", "op", "env_ts_ms", "lsn", *(c for c in ARRIVAL_COLUMNS if c != "value"),
-        *(f"_v_{e.name}" for e in entities), *members, *map(J.kind_column, members),
+        *(f"_v_{e.name}" for e in entities), *delete_inputs(entities),
     ]
 
 
+def delete_inputs(entities: Iterable[Entity]) -> list[str]:
+    """Those of ``change_inputs`` that are read for deletes alone."""
+    members = [c for e in entities for c in e.member_columns(f"_m_{e.name}_").values()]
+    return [*members, *map(J.kind_column, members)]
+
+
 def standardize_changes(changelog: DataFrame, entity: Entity) -> DataFrame:
     """Standard change rows from a stored changelog, one per row, repeats kept.
 

@@ -81,21 +81,18 @@ _SOURCE_MEMBERS = {
 _UPSERT = f"op IN {UPSERT_OPS}"
 
 
-def _non_empty_object(name: str) -> Column:
-    return F.coalesce(F.size(J.as_object(F.col(name))) > 0, F.lit(False))
-
-
 def _decode(df: DataFrame, entities: dict[str, Entity]) -> DataFrame:
-    decoded, doc = J.strict_parse(F.col("value"))
-    return df.withColumns({"decoded": decoded, "_doc": doc})
+    return df.withColumn("_parsed", J.sealed_parse(F.col("value"))).withColumn("decoded", J.is_sealed(F.col("_parsed")))
 
 
 def _unwrap(df: DataFrame, entities: dict[str, Entity]) -> DataFrame:
-    df = df.withColumn("_payload", J.member(F.col("_doc"), "payload"))
-    df = J.with_sql(df, {
-        "has_payload": "CASE WHEN decoded THEN _payload IS NOT NULL END",
-        "_body": "CASE WHEN decoded THEN CASE WHEN _payload IS NOT NULL THEN _payload ELSE _doc END END",
-    }).drop("_payload")
+    # The whole document is copied only where it is the body.
+    payload, document = (F.try_variant_get("_parsed", path, "variant") for path in (f"{J.DOCUMENT}.payload", J.DOCUMENT))
+    df = df.withColumn("_payload", F.when(F.col("decoded"), payload))
+    df = df.withColumns({
+        "has_payload": F.when(F.col("decoded"), F.col("_payload").isNotNull()),
+        "_body": F.when(F.col("decoded"), F.when(F.col("_payload").isNotNull(), F.col("_payload")).otherwise(document)),
+    }).drop("_payload", "_parsed")
     df = df.withColumn("body_keys", J.object_keys(F.col("_body")))
     return J.with_sql(df, {"body_is_object": "CASE WHEN decoded THEN body_keys IS NOT NULL END"})
 
@@ -134,7 +131,7 @@ def _source(df: DataFrame, entities: dict[str, Entity]) -> DataFrame:
 
 def _envelope(df: DataFrame, entities: dict[str, Entity]) -> DataFrame:
     df = J.with_sql(df, {"_op_s": J.as_string("_op_v"), "_ts_int": J.integer_like("_ts_v", allow_boolean=False)})
-    df = df.withColumns({"_before_full": _non_empty_object("_before"), "_after_full": _non_empty_object("_after")})
+    df = df.withColumns({f"{image}_full": J.is_full_object(F.col(image)) for image in ("_before", "_after")})
     objects = " AND ".join(f"coalesce({name}__k IN ('{J.NULL}', '{J.OBJECT}'), true)" for name in ("_before", "_after", "_tx_v"))
     tables = ", ".join(f"'{name}'" for name in entities)
     return J.with_sql(df, {

@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 
 from ledgerline.entities import ENTITIES, Entity
 from ledgerline.operators import validation as V
-from ledgerline.operators.changelog import ARRIVAL, AUDIT_INPUTS, arrival, bronze_rows, change_inputs, change_rows
+from ledgerline.operators.changelog import (
+    ARRIVAL,
+    AUDIT_INPUTS,
+    MESSAGE_PARTS,
+    arrival,
+    bronze_rows,
+    change_inputs,
+    change_rows,
+    delete_inputs,
+)
 from ledgerline.operators.quarantine import REJECT_INPUTS, quarantine_records
 from ledgerline.operators.state import state_from_changelog
 from ledgerline.sources.lakehouse import Lakehouse
@@ -60,10 +69,18 @@ def ingest_batch(
     clock = lake.batch_clock(batch, clock if clock is not None else now_clock())
     # The classified batch feeds the counters, the quarantine, both changelogs
     # and both merges, so it is computed once; the saved rows outlive a lost executor.
-    # Only what these are made from is saved, and of accepted messages not the text: writing it all costs more than validating.
-    rejected = F.when(F.col("status") == V.QUARANTINED, F.col("value")).alias("value")
-    needed = [*change_inputs(entities.values()), *AUDIT_INPUTS, *REJECT_INPUTS, rejected]
-    with lake.saved(V.classify(spread(messages, lake.spark), clock, entities).select(*needed)) as classified:
+    # Only what these are made from is saved, and each part only of the messages that need it: writing it all
+    # costs more than validating.
+    targets = [n for n in entities if only_entities is None or n in only_entities]
+    written = (F.col("status") == V.ACCEPTED) & F.col("out_entity").isin(targets)
+    needed_if = {
+        "value": F.col("status") == V.QUARANTINED,
+        **dict.fromkeys(MESSAGE_PARTS, written),
+        **dict.fromkeys(delete_inputs(entities.values()), written & (F.col("op") == "d")),
+    }
+    needed = [*change_inputs(entities.values()), *AUDIT_INPUTS, *REJECT_INPUTS, "value"]
+    parts = [F.when(needed_if[c], F.col(c)).alias(c) if c in needed_if else F.col(c) for c in needed]
+    with lake.saved(V.classify(spread(messages, lake.spark), clock, entities).select(*parts)) as classified:
         return ingest_classified(lake, classified, batch, clock, entities, hook, only_entities)
 
 

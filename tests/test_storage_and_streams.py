@@ -247,3 +247,15 @@ def test_rows_are_dealt_out_evenly_though_one_of_many_splits_holds_them_all(spar
     rows = spark.range(splits * 100, numPartitions=splits).where("id < 100")
     sizes = [r["count"] for r in spread(rows, spark).groupBy(F.spark_partition_id().alias("task")).count().collect()]
     assert sum(sizes) == 100 and max(sizes) < 50
+
+
+def test_a_batch_saves_parts_of_a_message_only_where_they_are_written(spark, monkeypatch):
+    messages = _messages(spark, _order_message("A", 10, 1))
+
+    def saved(*only):
+        lake = Lakehouse(spark, _root(spark))
+        return _saved_rows(monkeypatch, lambda: ingest_batch(lake, messages, 0, only_entities=only)).first()
+
+    orders, inventory = saved("orders"), saved("inventory")
+    assert orders["_after"] is not None and orders["_m_orders_status"] is None
+    assert inventory["status"] == "accepted" and inventory["_after"] is None and inventory["_source"] is None
